@@ -121,22 +121,8 @@ def velocity_bounds_approx(gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) ->
     )
 
 
-def encode_training_states(
-    rows: DataFrame,
-    cfg: ModelConfig = DEFAULT_MODEL,
-    scan: ScanConfig = DEFAULT_SCAN,
-    exact_percentiles: bool = True,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Letters and states of training rows, plus the two bound tables they use.
-
-    Returns (states, amount_bounds, velocity_bounds). ``states`` keeps cc_num,
-    profile, trans_num, unix_time, trans_time, category, amt, seq, card_rows,
-    lag_time, gap, the bounds, the three letters and state_code.
-    """
-    base = rows.select("cc_num", "profile", "trans_num", "unix_time", "trans_time", "category", "amt")
-    ordered = with_gaps(with_card_order(base, scan))
-    amt_b = amount_bounds(rows, cfg)
-    vel_b = velocity_bounds(ordered, cfg, scan) if exact_percentiles else velocity_bounds_approx(ordered, cfg)
+def apply_letters(ordered: DataFrame, amt_b: DataFrame, vel_b: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Joins the bands to ordered training rows and adds the three letters and the state."""
     joined = ordered.join(
         amt_b.select("cc_num", "category", F.col("low").alias("amt_low"), F.col("high").alias("amt_high")),
         ["cc_num", "category"], "left",
@@ -144,11 +130,16 @@ def encode_training_states(
         vel_b.select("cc_num", F.col("low").alias("vel_low"), F.col("high").alias("vel_high")),
         "cc_num", "left",
     )
-    states = joined.withColumn(
+    return joined.withColumn(
         "amt_letter", amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high"))
     ).withColumn("hour_letter", hour_letter(F.col("trans_time"), cfg)).withColumn(
         "vel_letter", velocity_letter(F.col("gap"), F.col("vel_low"), F.col("vel_high"))
     ).withColumn(
         "state_code", state_code(F.col("amt_letter"), F.col("hour_letter"), F.col("vel_letter"))
     )
-    return states, amt_b, vel_b
+
+
+def ordered_training_rows(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+    """Training rows with card position, card size, previous time and gap."""
+    base = rows.select("cc_num", "profile", "trans_num", "unix_time", "trans_time", "category", "amt")
+    return with_gaps(with_card_order(base, scan))

@@ -165,7 +165,11 @@ class MarkovModel:
         return {name: getattr(self, name) for name in self.TABLES}
 
     def packed(self) -> DataFrame:
-        return packed_matrices(self.transition_counts, self.last_states)
+        if getattr(self, "_packed", None) is None:
+            from ..runtime import keep
+
+            self._packed = keep(packed_matrices(self.transition_counts, self.last_states))
+        return self._packed
 
     def card_features(self) -> DataFrame:
         """One row per trained card: velocity band, last time, seed states and amount bands.

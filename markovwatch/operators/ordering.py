@@ -181,6 +181,19 @@ def trailing_lists(
     )
 
 
+def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replaces each key by a (is-null, value) pair of non-null columns, so a
+    null key forms its own group in scans and equi-joins."""
+    out = df
+    names: list[str] = []
+    for i, k in enumerate(keys):
+        out = out.withColumn(f"_kn{i}", F.col(k).isNull()).withColumn(
+            f"_kv{i}", F.coalesce(F.col(k).cast("string"), F.lit(""))
+        )
+        names += [f"_kn{i}", f"_kv{i}"]
+    return out, names
+
+
 def global_positions(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "seq") -> DataFrame:
     """1-based position of every row in one total order over the whole table."""
     return with_positions(df, [], order, bucket, name)

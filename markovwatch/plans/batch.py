@@ -60,7 +60,7 @@ class FraudJob:
 
     @cached_property
     def positioned(self) -> DataFrame:
-        return scoring.live_positions(self.live, self.scan)
+        return materialize(scoring.live_positions(self.live, self.scan), "live_positions")
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -68,7 +68,7 @@ class FraudJob:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return scoring.encode_live(self.enriched, self.cfg)
+        return materialize(scoring.encode_live(self.enriched, self.cfg), "live_states")
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -13,10 +13,16 @@ from ..config import DEFAULT_MODEL, SWEEP_THRESHOLDS
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
 from ..operators.ordering import global_positions, time_bucket, with_positions
+from ..runtime import output_path
+from ..sources import alerts as alert_src
 from ..sources import lines
 from ..sources.tables import read_table
+from . import alerts, card_state, prepare, training
 from .batch import FraudJob
 
+# Segment whose lines are cut into replay chunks.
+REPLAY_SEGMENT = "adults_2550_male_rural"
+
 # ---------------------------------------------------------------- training side
 
 
@@ -385,3 +391,139 @@ def running_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Detection counts and rates at several alert thresholds."""
     return evaluation.threshold_sweep(FraudJob(spark, folder).progressed, SWEEP_THRESHOLDS)
+
+
+# ---------------------------------------------------------------- raw lines
+
+
+def scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid data lines of the raw segment files, typed, with file name and line number."""
+    return lines.scan_transactions(read_table(spark, folder, "tx_lines"))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that are neither headers nor valid, with the first broken rule.
+
+    The rejects are also written to a table under the job's output folder.
+    """
+    rejects = lines.quarantine_bad_lines(read_table(spark, folder, "tx_lines"))
+    path = output_path(spark, "rejected_lines")
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw line that is not a header, unchanged."""
+    return lines.drop_header_lines(read_table(spark, folder, "tx_lines"))
+
+
+def union_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """All segment files as one table, each row tagged with its segment."""
+    return lines.union_segments(read_table(spark, folder, "tx_lines"))
+
+
+def subtract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines minus every line equal to one containing 'ssn|'; other repeats kept."""
+    tx_lines = read_table(spark, folder, "tx_lines")
+    return lines.subtract_lines(tx_lines, lines.header_like_lines(tx_lines))
+
+
+def chunk_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """All valid lines in time order, cut into chunks of at most 200 MiB."""
+    return prepare.chunk_by_bytes(read_table(spark, folder, "tx_lines"))
+
+
+def prepare_stream_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """One segment's valid lines as time-ordered headerless chunks for replay."""
+    return prepare.prepare_stream_chunks(
+        read_table(spark, folder, "tx_lines"), REPLAY_SEGMENT, output_path(spark, "stream_chunks")
+    )
+
+
+def split_segments_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """One legitimate and one fraud dataset per segment, sorted by time."""
+    return prepare.split_segments_by_label(read_table(spark, folder, "tx_lines"), output_path(spark, "label_splits"))
+
+
+def write_label_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The history stored per (label, segment), read back with positions."""
+    return prepare.write_label_splits(read_table(spark, folder, "card_tx"), output_path(spark, "label_splits"))
+
+
+def train_from_segment_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Model trained from raw segment files; bad lines go to a reject table."""
+    tx_lines = read_table(spark, folder, "tx_lines")
+    rejects = lines.quarantine_bad_lines(tx_lines)
+    rejects.write.mode("overwrite").parquet(output_path(spark, "rejected_lines"))
+    run = training.train(training.training_rows_from_lines(tx_lines))
+    path = output_path(spark, "model")
+    training.write_model(run.model, path)
+    return training.read_model(spark, path).transition_counts
+
+
+def write_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the five model tables and reports their row counts."""
+    run = FraudJob(spark, folder).training
+    return training.write_model(run.model, output_path(spark, "model"))
+
+
+def advance_card_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored card state after scoring the live topic: last time, last states, live rows."""
+    job = FraudJob(spark, folder)
+    stored_path = output_path(spark, "card_state")
+    card_state.initial_state(job.model).write.mode("overwrite").parquet(stored_path)
+    merged = card_state.merge(spark.read.parquet(stored_path), card_state.live_updates(job.scored))
+    new_path = output_path(spark, "card_state")
+    merged.write.mode("overwrite").parquet(new_path)
+    return spark.read.parquet(new_path)
+
+
+# ---------------------------------------------------------------- alerts
+
+
+def parse_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert messages in either layout as 27 typed columns."""
+    return alert_src.parse_alerts(read_table(spark, folder, "alert_feed"))
+
+
+def _cleaned_alerts(spark: SparkSession, folder: str, keep_texts: bool = False) -> DataFrame:
+    return alerts.clean_alerts(alert_src.parse_alerts(read_table(spark, folder, "alert_feed"), keep_texts=keep_texts))
+
+
+def clean_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant and profile of each alert without the 'fraud_' marker."""
+    return _cleaned_alerts(spark, folder).select("offset", "merchant", "profile")
+
+
+def alert_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """One map marker per alert."""
+    return alerts.alert_markers(_cleaned_alerts(spark, folder))
+
+
+def marker_popup(spark: SparkSession, folder: str) -> DataFrame:
+    """Popup label of each map marker."""
+    return alerts.marker_popups(_cleaned_alerts(spark, folder, keep_texts=True))
+
+
+def cluster_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert markers grouped in half-degree cells with count and centroid."""
+    return alerts.cluster_markers(alerts.alert_markers(_cleaned_alerts(spark, folder)))
+
+
+def format_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerted live rows as 27-field log lines."""
+    job = FraudJob(spark, folder)
+    return alerts.format_alerts(job.scored, job.table("live_feed"))
+
+
+def write_alert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned alert log with its header, written and read back."""
+    return alerts.write_alert_log(read_table(spark, folder, "alert_feed"), output_path(spark, "alert_log"))
+
+
+def record_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts parsed, cleaned, logged and mapped; returns the cleaned alerts."""
+    cleaned, _ = alerts.record_alerts(
+        read_table(spark, folder, "alert_feed"), output_path(spark, "alert_log"), output_path(spark, "markers")
+    )
+    return cleaned

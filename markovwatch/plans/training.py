@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import features, model as mdl
 from ..sources import lines
-from ..runtime import materialize
+from ..runtime import keep, materialize
 
 
 @dataclass
@@ -47,22 +47,26 @@ def train(
     persist: bool = True,
 ) -> TrainingRun:
     """Learns the model from a typed transaction table (all rows; fraud is filtered here)."""
-    rows = features.training_rows(tx)
-    states, amt_b, vel_b = features.encode_training_states(rows, cfg, scan, exact_percentiles)
-    states = states.select(*STATE_COLUMNS)
-    if persist:
-        states = materialize(states, "training_states")
+    hold = keep if persist else (lambda df: df)
+    store = materialize if persist else (lambda df, name: df)
+    ordered = store(features.ordered_training_rows(features.training_rows(tx), scan), "ordered_training_rows")
+    amt_b = hold(features.amount_bounds(ordered, cfg))
+    vel_b = hold(
+        features.velocity_bounds(ordered, cfg, scan) if exact_percentiles
+        else features.velocity_bounds_approx(ordered, cfg)
+    )
+    states = store(features.apply_letters(ordered, amt_b, vel_b, cfg).select(*STATE_COLUMNS), "training_states")
     prof = mdl.profile_sequences(states, scan)
     if persist:
         prof = materialize(prof, "profile_sequences")
     seqs = mdl.level_sequences(states, prof)
-    trans = mdl.state_transitions(seqs)
+    trans = hold(mdl.state_transitions(seqs))
     model = mdl.MarkovModel(
         amount_bounds=amt_b,
         velocity_bounds=vel_b,
-        card_summary=mdl.card_summary(states),
-        last_states=mdl.last_states(seqs, cfg.seed_states),
-        transition_counts=mdl.transition_counts(trans),
+        card_summary=hold(mdl.card_summary(states)),
+        last_states=hold(mdl.last_states(seqs, cfg.seed_states)),
+        transition_counts=hold(mdl.transition_counts(trans)),
     )
     return TrainingRun(model, states, prof, seqs, trans)
 

@@ -15,35 +15,54 @@ from pyspark.storagelevel import StorageLevel
 from .config import BROADCAST_ROW_LIMIT
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
+
+    The cluster names it in ``spark.checkpoint.dir``; without that setting the
+    session's SQL warehouse folder is used.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    return root or None
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/markovwatch-scratch"
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder to store intermediate tables")
-    return f"{root.rstrip('/')}/markovwatch-{uuid.uuid4().hex}/{name}"
+    return f"{checkpoint_root(spark).rstrip('/')}/markovwatch-{uuid.uuid4().hex}/{name}"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's stored output.
+
+    Uses ``spark.markovwatch.output.dir`` when set, else the shared checkpoint
+    folder; every call gets its own sub-folder, so runs never overwrite each
+    other.
+    """
+    root = spark.conf.get("spark.markovwatch.output.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/markovwatch-out-{uuid.uuid4().hex}/{name}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once under the checkpoint folder and returns the table read back.
 
-    Without a checkpoint folder the rows are persisted instead, which still
-    saves recomputation but keeps the lineage.
+    Later steps start from the stored files: their plans stay small, and a
+    lost executor re-reads files instead of replaying the steps before.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Caches a table that several later steps read within one job.
+
+    Later plans then start from the cached rows instead of repeating the
+    whole plan; lost blocks are recomputed from lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks ``df`` for broadcast only after checking that it has at most ``limit`` rows.
 

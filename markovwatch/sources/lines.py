@@ -4,7 +4,8 @@ Segment files and live messages carry the same 26-field line, unquoted and
 separated by '|'. A line is a header when it starts with ``ssn|``. Any other
 line is valid when it has exactly 26 fields and each field parses as its type;
 everything else goes to a reject table with the first rule it broke. All of
-this is plain column expressions, so it stays inside whole-stage codegen.
+this is plain column expressions, so it stays inside whole-stage codegen; the
+valid path is one anchored regex per line.
 """
 
 from __future__ import annotations
@@ -32,6 +33,29 @@ TYPES = {
 _POS = {name: i for i, name in enumerate(TX_FIELDS)}
 
 
+def _field_pattern(name: str) -> str:
+    if name in ("cc_num", "trans_num"):
+        return r"[^|]+"
+    if name == "unix_time":
+        return r"[+-]?[0-9]+"
+    if name == "is_fraud":
+        return r"[01]"
+    t = TYPES[name]
+    if t == "date":
+        return r"([0-9]{4}-[0-9]{2}-[0-9]{2})?"
+    if t == "bigint":
+        return r"([+-]?[0-9]+)?"
+    if t == "double":
+        return r"([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))?"
+    return r"[^|]*"
+
+
+# One anchored pattern for the whole line: 26 fields, each shaped like its type.
+# A single regex match keeps the per-row check small enough for the JIT; the
+# rule-by-rule reason is only worked out for lines that fail it.
+VALID_LINE_RE = "^" + r"\|".join(_field_pattern(f) for f in TX_FIELDS) + r"\z"
+
+
 def is_header(line: Column) -> Column:
     """True for a header line: one that begins with ``ssn|`` (case-sensitive)."""
     return F.coalesce(line.startswith(HEADER_PREFIX), F.lit(False))
@@ -90,25 +114,50 @@ def typed_fields(parts: Column) -> list[Column]:
     return cols
 
 
+def _values_parse(parts: Column) -> Column:
+    """Checks the regex cannot make: real calendar dates and integers in range."""
+    ok = _raw(parts, "unix_time").try_cast("bigint").isNotNull()
+    for f in DATE_FIELDS:
+        v = _nonempty(parts, f)
+        ok = ok & (v.isNull() | v.try_cast("date").isNotNull())
+    v = _nonempty(parts, "city_pop")
+    return ok & (v.isNull() | v.try_cast("bigint").isNotNull())
+
+
+def valid_line(line: Column) -> Column:
+    """True for a data line that parses under the 26-field schema."""
+    return F.coalesce(line.rlike(VALID_LINE_RE), F.lit(False)) & ~is_header(line)
+
+
+def is_valid(line: Column) -> Column:
+    """True exactly for the lines ``parse_valid`` types."""
+    parts = split_fields(line)
+    return valid_line(line) & F.coalesce(_values_parse(parts), F.lit(False))
+
+
 def classify_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
-    """Adds ``_header`` and ``_reason`` (null for valid data lines) and the split fields."""
+    """Adds ``_header`` and ``_reason``: null for valid data lines, else the first
+    broken rule. Valid and rejected lines are exact complements."""
     line = F.col(line_col)
     return df.select(
         *keep,
         F.col(line_col),
         is_header(line).alias("_header"),
+        is_valid(line).alias("_valid"),
         split_fields(line).alias("_parts"),
     ).withColumn(
-        "_reason", F.when(~F.col("_header"), reject_reason(F.col("_parts")))
+        "_reason",
+        F.when(
+            ~F.col("_header") & ~F.col("_valid"),
+            F.coalesce(reject_reason(F.col("_parts")), F.lit("unparsable line")),
+        ),
     )
 
 
 def parse_valid(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     """Typed rows of the valid data lines of ``df``, with the ``keep`` columns first."""
-    c = classify_lines(df, line_col, keep)
-    return c.filter(~F.col("_header") & F.col("_reason").isNull()).select(
-        *keep, *typed_fields(F.col("_parts"))
-    )
+    shaped = df.filter(valid_line(F.col(line_col))).select(*keep, split_fields(F.col(line_col)).alias("_parts"))
+    return shaped.filter(_values_parse(F.col("_parts"))).select(*keep, *typed_fields(F.col("_parts")))
 
 
 def reject_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
