@@ -35,14 +35,19 @@ class FraudJob:
         cfg: ModelConfig = DEFAULT_MODEL,
         scan: ScanConfig = DEFAULT_SCAN,
         model: MarkovModel | None = None,
+        tables: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.cfg = cfg
         self.scan = scan
         self._model = model
+        self._tables = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
+        """An input table: one given to the job, else the one in the folder."""
+        if name in self._tables:
+            return self._tables[name]
         return read_table(self.spark, self.folder, name)
 
     @cached_property

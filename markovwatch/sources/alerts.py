@@ -56,7 +56,9 @@ def _bad(v: Column, t: str) -> Column:
 
 def parse_alert_texts(df: DataFrame, keep: list[str]) -> DataFrame:
     """Adds ``_texts`` (27 raw field texts) and ``_valid``."""
-    with_texts = df.select(*keep, alert_field_texts(F.col("value")).alias("_texts"))
+    # Exploding a one-element array splits each message once, however many
+    # later expressions read the fields.
+    with_texts = df.select(*keep, F.explode(F.array(alert_field_texts(F.col("value")))).alias("_texts"))
     fields = [F.nullif(F.get(F.col("_texts"), i), F.lit("")) for i in range(LOG_FIELD_COUNT)]
     bad = F.lit(False)
     for name, v in zip(ALERT_FIELDS, fields):

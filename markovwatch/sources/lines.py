@@ -139,12 +139,12 @@ def classify_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     """Adds ``_header`` and ``_reason``: null for valid data lines, else the first
     broken rule. Valid and rejected lines are exact complements."""
     line = F.col(line_col)
-    return df.select(
+    return df.select(*keep, F.col(line_col), split_once(line).alias("_parts")).select(
         *keep,
         F.col(line_col),
         is_header(line).alias("_header"),
-        is_valid(line).alias("_valid"),
-        split_fields(line).alias("_parts"),
+        (valid_line(line) & F.coalesce(_values_parse(F.col("_parts")), F.lit(False))).alias("_valid"),
+        "_parts",
     ).withColumn(
         "_reason",
         F.when(
@@ -154,9 +154,19 @@ def classify_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     )
 
 
+def split_once(line: Column) -> Column:
+    """The split fields as a generated column.
+
+    A plain projection of the split would be inlined into every later filter
+    and split again for each field read; exploding a one-element array makes
+    Spark split each line exactly once.
+    """
+    return F.explode(F.array(split_fields(line)))
+
+
 def parse_valid(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     """Typed rows of the valid data lines of ``df``, with the ``keep`` columns first."""
-    shaped = df.filter(valid_line(F.col(line_col))).select(*keep, split_fields(F.col(line_col)).alias("_parts"))
+    shaped = df.filter(valid_line(F.col(line_col))).select(*keep, split_once(F.col(line_col)).alias("_parts"))
     return shaped.filter(_values_parse(F.col("_parts"))).select(*keep, *typed_fields(F.col("_parts")))
 
 
