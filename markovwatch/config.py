@@ -88,6 +88,9 @@ class ScanConfig:
 
     event_bucket_seconds: int = 60
     arrival_bucket_seconds: int = 60
+    # Largest key group that one task may order on its own. Above it, keys are
+    # split into buckets; at or below it, plain windows over the key are used.
+    group_limit: int = 2_000_000
 
 
 DEFAULT_MODEL = ModelConfig()

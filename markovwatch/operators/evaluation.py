@@ -21,42 +21,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
-from .ordering import ScanAgg, position_bucket, prefix_scan, time_bucket, trailing_lists
+from .ordering import ScanAgg, position_bucket, prefix_scan, time_bucket, with_trailing
 
 EVAL_INPUT = ["partition", "offset", "arrival_ts", "cc_num", "rn", "trans_num", "is_fraud", "alert"]
 
 
-def recent_windows(live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+def recent_windows(live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
     """Adds ``recent_ids`` (ids of live rows rn-4..rn, oldest first) and ``truth``."""
-    lists = trailing_lists(
-        live.select("cc_num", F.col("rn").alias("pos"), "trans_num", "is_fraud"),
-        ["cc_num"], "pos", ["trans_num", "is_fraud"], cfg.window, "rn",
-    ).select(
-        "cc_num", "rn",
-        F.transform("items", lambda x: x["trans_num"]).alias("recent_ids"),
-        F.array_max(F.transform("items", lambda x: F.coalesce(x["is_fraud"], F.lit(0)))).alias("truth"),
-    )
-    return live.join(lists, ["cc_num", "rn"], "left")
+    t = with_trailing(live, ["cc_num"], "rn", ["trans_num", "is_fraud"], cfg.window, "_recent", plain)
+    return t.withColumn("recent_ids", F.transform("_recent", lambda x: x["trans_num"])).withColumn(
+        "truth", F.array_max(F.transform("_recent", lambda x: F.coalesce(x["is_fraud"], F.lit(0))))
+    ).drop("_recent")
 
 
-def with_fraud_progress(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+def with_fraud_progress(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
     """Adds ``last_fraud`` and ``fraud_list``: on a fraud row, the ids of the
     card's last five fraud rows up to it (null on other rows)."""
     is_fraud = F.coalesce(F.col("is_fraud"), F.lit(0)) == 1
     scanned = prefix_scan(
-        rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
+        rows, ["cc_num"], ["rn"], None if plain else position_bucket(F.col("rn")),
         [
             ScanAgg("last_fraud", F.when(is_fraud, F.col("rn")), "max"),
             ScanAgg("nf", F.when(is_fraud, F.lit(1)).otherwise(F.lit(0)).cast("bigint"), "sum"),
         ],
     )
-    frauds = scanned.filter(is_fraud)
+    frauds = with_trailing(scanned.filter(is_fraud), ["cc_num"], "nf", ["trans_num"], cfg.window, "_fl", plain)
+    frauds = frauds.withColumn("fraud_list", F.transform("_fl", lambda x: x["trans_num"])).drop("_fl")
     others = scanned.filter(~is_fraud).withColumn("fraud_list", F.lit(None).cast("array<string>"))
-    lists = trailing_lists(
-        frauds.select("cc_num", F.col("nf").alias("pos"), "trans_num"),
-        ["cc_num"], "pos", ["trans_num"], cfg.window, "nf",
-    ).select("cc_num", "nf", F.transform("items", lambda x: x["trans_num"]).alias("fraud_list"))
-    return frauds.join(lists, ["cc_num", "nf"], "left").unionByName(others)
+    return frauds.unionByName(others)
 
 
 def detect(
@@ -64,6 +56,7 @@ def detect(
     alert: Column,
     keys: Sequence[str] = ("cc_num",),
     cfg: ModelConfig = DEFAULT_MODEL,
+    plain: bool = False,
 ) -> DataFrame:
     """Adds detection columns given an alert flag.
 
@@ -72,7 +65,7 @@ def detect(
     """
     r = rows.withColumn("alert_now", F.coalesce(alert, F.lit(False)))
     scanned = prefix_scan(
-        r, list(keys), ["rn"], position_bucket(F.col("rn")),
+        r, list(keys), ["rn"], None if plain else position_bucket(F.col("rn")),
         [
             ScanAgg("caught", F.when(F.col("alert_now"), F.col("last_fraud")), "max"),
             ScanAgg("alert_ids", F.when(F.col("alert_now"), F.col("recent_ids")), "last"),
@@ -96,11 +89,11 @@ def caught_ids(evaluated: DataFrame) -> Column:
     )
 
 
-def evaluate(scored: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+def evaluate(scored: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
     """Truth, detection and outcome for every scored live row (needs EVAL_INPUT columns)."""
-    base = recent_windows(scored, cfg)
-    progressed = with_fraud_progress(base, cfg)
-    return detect(progressed, F.col("alert"), ["cc_num"], cfg)
+    base = recent_windows(scored, cfg, plain)
+    progressed = with_fraud_progress(base, cfg, plain)
+    return detect(progressed, F.col("alert"), ["cc_num"], cfg, plain)
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -166,7 +159,8 @@ def running_metrics(outcomes: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> Dat
 
 
 def threshold_sweep(
-    scored_with_windows: DataFrame, thresholds: Sequence[float], cfg: ModelConfig = DEFAULT_MODEL
+    scored_with_windows: DataFrame, thresholds: Sequence[float], cfg: ModelConfig = DEFAULT_MODEL,
+    plain: bool = False,
 ) -> DataFrame:
     """Detection counts and rates at each threshold, from one pass over the rows.
 
@@ -175,7 +169,7 @@ def threshold_sweep(
     """
     t = F.explode(F.array(*[F.lit(float(x)) for x in thresholds])).alias("threshold")
     per_t = scored_with_windows.select("*", t)
-    evaluated = detect(per_t, F.col("score") >= F.col("threshold"), ["threshold", "cc_num"], cfg)
+    evaluated = detect(per_t, F.col("score") >= F.col("threshold"), ["threshold", "cc_num"], cfg, plain)
     agg = evaluated.groupBy("threshold").agg(
         F.count_if(F.col("alert_now")).cast("bigint").alias("alerts"),
         _count_outcome(0).alias("tn"), _count_outcome(1).alias("fn"),

@@ -31,18 +31,18 @@ def filter_legitimate(tx: DataFrame) -> DataFrame:
     return tx.filter(F.col("is_fraud") == 0)
 
 
-def with_card_order(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
-    """Adds ``seq`` (position within the card) and ``card_rows`` (rows of the card)."""
-    return with_positions(
-        rows, ["cc_num"], TIME_ORDER,
-        time_bucket(F.col("unix_time"), scan.event_bucket_seconds),
-        "seq", "card_rows",
-    )
+def with_card_order(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
+    """Adds ``seq`` (position within the card) and ``card_rows`` (rows of the card).
+
+    ``plain`` (every card proven small) orders each card in one task.
+    """
+    bucket = None if plain else time_bucket(F.col("unix_time"), scan.event_bucket_seconds)
+    return with_positions(rows, ["cc_num"], TIME_ORDER, bucket, "seq", "card_rows")
 
 
-def with_gaps(ordered: DataFrame) -> DataFrame:
+def with_gaps(ordered: DataFrame, plain: bool = False) -> DataFrame:
     """Adds ``lag_time`` (previous training time of the card) and ``gap``."""
-    out = with_previous(ordered, ["cc_num"], "seq", ["unix_time"])
+    out = with_previous(ordered, ["cc_num"], "seq", ["unix_time"], plain=plain)
     return out.withColumnRenamed("prev_unix_time", "lag_time").withColumn(
         "gap", F.col("unix_time") - F.col("lag_time")
     )
@@ -77,7 +77,9 @@ def _exact_rank_value(counts: DataFrame, rank: str) -> F.Column:
     return F.max(F.when(hit, F.col("gap")))
 
 
-def velocity_bounds(gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def velocity_bounds(
+    gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False
+) -> DataFrame:
     """Per card: mean gap and the exact ceil(n/10)-th and ceil(9n/10)-th smallest gaps.
 
     Gaps are first counted per (card, value), so only distinct values move; the
@@ -88,7 +90,7 @@ def velocity_bounds(gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: Sca
     mean = g.groupBy("cc_num").agg(F.avg("gap").cast("double").alias("mean_gap"))
     counts = g.groupBy("cc_num", "gap").agg(F.count(F.lit(1)).alias("c"))
     cum = prefix_scan(
-        counts, ["cc_num"], ["gap"], time_bucket(F.col("gap"), scan.event_bucket_seconds),
+        counts, ["cc_num"], ["gap"], None if plain else time_bucket(F.col("gap"), scan.event_bucket_seconds),
         [ScanAgg("cum", F.col("c"), "sum", total=True)],
     )
     n = F.col("cum_total")
@@ -139,7 +141,7 @@ def apply_letters(ordered: DataFrame, amt_b: DataFrame, vel_b: DataFrame, cfg: M
     )
 
 
-def ordered_training_rows(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def ordered_training_rows(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
     """Training rows with card position, card size, previous time and gap."""
     base = rows.select("cc_num", "profile", "trans_num", "unix_time", "trans_time", "category", "amt")
-    return with_gaps(with_card_order(base, scan))
+    return with_gaps(with_card_order(base, scan, plain), plain)

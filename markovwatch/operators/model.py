@@ -28,7 +28,7 @@ def card_sequences(states: DataFrame) -> DataFrame:
     return states.select("cc_num", "seq", "state_code")
 
 
-def profile_sequences(states: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def profile_sequences(states: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
     """Each segment's states in time order across its cards, one row per position.
 
     ``states`` needs the card position ``seq``. Rows without a segment belong
@@ -39,10 +39,8 @@ def profile_sequences(states: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> Dat
     )
     # Copies of a repeated row sit next to each other in the card's order; the
     # card position keeps them in that order here too.
-    ordered = with_positions(
-        rows, ["profile"], ["unix_time", "trans_num", "card_seq"],
-        time_bucket(F.col("unix_time"), scan.event_bucket_seconds), "seq", "profile_rows",
-    )
+    bucket = None if plain else time_bucket(F.col("unix_time"), scan.event_bucket_seconds)
+    ordered = with_positions(rows, ["profile"], ["unix_time", "trans_num", "card_seq"], bucket, "seq", "profile_rows")
     return ordered.select("profile", "seq", "cc_num", "state_code", "profile_rows")
 
 
@@ -59,9 +57,9 @@ def level_sequences(states: DataFrame, profile_seq: DataFrame) -> DataFrame:
     return cards.unionByName(profiles)
 
 
-def state_transitions(sequences: DataFrame) -> DataFrame:
+def state_transitions(sequences: DataFrame, plain: bool = False) -> DataFrame:
     """Each state paired with the one before it: level, entity, seq, from_state, to_state."""
-    paired = with_previous(sequences, ["level", "entity"], "seq", ["state_code"])
+    paired = with_previous(sequences, ["level", "entity"], "seq", ["state_code"], plain=plain)
     return paired.filter(F.col("prev_state_code").isNotNull()).select(
         "level", "entity", "seq",
         F.col("prev_state_code").alias("from_state"), F.col("state_code").alias("to_state"),
@@ -141,9 +139,11 @@ def packed_matrices(counts: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def sliding_windows(sequences: DataFrame, key: str, size: int = DEFAULT_MODEL.window) -> DataFrame:
+def sliding_windows(
+    sequences: DataFrame, key: str, size: int = DEFAULT_MODEL.window, plain: bool = False
+) -> DataFrame:
     """Every full window of ``size`` consecutive states, stepping by one."""
-    lists = trailing_lists(sequences, [key], "seq", ["state_code"], size, "end_seq")
+    lists = trailing_lists(sequences, [key], "seq", ["state_code"], size, "end_seq", plain=plain)
     return lists.filter(F.size("items") == size).select(
         key, "end_seq", F.transform("items", lambda x: x["state_code"]).alias("window")
     )

@@ -13,6 +13,11 @@ there are only a dozen segments) into one task. Instead:
   positions and grouping by (key, position). These groups hold at most the
   window length, and hashing (key, position) spreads a hot key evenly.
 
+When one aggregate proves that the largest key group fits in one task
+(``largest_group`` against ``ScanConfig.group_limit``), callers pass no bucket
+and the same operations run as plain windows over the key: several window
+functions with one partitioning then share a single shuffle.
+
 Keys must be non-null; callers drop or replace null keys first.
 """
 
@@ -64,21 +69,83 @@ def _carry(t: Column, op: str, w) -> Column:
     return F.last(t, ignorenulls=True).over(w)
 
 
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys`` (0 for an empty table); one small aggregate."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+@dataclass(frozen=True)
+class GroupStats:
+    """Size of the largest group and number of groups, per key column."""
+
+    largest: dict[str, int]
+    groups: dict[str, int]
+
+
+def group_stats(df: DataFrame, keys: Sequence[str]) -> GroupStats:
+    """Largest group and group count for each single key, from one grouping-sets job."""
+    keys = list(keys)
+    per_group = df.groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")
+    )
+    rows = per_group.groupBy("_gid").agg(F.max("_n").alias("_max"), F.count(F.lit(1)).alias("_groups")).collect()
+    # grouping_id sets one bit per key left out, the first key being the highest bit.
+    width = len(keys)
+    largest, groups = {k: 0 for k in keys}, {k: 0 for k in keys}
+    for r in rows:
+        for i, k in enumerate(keys):
+            if r["_gid"] == (2 ** width - 1) - 2 ** (width - 1 - i):
+                largest[k], groups[k] = int(r["_max"]), int(r["_groups"])
+    return GroupStats(largest, groups)
+
+
+def small_groups(df: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """True when no group of ``keys`` holds more than ``limit`` rows."""
+    return largest_group(df, keys) <= limit
+
+
+def _plain_scan(df: DataFrame, keys: list[str], order: list[str], aggs: Sequence[ScanAgg], exclusive: bool) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    whole = Window.partitionBy(*keys)
+    out = df
+    for a in aggs:
+        if a.op == "sum":
+            res = F.coalesce(F.sum(a.value).over(frame), F.lit(0))
+            tot = F.sum(a.value).over(whole)
+        elif a.op == "max":
+            res = F.max(a.value).over(frame)
+            tot = F.max(a.value).over(whole)
+        else:
+            res = F.last(a.value, ignorenulls=True).over(frame)
+            tot = F.last(a.value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        out = out.withColumn(a.name, res)
+        if a.total:
+            out = out.withColumn(f"{a.name}_total", tot)
+    return out
+
+
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     aggs: Sequence[ScanAgg],
     exclusive: bool = False,
 ) -> DataFrame:
     """Running aggregates within each key, in ``order``.
 
     ``bucket`` must never decrease along ``order`` within a key. With
-    ``exclusive`` the current row is left out of its own aggregate.
+    ``exclusive`` the current row is left out of its own aggregate. Without a
+    bucket the key groups are known to be small and a plain window is used.
     """
     keys = list(keys)
     order = list(order)
+    if bucket is None:
+        if not keys:
+            raise ValueError("a scan over the whole table needs a bucket")
+        return _plain_scan(df, keys, order, aggs, exclusive)
     vals = {a.name: f"_scan_v_{a.name}" for a in aggs}
     rows = df.withColumn(_BUCKET, bucket)
     for a in aggs:
@@ -131,7 +198,7 @@ def with_positions(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     name: str = "seq",
     total_name: str | None = None,
 ) -> DataFrame:
@@ -140,6 +207,11 @@ def with_positions(
     Ties in ``order`` get distinct positions in arbitrary order, which only
     matters for rows that are copies of each other.
     """
+    if bucket is None and keys:
+        out = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+        if total_name:
+            out = out.withColumn(total_name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        return out
     out = prefix_scan(df, keys, order, bucket, [ScanAgg(name, F.lit(1).cast("bigint"), "sum", total=True)])
     if total_name:
         return out.withColumnRenamed(f"{name}_total", total_name)
@@ -147,9 +219,20 @@ def with_positions(
 
 
 def with_previous(
-    df: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str], prefix: str = "prev_"
+    df: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str], prefix: str = "prev_",
+    plain: bool = False,
 ) -> DataFrame:
-    """Attaches the given columns of the row one position earlier (null for the first)."""
+    """Attaches the given columns of the row one position earlier (null for the first).
+
+    By default an equi-join on (key, position), which spreads a hot key over
+    many tasks; ``plain`` uses ``lag`` over the key for small groups.
+    """
+    if plain:
+        w = Window.partitionBy(*keys).orderBy(pos)
+        out = df
+        for c in cols:
+            out = out.withColumn(prefix + c, F.lag(c).over(w))
+        return out
     prev = df.select(
         *keys, (F.col(pos) + F.lit(1)).alias(pos), *[F.col(c).alias(prefix + c) for c in cols]
     )
@@ -163,13 +246,21 @@ def trailing_lists(
     values: Sequence[str],
     size: int,
     target: str = "end_pos",
+    plain: bool = False,
 ) -> DataFrame:
     """For every position t reached by some row, the rows at t-size+1..t, oldest first.
 
     Output: keys, ``target`` and ``items``, an array of structs (pos, values...)
-    sorted by position. Targets past a key's last row also appear; join the
-    result to the real rows to keep only those.
+    sorted by position. Targets past a key's last row may also appear; join
+    the result to the real rows to keep only those. ``plain`` collects over a
+    row frame of the key instead, for small groups.
     """
+    if plain:
+        w = Window.partitionBy(*keys).orderBy(pos).rowsBetween(-(size - 1), 0)
+        return df.select(
+            *keys, F.col(pos).alias(target),
+            F.collect_list(F.struct(F.col(pos).alias("pos"), *[F.col(v) for v in values])).over(w).alias("items"),
+        )
     exploded = df.select(
         *keys,
         F.col(pos).alias("pos"),
@@ -181,6 +272,21 @@ def trailing_lists(
     )
 
 
+def with_trailing(
+    df: DataFrame, keys: Sequence[str], pos: str, values: Sequence[str], size: int,
+    name: str = "items", plain: bool = False,
+) -> DataFrame:
+    """Adds ``name``: the rows at positions pos-size+1..pos of the key, oldest
+    first, as structs (pos, values...)."""
+    if plain:
+        w = Window.partitionBy(*keys).orderBy(pos).rowsBetween(-(size - 1), 0)
+        return df.withColumn(
+            name, F.collect_list(F.struct(F.col(pos).alias("pos"), *[F.col(v) for v in values])).over(w)
+        )
+    lists = trailing_lists(df, keys, pos, values, size, "_trail_pos").withColumnRenamed("items", name)
+    return df.join(lists.withColumnRenamed("_trail_pos", pos), [*keys, pos], "left")
+
+
 def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Replaces each key by a (is-null, value) pair of non-null columns, so a
     null key forms its own group in scans and equi-joins."""

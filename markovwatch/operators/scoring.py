@@ -17,25 +17,23 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..functions.letters import amount_letter, blend, hour_letter, state_code, velocity_letter, window_miss
+from ..config import BROADCAST_ROW_LIMIT
 from ..runtime import broadcast_if_small
 from .model import LEVEL_CARD, LEVEL_PROFILE, MarkovModel
-from .ordering import time_bucket, trailing_lists, with_positions, with_previous
+from .ordering import time_bucket, with_positions, with_previous, with_trailing
 
 LIVE_ORDER = ["offset", "partition"]
 
 
-def live_positions(live: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def live_positions(live: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
     """Adds ``rn`` (1-based position of the row among its card's live rows, by offset)
     and ``live_rows`` (the card's number of live rows).
 
     Within a topic partition offsets and arrival times rise together, so the
     arrival minute splits a busy card into ordered slices.
     """
-    return with_positions(
-        live.filter(F.col("cc_num").isNotNull()), ["cc_num"], LIVE_ORDER,
-        time_bucket(F.unix_seconds(F.col("arrival_ts")), scan.arrival_bucket_seconds),
-        "rn", "live_rows",
-    )
+    bucket = None if plain else time_bucket(F.unix_seconds(F.col("arrival_ts")), scan.arrival_bucket_seconds)
+    return with_positions(live.filter(F.col("cc_num").isNotNull()), ["cc_num"], LIVE_ORDER, bucket, "rn", "live_rows")
 
 
 def enrich_live(live: DataFrame, model: MarkovModel) -> DataFrame:
@@ -53,9 +51,9 @@ def enrich_live(live: DataFrame, model: MarkovModel) -> DataFrame:
     )
 
 
-def encode_live(enriched: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+def encode_live(enriched: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
     """Gap from the previous live row (or the last training time) and the state."""
-    prev = with_previous(enriched, ["cc_num"], "rn", ["unix_time"])
+    prev = with_previous(enriched, ["cc_num"], "rn", ["unix_time"], plain=plain)
     gap = F.col("unix_time") - F.coalesce(F.col("prev_unix_time"), F.col("last_unix_time"))
     return prev.withColumn("gap", gap).withColumn(
         "state_code",
@@ -67,35 +65,36 @@ def encode_live(enriched: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFr
     )
 
 
-def state_windows(encoded: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+def state_windows(encoded: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
     """Adds ``window``: the row's state and up to four before it in the card's
     sequence of seed states then live states, oldest first."""
-    live_states = encoded.select("cc_num", F.col("rn").alias("pos"), "state_code")
-    seeds = encoded.filter(F.col("rn") == 1).select(
-        "cc_num", F.size("seed_states").alias("_k"), F.posexplode("seed_states").alias("_i", "state_code")
-    ).select("cc_num", (F.col("_i") - F.col("_k") + F.lit(1)).alias("pos"), "state_code")
-    lists = trailing_lists(live_states.unionByName(seeds), ["cc_num"], "pos", ["state_code"], cfg.window, "rn")
-    windows = lists.filter(F.col("rn") >= 1).select(
-        "cc_num", "rn", F.transform("items", lambda x: x["state_code"]).alias("window")
-    )
-    return encoded.join(windows, ["cc_num", "rn"], "left")
+    n = cfg.window
+    with_live = with_trailing(encoded, ["cc_num"], "rn", ["state_code"], n, "_live", plain)
+    # The seeds come before the first live state, so the window is the last n
+    # states of seeds followed by the row's trailing live states.
+    seq = F.concat(F.col("seed_states"), F.transform("_live", lambda x: x["state_code"]))
+    start = F.greatest(F.size(seq) - F.lit(n - 1), F.lit(1))
+    return with_live.withColumn("window", F.slice(seq, start, n)).drop("_live")
 
 
-def attach_matrices(rows: DataFrame, model: MarkovModel) -> DataFrame:
+def attach_matrices(rows: DataFrame, model: MarkovModel, n_profiles: int | None = None) -> DataFrame:
     """Adds ``card_probs`` and ``profile_probs`` (packed matrices, null when untrained).
 
-    Segment matrices are few and are broadcast after a size check; card
-    matrices join by shuffle on the card number.
+    Segment matrices are few and are broadcast once their number is known to
+    be small (``n_profiles`` from training, else counted here); card matrices
+    join by shuffle on the card number.
     """
     packed = model.packed()
     cards = packed.filter(F.col("level") == LEVEL_CARD).select(
         F.col("entity").alias("cc_num"), F.col("probs").alias("card_probs")
     )
-    profiles = broadcast_if_small(
-        packed.filter(F.col("level") == LEVEL_PROFILE).select(
-            F.col("entity").alias("profile"), F.col("probs").alias("profile_probs")
-        )
+    profiles = packed.filter(F.col("level") == LEVEL_PROFILE).select(
+        F.col("entity").alias("profile"), F.col("probs").alias("profile_probs")
     )
+    if n_profiles is None:
+        profiles = broadcast_if_small(profiles)
+    elif n_profiles <= BROADCAST_ROW_LIMIT:
+        profiles = F.broadcast(profiles)
     return rows.join(cards, "cc_num", "left").join(profiles, "profile", "left")
 
 
@@ -119,11 +118,12 @@ def score_live(
     model: MarkovModel,
     cfg: ModelConfig = DEFAULT_MODEL,
     scan: ScanConfig = DEFAULT_SCAN,
+    plain: bool = False,
 ) -> DataFrame:
     """Scores typed live rows (with partition, offset and arrival_ts) against ``model``."""
-    positioned = live_positions(live, scan)
-    encoded = encode_live(enrich_live(positioned, model), cfg)
-    windowed = state_windows(encoded, cfg)
+    positioned = live_positions(live, scan, plain)
+    encoded = encode_live(enrich_live(positioned, model), cfg, plain)
+    windowed = state_windows(encoded, cfg, plain)
     return miss_scores(attach_matrices(windowed, model), cfg)
 
 
@@ -165,12 +165,12 @@ def model_exceedances(scored: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> Da
     return card.unionByName(prof)
 
 
-def late_arrivals(encoded: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def late_arrivals(encoded: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
     """Live rows older than the card's newest earlier row (training or live)."""
     from .ordering import ScanAgg, position_bucket, prefix_scan
 
     prior = prefix_scan(
-        encoded, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
+        encoded, ["cc_num"], ["rn"], None if plain else position_bucket(F.col("rn")),
         [ScanAgg("prior_live_max", F.col("unix_time"), "max")], exclusive=True,
     )
     prior_max = F.greatest(F.col("prior_live_max"), F.col("last_unix_time"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import evaluation, scoring
 from ..operators.model import MarkovModel
+from ..operators.ordering import small_groups
 from ..runtime import materialize
 from ..sources import lines
 from ..sources.tables import read_table
@@ -63,9 +64,16 @@ class FraudJob:
         """Typed live messages that parse, with their topic position and arrival time."""
         return lines.parse_transactions(self.table("live_feed"), keep_arrival=True)
 
+    @cached_property
+    def small_cards(self) -> bool:
+        """Whether every card's live rows fit one task (one small aggregate)."""
+        return small_groups(self.live, ["cc_num"], self.scan.group_limit)
+
     @cached_property
     def positioned(self) -> DataFrame:
-        return materialize(scoring.live_positions(self.live, self.scan), "live_positions")
+        return materialize(
+            scoring.live_positions(self.live, self.scan, self.small_cards), "live_positions", not self.small_cards
+        )
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -73,23 +81,28 @@ class FraudJob:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return materialize(scoring.encode_live(self.enriched, self.cfg), "live_states")
+        return materialize(
+            scoring.encode_live(self.enriched, self.cfg, self.small_cards), "live_states", not self.small_cards
+        )
 
     @cached_property
     def scored(self) -> DataFrame:
-        windowed = scoring.state_windows(self.encoded, self.cfg)
-        out = scoring.miss_scores(scoring.attach_matrices(windowed, self.model), self.cfg)
-        return materialize(out, "scored_live")
+        windowed = scoring.state_windows(self.encoded, self.cfg, self.small_cards)
+        n_profiles = self.training.n_profiles if self._model is None else None
+        out = scoring.miss_scores(scoring.attach_matrices(windowed, self.model, n_profiles), self.cfg)
+        return materialize(out, "scored_live", not self.small_cards)
 
     @cached_property
     def progressed(self) -> DataFrame:
         """Scored rows with recent ids, truth, last fraud position and fraud lists."""
-        base = evaluation.recent_windows(self.scored, self.cfg)
-        return materialize(evaluation.with_fraud_progress(base, self.cfg), "fraud_progress")
+        base = evaluation.recent_windows(self.scored, self.cfg, self.small_cards)
+        return materialize(
+            evaluation.with_fraud_progress(base, self.cfg, self.small_cards), "fraud_progress", not self.small_cards
+        )
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        return evaluation.detect(self.progressed, F.col("alert"), ["cc_num"], self.cfg)
+        return evaluation.detect(self.progressed, F.col("alert"), ["cc_num"], self.cfg, self.small_cards)
 
     def score_columns(self) -> DataFrame:
         return self.scored.select(*scoring.SCORE_COLUMNS)

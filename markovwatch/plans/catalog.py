@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_MODEL, SWEEP_THRESHOLDS
+from ..config import DEFAULT_MODEL, DEFAULT_SCAN, SWEEP_THRESHOLDS
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
-from ..operators.ordering import global_positions, time_bucket, with_positions
+from ..operators.ordering import global_positions, small_groups, time_bucket, with_positions
 from ..runtime import output_path
 from ..sources import alerts as alert_src
 from ..sources import lines
@@ -38,16 +38,25 @@ def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
     return features.training_rows(read_table(spark, folder, "card_tx"))
 
 
+def _small_cards(df: DataFrame) -> bool:
+    return small_groups(df, ["cc_num"], DEFAULT_SCAN.group_limit)
+
+
+def _gaps(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
+    rows = _train_rows(spark, folder).select("cc_num", "trans_num", "unix_time")
+    small = _small_cards(rows)
+    return features.with_gaps(features.with_card_order(rows, plain=small), small), small
+
+
 def previous_tx_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each training row with the time of the card's previous training row."""
-    rows = _train_rows(spark, folder).select("cc_num", "trans_num", "unix_time")
-    return features.with_gaps(features.with_card_order(rows)).select("cc_num", "trans_num", "unix_time", "lag_time")
+    g, _ = _gaps(spark, folder)
+    return g.select("cc_num", "trans_num", "unix_time", "lag_time")
 
 
 def time_since_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds since the card's previous training row; 100000 for its first."""
-    rows = _train_rows(spark, folder).select("cc_num", "trans_num", "unix_time")
-    g = features.with_gaps(features.with_card_order(rows))
+    g, _ = _gaps(spark, folder)
     return g.select(
         "cc_num", "trans_num",
         F.coalesce(F.col("gap"), F.lit(DEFAULT_MODEL.first_gap_placeholder).cast("bigint")).alias("time_since"),
@@ -59,19 +68,15 @@ def amount_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return features.amount_bounds(_train_rows(spark, folder))
 
 
-def _gaps(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _train_rows(spark, folder).select("cc_num", "trans_num", "unix_time")
-    return features.with_gaps(features.with_card_order(rows))
-
-
 def velocity_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap and exact 10th/90th percentile gaps per card."""
-    return features.velocity_bounds(_gaps(spark, folder))
+    g, small = _gaps(spark, folder)
+    return features.velocity_bounds(g, plain=small)
 
 
 def velocity_bounds_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap and approximate 10th/90th percentile gaps per card (mergeable sketch)."""
-    return features.velocity_bounds_approx(_gaps(spark, folder))
+    return features.velocity_bounds_approx(_gaps(spark, folder)[0])
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +121,8 @@ def join_amount_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def join_velocity_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows with their card's velocity band (null when the card has none)."""
     rows = _train_rows(spark, folder)
-    b = features.velocity_bounds(_gaps(spark, folder))
+    g, small = _gaps(spark, folder)
+    b = features.velocity_bounds(g, plain=small)
     return rows.join(b, "cc_num", "left").select("cc_num", "trans_num", "unix_time", "low", "high")
 
 
@@ -174,13 +180,15 @@ def last_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_state_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every full window of five consecutive training states of each card."""
-    return mdl.sliding_windows(_states(spark, folder).select("cc_num", "seq", "state_code"), "cc_num")
+    run = FraudJob(spark, folder).training
+    return mdl.sliding_windows(run.states.select("cc_num", "seq", "state_code"), "cc_num", plain=run.small_cards)
 
 
 def profile_sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every full window of five consecutive states of each segment's sequence."""
-    prof = FraudJob(spark, folder).training.profile_sequences
-    return mdl.sliding_windows(prof.select("profile", "seq", "state_code"), "profile")
+    run = FraudJob(spark, folder).training
+    prof = run.profile_sequences.select("profile", "seq", "state_code")
+    return mdl.sliding_windows(prof, "profile", plain=run.small_profiles)
 
 
 def model_key_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +224,7 @@ def filter_legitimate(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """Global position of every transaction by time, then transaction number."""
     tx = read_table(spark, folder, "card_tx").select("trans_num", "unix_time")
-    return global_positions(tx, ["unix_time", "trans_num"], time_bucket(F.col("unix_time"), 60)).select(
+    return global_positions(tx, ["unix_time", "trans_num"], time_bucket(F.col("unix_time"), DEFAULT_SCAN.event_bucket_seconds)).select(
         "seq", "trans_num", "unix_time"
     )
 
@@ -224,7 +232,8 @@ def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_key_time(spark: SparkSession, folder: str) -> DataFrame:
     """Position of every transaction within its card by time, then transaction number."""
     tx = read_table(spark, folder, "card_tx").select("cc_num", "trans_num", "unix_time")
-    return with_positions(tx, ["cc_num"], ["unix_time", "trans_num"], time_bucket(F.col("unix_time"), 60)).select(
+    bucket = None if _small_cards(tx) else time_bucket(F.col("unix_time"), DEFAULT_SCAN.event_bucket_seconds)
+    return with_positions(tx, ["cc_num"], ["unix_time", "trans_num"], bucket).select(
         "cc_num", "seq", "trans_num", "unix_time"
     )
 
@@ -296,7 +305,8 @@ def score_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Live rows older than a transaction of the same card seen before them."""
-    return scoring.late_arrivals(FraudJob(spark, folder).enriched)
+    job = FraudJob(spark, folder)
+    return scoring.late_arrivals(job.enriched, plain=job.small_cards)
 
 
 def format_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,7 +400,8 @@ def running_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Detection counts and rates at several alert thresholds."""
-    return evaluation.threshold_sweep(FraudJob(spark, folder).progressed, SWEEP_THRESHOLDS)
+    job = FraudJob(spark, folder)
+    return evaluation.threshold_sweep(job.progressed, SWEEP_THRESHOLDS, plain=job.small_cards)
 
 
 # ---------------------------------------------------------------- raw lines

@@ -42,12 +42,16 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/markovwatch-out-{uuid.uuid4().hex}/{name}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, needed: bool = True) -> DataFrame:
     """Writes ``df`` once under the checkpoint folder and returns the table read back.
 
     Later steps start from the stored files: their plans stay small, and a
-    lost executor re-reads files instead of replaying the steps before.
+    lost executor re-reads files instead of replaying the steps before. With
+    ``needed`` false (short plans over small key groups) ``df`` is returned as is
+    and Spark plans the whole job at once, reusing shared shuffles.
     """
+    if not needed:
+        return df
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)
