@@ -28,10 +28,17 @@ def initial_state(model: MarkovModel) -> DataFrame:
 
 
 def live_updates(scored: DataFrame) -> DataFrame:
-    """The last live row of each card: its time, its window and the card's live rows."""
-    last = scored.filter(F.col("rn") == F.col("live_rows"))
+    """Per card with live rows: the time and window of its last live row, and its live rows.
+
+    A per-card aggregate (``max_by`` on the position), so a busy card is
+    reduced by partial aggregation rather than collected in one place.
+    """
+    last = scored.groupBy("cc_num").agg(
+        F.max_by(F.struct("unix_time", "window"), "rn").alias("_last"), F.max("rn").alias("live_rows")
+    )
     return last.select(
-        "cc_num", F.col("unix_time").alias("last_unix_time"), F.col("window").alias("states"), "live_rows"
+        "cc_num", F.col("_last.unix_time").alias("last_unix_time"), F.col("_last.window").alias("states"),
+        F.col("live_rows").cast("bigint"),
     )
 
 
