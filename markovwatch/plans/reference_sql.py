@@ -129,7 +129,7 @@ fullseq AS (
   SELECT cc_num, rn, state_code FROM lstate),
 win AS (
   SELECT cc_num, pos,
-    list(state_code) OVER (PARTITION BY cc_num ORDER BY pos ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS wnd
+    list(state_code ORDER BY pos) OVER (PARTITION BY cc_num ORDER BY pos ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS wnd
   FROM fullseq),
 tpairs AS (
   SELECT l.partition, l."offset", l.cc_num, l.profile, w.wnd, t.i,
@@ -242,13 +242,13 @@ LAST_STATES_SQL = _with(TRAINING_CTES) + "SELECT level, entity, states FROM seed
 
 SLIDING_STATE_WINDOWS_SQL = _with(TRAINING_CTES) + """
 SELECT cc_num, seq AS end_seq, w AS "window" FROM (
-  SELECT cc_num, seq, list(state_code) OVER (PARTITION BY cc_num ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS w
+  SELECT cc_num, seq, list(state_code ORDER BY seq) OVER (PARTITION BY cc_num ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS w
   FROM enc) WHERE len(w) = 5
 """
 
 PROFILE_SLIDING_WINDOWS_SQL = _with(TRAINING_CTES) + """
 SELECT profile, seq AS end_seq, w AS "window" FROM (
-  SELECT profile, seq, list(state_code) OVER (PARTITION BY profile ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS w
+  SELECT profile, seq, list(state_code ORDER BY seq) OVER (PARTITION BY profile ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS w
   FROM pseq) WHERE len(w) = 5
 """
 
@@ -333,3 +333,265 @@ SELECT partition, "offset", cc_num, unix_time, prior_max, prior_max - unix_time
   FROM lrn l LEFT JOIN summary s ON l.cc_num = s.cc_num)
 WHERE unix_time < prior_max
 """
+
+# ---------------------------------------------------------------- raw lines
+
+_DEC = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+_INT = "[+-]?[0-9]+"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+def _line_ctes(source: str, keys: str) -> str:
+    """CTEs raw, cls and typed: lines of ``source`` split into fields, validated and typed."""
+    return f"""
+raw AS (SELECT {keys}, line, string_split(line, '|') AS f FROM {source}),
+cls AS (
+  SELECT *, starts_with(line, 'ssn|') AS header,
+    len(f) = 26 AND f[2] <> '' AND f[17] <> ''
+    AND regexp_full_match(f[20], '{_INT}') AND TRY_CAST(f[20] AS BIGINT) IS NOT NULL
+    AND f[23] IN ('0', '1')
+    AND (f[14] = '' OR (regexp_full_match(f[14], '{_DATE}') AND TRY_CAST(f[14] AS DATE) IS NOT NULL))
+    AND (f[18] = '' OR (regexp_full_match(f[18], '{_DATE}') AND TRY_CAST(f[18] AS DATE) IS NOT NULL))
+    AND (f[12] = '' OR (regexp_full_match(f[12], '{_INT}') AND TRY_CAST(f[12] AS BIGINT) IS NOT NULL))
+    AND (f[10] = '' OR regexp_full_match(f[10], '{_DEC}'))
+    AND (f[11] = '' OR regexp_full_match(f[11], '{_DEC}'))
+    AND (f[22] = '' OR regexp_full_match(f[22], '{_DEC}'))
+    AND (f[25] = '' OR regexp_full_match(f[25], '{_DEC}'))
+    AND (f[26] = '' OR regexp_full_match(f[26], '{_DEC}')) AS ok
+  FROM raw),
+typed AS (
+  SELECT {keys}, line,
+    nullif(f[1], '') AS ssn, nullif(f[2], '') AS cc_num, nullif(f[3], '') AS first, nullif(f[4], '') AS last,
+    nullif(f[5], '') AS gender, nullif(f[6], '') AS street, nullif(f[7], '') AS city, nullif(f[8], '') AS state,
+    nullif(f[9], '') AS zip, CAST(nullif(f[10], '') AS DOUBLE) AS lat, CAST(nullif(f[11], '') AS DOUBLE) AS long,
+    CAST(nullif(f[12], '') AS BIGINT) AS city_pop, nullif(f[13], '') AS job, CAST(nullif(f[14], '') AS DATE) AS dob,
+    nullif(f[15], '') AS acct_num, nullif(f[16], '') AS profile, nullif(f[17], '') AS trans_num,
+    CAST(nullif(f[18], '') AS DATE) AS trans_date, nullif(f[19], '') AS trans_time,
+    CAST(f[20] AS BIGINT) AS unix_time, nullif(f[21], '') AS category, CAST(nullif(f[22], '') AS DOUBLE) AS amt,
+    CAST(f[23] AS INTEGER) AS is_fraud, nullif(f[24], '') AS merchant,
+    CAST(nullif(f[25], '') AS DOUBLE) AS merch_lat, CAST(nullif(f[26], '') AS DOUBLE) AS merch_long
+  FROM cls WHERE NOT header AND ok)
+"""
+
+
+LINES_CTES = _line_ctes("tx_lines", "file_name, line_no")
+
+_TX_COLS = (
+    "ssn, cc_num, first, last, gender, street, city, state, zip, lat, long, city_pop, job, dob, acct_num, profile, "
+    "trans_num, trans_date, trans_time, unix_time, category, amt, is_fraud, merchant, merch_lat, merch_long"
+)
+
+SCAN_TRANSACTIONS_SQL = _with(LINES_CTES) + f"SELECT file_name, line_no, {_TX_COLS} FROM typed"
+
+DROP_HEADER_LINES_SQL = "SELECT file_name, line_no, line FROM tx_lines WHERE NOT starts_with(line, 'ssn|')"
+
+UNION_SEGMENTS_SQL = _with(LINES_CTES) + """
+SELECT file_name, line_no, regexp_replace(regexp_extract(file_name, '([^/]*)$', 1), '\\.csv$', '') AS segment,
+  trans_num, cc_num, profile, unix_time, amt, is_fraud
+FROM typed
+"""
+
+SUBTRACT_LINES_SQL = """
+SELECT file_name, line_no, line FROM tx_lines
+WHERE line NOT IN (SELECT DISTINCT line FROM tx_lines WHERE contains(line, 'ssn|'))
+"""
+
+SPLIT_SEGMENTS_BY_LABEL_SQL = _with(LINES_CTES) + """
+SELECT (CASE WHEN is_fraud = 1 THEN 'f_' ELSE 'l_' END) || regexp_replace(profile, '\\.json$', '') || '.csv' AS name,
+  count(*) AS n_rows, min(unix_time) AS first_unix_time, max(unix_time) AS last_unix_time
+FROM typed GROUP BY 1
+"""
+
+PARSE_TRANSACTIONS_SQL = _with(
+    _line_ctes('(SELECT partition, "offset", value AS line FROM live_feed)', 'partition, "offset"')
+) + f'SELECT partition, "offset", {_TX_COLS} FROM typed'
+
+# ---------------------------------------------------------------- alerts
+
+_ALERT_TYPED = """
+msg AS (SELECT "offset", value, string_split(value, '|') AS p FROM alert_feed),
+lay AS (
+  SELECT "offset", value,
+    CASE WHEN len(p) = 27 THEN p WHEN len(p) = 35 THEN list_concat(p[1:26], [p[35]]) END AS t
+  FROM msg),
+chk AS (
+  SELECT *, t IS NOT NULL
+    AND (t[2] = '' OR regexp_full_match(t[2], '{dec}'))
+    AND (t[6] = '' OR (regexp_full_match(t[6], '{int}') AND TRY_CAST(t[6] AS BIGINT) IS NOT NULL))
+    AND (t[10] = '' OR regexp_full_match(t[10], '{dec}'))
+    AND (t[11] = '' OR regexp_full_match(t[11], '{dec}'))
+    AND (t[18] = '' OR regexp_full_match(t[18], '{dec}'))
+    AND (t[19] = '' OR regexp_full_match(t[19], '{dec}'))
+    AND (t[20] = '' OR (regexp_full_match(t[20], '{int}') AND TRY_CAST(t[20] AS BIGINT) IS NOT NULL))
+    AND (t[22] = '' OR (regexp_full_match(t[22], '{date}') AND TRY_CAST(t[22] AS DATE) IS NOT NULL))
+    AND (t[24] = '' OR (regexp_full_match(t[24], '{date}') AND TRY_CAST(t[24] AS DATE) IS NOT NULL))
+    AND (t[26] = '' OR (regexp_full_match(t[26], '{int}') AND TRY_CAST(t[26] AS INTEGER) IS NOT NULL)) AS ok
+  FROM lay),
+al AS (
+  SELECT "offset", t,
+    nullif(t[1], '') AS trans_num, CAST(nullif(t[2], '') AS DOUBLE) AS amt, nullif(t[3], '') AS first,
+    nullif(t[4], '') AS last, nullif(t[5], '') AS merchant, CAST(nullif(t[6], '') AS BIGINT) AS unix_time,
+    nullif(t[7], '') AS category, nullif(t[8], '') AS three_letter, nullif(t[9], '') AS cc_num,
+    CAST(nullif(t[10], '') AS DOUBLE) AS merch_lat, CAST(nullif(t[11], '') AS DOUBLE) AS merch_long,
+    nullif(t[12], '') AS ssn, nullif(t[13], '') AS gender, nullif(t[14], '') AS street, nullif(t[15], '') AS city,
+    nullif(t[16], '') AS state, nullif(t[17], '') AS zip, CAST(nullif(t[18], '') AS DOUBLE) AS lat,
+    CAST(nullif(t[19], '') AS DOUBLE) AS long, CAST(nullif(t[20], '') AS BIGINT) AS city_pop, nullif(t[21], '') AS job,
+    CAST(nullif(t[22], '') AS DATE) AS dob, nullif(t[23], '') AS acct_num, CAST(nullif(t[24], '') AS DATE) AS trans_date,
+    nullif(t[25], '') AS trans_time, CAST(nullif(t[26], '') AS INTEGER) AS is_fraud, nullif(t[27], '') AS profile
+  FROM chk WHERE ok)
+""".format(dec=_DEC, int=_INT, date=_DATE)
+
+_ALERT_COLS = (
+    "trans_num, amt, first, last, merchant, unix_time, category, three_letter, cc_num, merch_lat, merch_long, ssn, "
+    "gender, street, city, state, zip, lat, long, city_pop, job, dob, acct_num, trans_date, trans_time, is_fraud, profile"
+)
+
+PARSE_ALERTS_SQL = _with(_ALERT_TYPED) + f'SELECT "offset", {_ALERT_COLS} FROM al'
+
+CLEAN_MERCHANT_SQL = _with(_ALERT_TYPED) + """
+SELECT "offset", replace(merchant, 'fraud_', '') AS merchant, replace(profile, 'fraud_', '') AS profile FROM al
+"""
+
+RECORD_ALERTS_SQL = _with(_ALERT_TYPED) + (
+    f'SELECT "offset", {_ALERT_COLS.replace("merchant,", "replace(merchant, \'fraud_\', \'\') AS merchant,").replace(", profile", ", replace(profile, \'fraud_\', \'\') AS profile")} FROM al'
+)
+
+ALERT_MARKERS_SQL = _with(_ALERT_TYPED) + """
+SELECT "offset", trans_num AS tx_id, first AS fname, last AS lname, replace(merchant, 'fraud_', '') AS merchant,
+  amt AS tx_amt, trans_date AS tx_date, trans_time AS tx_time, merch_lat, merch_long
+FROM al
+"""
+
+MARKER_POPUP_SQL = _with(_ALERT_TYPED) + """
+SELECT "offset",
+  'Trans Num: ' || coalesce(trans_num, '') || '<br/>Trans Time: ' || coalesce(strftime(trans_date, '%Y-%m-%d'), '')
+  || ' - ' || coalesce(trans_time, '') || '<br/>Amount ' || coalesce(nullif(t[2], ''), '') || '<br/>Customer: '
+  || coalesce(first, '') || ' ' || coalesce(last, '') || '<br/>Merchant: '
+  || coalesce(replace(merchant, 'fraud_', ''), '') || '<br/>' AS popup
+FROM al
+"""
+
+CLUSTER_MARKERS_SQL = _with(_ALERT_TYPED) + """
+SELECT CAST(floor(merch_lat / 0.5) AS BIGINT) AS cell_lat, CAST(floor(merch_long / 0.5) AS BIGINT) AS cell_long,
+  count(*) AS n, avg(merch_lat) AS centroid_lat, avg(merch_long) AS centroid_long
+FROM al WHERE merch_lat IS NOT NULL AND merch_long IS NOT NULL GROUP BY 1, 2
+"""
+
+WRITE_ALERT_LOG_SQL = _with(_ALERT_TYPED) + """
+SELECT row_number() OVER (ORDER BY o) AS line_no, line FROM (
+  SELECT -1 AS o, 'trans_num|amt|first|last|merchant|unix_time|category|three_letter|cc_num|merch_lat|merch_long|ssn|gender|street|city|state|zip|lat|long|city_pop|job|dob|acct_num|trans_date|trans_time|is_fraud|profile' AS line
+  UNION ALL
+  SELECT "offset", array_to_string(list_concat(t[1:4], [replace(t[5], 'fraud_', '')], t[6:26], [replace(t[27], 'fraud_', '')]), '|')
+  FROM al)
+"""
+
+# ---------------------------------------------------------------- live, more
+
+FORMAT_EVENT_TIME_SQL = _with(LIVE_CTES) + """
+SELECT partition, "offset", unix_time,
+  strftime(make_timestamp(unix_time * 1000000), '%a %b ') || lpad(CAST(day(make_timestamp(unix_time * 1000000)) AS VARCHAR), 2, ' ')
+  || strftime(make_timestamp(unix_time * 1000000), ' %H:%M:%S %Y') AS event_time
+FROM live
+"""
+
+MODEL_EXCEEDANCES_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES) + """
+SELECT partition, "offset", 'card' AS model, card_miss AS miss FROM scored WHERE card_miss > 0.945e0
+UNION ALL
+SELECT partition, "offset", 'profile', profile_miss FROM scored WHERE profile_miss > 0.945e0
+"""
+
+LOOKUP_MODEL_SQL = _with(TRAINING_CTES, LIVE_CTES) + """
+SELECT c.level, c.entity, c.from_state, c.to_state, c.n FROM counts c
+WHERE (c.level = 'card' AND c.entity IN (SELECT cc_num FROM live WHERE cc_num IS NOT NULL))
+   OR (c.level = 'profile' AND c.entity IN (SELECT profile FROM live WHERE profile IS NOT NULL))
+"""
+
+COLD_START_HISTORY_SQL = _with(TRAINING_CTES, LIVE_CTES) + """
+SELECT l.cc_num, s.states IS NULL AS cold, coalesce(s.states, ['NNN', 'NNN', 'NNN', 'NNN']) AS seeds
+FROM (SELECT DISTINCT cc_num FROM live) l LEFT JOIN seeds s ON s.level = 'card' AND s.entity = l.cc_num
+"""
+
+EVALUATION_LISTS_CTES = """
+evl AS (
+  SELECT *,
+    list(trans_num ORDER BY rn) OVER (PARTITION BY cc_num ORDER BY rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS recent_ids,
+    sum(is_fraud) OVER (PARTITION BY cc_num ORDER BY rn ROWS UNBOUNDED PRECEDING) AS nf
+  FROM ev),
+frl AS (
+  SELECT cc_num, nf, list(trans_num ORDER BY rn) OVER (PARTITION BY cc_num ORDER BY rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS fl
+  FROM evl WHERE is_fraud = 1),
+evf AS (
+  SELECT e.*, coalesce(f.fl, []) AS fraud_ids FROM evl e LEFT JOIN frl f ON e.cc_num = f.cc_num AND e.nf = f.nf),
+eva AS (
+  SELECT *, max(CASE WHEN alert THEN rn END) OVER (PARTITION BY cc_num ORDER BY rn ROWS UNBOUNDED PRECEDING) AS last_alert_rn
+  FROM evf),
+evw AS (
+  SELECT a.*, b.recent_ids AS alert_ids FROM eva a LEFT JOIN evl b ON a.cc_num = b.cc_num AND b.rn = a.last_alert_rn)
+"""
+
+RECENT_TX_IDS_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES, EVALUATION_LISTS_CTES) + """
+SELECT partition, "offset", recent_ids FROM evl
+"""
+
+RECENT_FRAUD_IDS_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES, EVALUATION_LISTS_CTES) + """
+SELECT partition, "offset", fraud_ids FROM evf
+"""
+
+LAST_ALERT_WINDOW_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES, EVALUATION_LISTS_CTES) + """
+SELECT partition, "offset", alert_ids FROM evw
+"""
+
+CAUGHT_FRAUD_IDS_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES, EVALUATION_LISTS_CTES) + """
+SELECT partition, "offset",
+  list_filter(recent_ids, lambda x, i: list_contains(fraud_ids, x) AND list_contains(coalesce(alert_ids, []), x)
+    AND list_position(recent_ids, x) = i) AS caught_ids
+FROM evw
+"""
+
+DETECTION_RATES_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES) + """
+SELECT coalesce(tp / nullif(tp + fn, 0), 0.0e0) AS tpr, coalesce(tn / nullif(tn + fp, 0), 0.0e0) AS tnr,
+  coalesce(fp / nullif(tn + fp, 0), 0.0e0) AS fpr, coalesce(fn / nullif(tp + fn, 0), 0.0e0) AS fnr, n_tx, n_fraud
+FROM (
+  SELECT count(*) FILTER (WHERE truth + 2 * detected = 0)::DOUBLE AS tn,
+         count(*) FILTER (WHERE truth + 2 * detected = 1)::DOUBLE AS fn,
+         count(*) FILTER (WHERE truth + 2 * detected = 2)::DOUBLE AS fp,
+         count(*) FILTER (WHERE truth + 2 * detected = 3)::DOUBLE AS tp,
+         count(*) AS n_tx, count(*) FILTER (WHERE is_fraud = 1) AS n_fraud
+  FROM ev)
+"""
+
+RUNNING_METRICS_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES) + """
+SELECT partition, "offset", n_tx, n_fraud, tn, fn, fp, tp,
+  coalesce(tp / nullif(tp + fn, 0), 0.0e0) AS tpr, coalesce(tn / nullif(tn + fp, 0), 0.0e0) AS tnr,
+  coalesce(fp / nullif(tn + fp, 0), 0.0e0) AS fpr, coalesce(fn / nullif(tp + fn, 0), 0.0e0) AS fnr
+FROM (
+  SELECT partition, "offset",
+    count(*) OVER w AS n_tx, sum(is_fraud) OVER w AS n_fraud,
+    sum(CASE WHEN truth + 2 * detected = 0 THEN 1 ELSE 0 END) OVER w AS tn,
+    sum(CASE WHEN truth + 2 * detected = 1 THEN 1 ELSE 0 END) OVER w AS fn,
+    sum(CASE WHEN truth + 2 * detected = 2 THEN 1 ELSE 0 END) OVER w AS fp,
+    sum(CASE WHEN truth + 2 * detected = 3 THEN 1 ELSE 0 END) OVER w AS tp
+  FROM ev
+  WINDOW w AS (ORDER BY arrival_ts, partition, "offset" ROWS UNBOUNDED PRECEDING))
+"""
+
+THRESHOLD_SWEEP_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES) + """
+, th AS (SELECT unnest([0.8e0, 0.85e0, 0.9e0, 0.945e0, 0.95e0]) AS threshold),
+sw AS (
+  SELECT s.*, th.threshold, s.score >= th.threshold AS a,
+    max(s.is_fraud) OVER (PARTITION BY th.threshold, s.cc_num ORDER BY s.rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS truth,
+    max(CASE WHEN s.is_fraud = 1 THEN s.rn END) OVER (PARTITION BY th.threshold, s.cc_num ORDER BY s.rn ROWS UNBOUNDED PRECEDING) AS last_fraud
+  FROM scored s CROSS JOIN th),
+sw2 AS (
+  SELECT *, max(CASE WHEN a THEN last_fraud END) OVER (PARTITION BY threshold, cc_num ORDER BY rn ROWS UNBOUNDED PRECEDING) AS caught
+  FROM sw),
+sw3 AS (SELECT *, truth + 2 * (CASE WHEN a OR coalesce(caught >= rn - 4, false) THEN 1 ELSE 0 END) AS outcome FROM sw2),
+agg AS (
+  SELECT threshold, count(*) FILTER (WHERE a) AS alerts,
+    count(*) FILTER (WHERE outcome = 0) AS tn, count(*) FILTER (WHERE outcome = 1) AS fn,
+    count(*) FILTER (WHERE outcome = 2) AS fp, count(*) FILTER (WHERE outcome = 3) AS tp
+  FROM sw3 GROUP BY threshold)
+SELECT threshold, alerts, tn, fn, fp, tp,
+  coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS tpr, coalesce(tn::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS tnr,
+  coalesce(fp::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS fpr, coalesce(fn::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS fnr
+FROM agg
+"""
