@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
@@ -45,6 +45,12 @@ def with_fraud_progress(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain
             ScanAgg("nf", F.when(is_fraud, F.lit(1)).otherwise(F.lit(0)).cast("bigint"), "sum"),
         ],
     )
+    if plain:
+        # Rows whose running fraud count lies within the last five values hold
+        # exactly the last five frauds; other rows add nothing to the list.
+        frame = Window.partitionBy("cc_num").orderBy("nf").rangeBetween(-(cfg.window - 1), 0)
+        listed = F.collect_list(F.when(is_fraud, F.col("trans_num"))).over(frame)
+        return scanned.withColumn("fraud_list", F.when(is_fraud, listed))
     frauds = with_trailing(scanned.filter(is_fraud), ["cc_num"], "nf", ["trans_num"], cfg.window, "_fl", plain)
     frauds = frauds.withColumn("fraud_list", F.transform("_fl", lambda x: x["trans_num"])).drop("_fl")
     others = scanned.filter(~is_fraud).withColumn("fraud_list", F.lit(None).cast("array<string>"))

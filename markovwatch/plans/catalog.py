@@ -13,7 +13,7 @@ from ..config import DEFAULT_MODEL, DEFAULT_SCAN, SWEEP_THRESHOLDS
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
 from ..operators.ordering import global_positions, small_groups, time_bucket, with_positions
-from ..runtime import output_path
+from ..runtime import materialize, output_path
 from ..sources import alerts as alert_src
 from ..sources import lines
 from ..sources.tables import read_table
@@ -395,7 +395,10 @@ def detection_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and rates after each live row in arrival order across the topic."""
-    return evaluation.running_metrics(FraudJob(spark, folder).evaluated)
+    outcomes = FraudJob(spark, folder).evaluated.select("partition", "offset", "arrival_ts", "is_fraud", "outcome")
+    # The running sum reads the outcomes twice (per-minute totals, then rows),
+    # so the five columns it needs are stored once instead of recomputed.
+    return evaluation.running_metrics(materialize(outcomes, "outcomes"))
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

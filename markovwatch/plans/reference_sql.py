@@ -595,3 +595,8 @@ SELECT threshold, alerts, tn, fn, fp, tp,
   coalesce(fp::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS fpr, coalesce(fn::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS fnr
 FROM agg
 """
+
+# Training from the raw segment files: the same CTEs over the valid lines.
+TRAIN_FROM_SEGMENT_FILES_SQL = _with(LINES_CTES, TRAINING_CTES.replace("FROM card_tx", "FROM typed")) + (
+    "SELECT level, entity, from_state, to_state, n FROM counts"
+)
