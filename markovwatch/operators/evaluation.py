@@ -29,9 +29,10 @@ EVAL_INPUT = ["partition", "offset", "arrival_ts", "cc_num", "rn", "trans_num",
 def recent_windows(live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
     """Adds ``recent_ids`` (ids of live rows rn-4..rn, oldest first) and ``truth``."""
     t = with_trailing(live, ["cc_num"], "rn", ["trans_num", "is_fraud"], cfg.window, "_recent", plain)
-    return t.withColumn("recent_ids", F.transform("_recent", lambda x: x["trans_num"])).withColumn(
-        "truth", F.array_max(F.transform("_recent", lambda x: F.coalesce(x["is_fraud"], F.lit(0))))
-    ).drop("_recent")
+    return t.withColumns({
+        "recent_ids": F.transform("_recent", lambda x: x["trans_num"]),
+        "truth": F.array_max(F.transform("_recent", lambda x: F.coalesce(x["is_fraud"], F.lit(0)))),
+    }).drop("_recent")
 
 
 def with_fraud_progress(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
@@ -80,9 +81,11 @@ def detect(
     )
     back = F.lit(cfg.window - 1)
     detected = F.col("alert_now") | F.coalesce(F.col("caught") >= F.col("rn") - back, F.lit(False))
-    return scanned.withColumn("detected", detected.cast("int")).withColumn(
-        "carried", (F.col("detected").cast("boolean") & ~F.col("alert_now")).cast("int")
-    ).withColumn("outcome", (F.col("truth") + F.lit(2) * F.col("detected")).cast("int"))
+    return scanned.withColumns({
+        "detected": detected.cast("int"),
+        "carried": (detected & ~F.col("alert_now")).cast("int"),
+        "outcome": (F.col("truth") + F.lit(2) * detected.cast("int")).cast("int"),
+    })
 
 
 def caught_ids(evaluated: DataFrame) -> Column:

@@ -132,13 +132,12 @@ def apply_letters(ordered: DataFrame, amt_b: DataFrame, vel_b: DataFrame, cfg: M
         vel_b.select("cc_num", F.col("low").alias("vel_low"), F.col("high").alias("vel_high")),
         "cc_num", "left",
     )
-    return joined.withColumn(
-        "amt_letter", amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high"))
-    ).withColumn("hour_letter", hour_letter(F.col("trans_time"), cfg)).withColumn(
-        "vel_letter", velocity_letter(F.col("gap"), F.col("vel_low"), F.col("vel_high"))
-    ).withColumn(
-        "state_code", state_code(F.col("amt_letter"), F.col("hour_letter"), F.col("vel_letter"))
-    )
+    amt = amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high"))
+    hour = hour_letter(F.col("trans_time"), cfg)
+    vel = velocity_letter(F.col("gap"), F.col("vel_low"), F.col("vel_high"))
+    return joined.withColumns({
+        "amt_letter": amt, "hour_letter": hour, "vel_letter": vel, "state_code": state_code(amt, hour, vel),
+    })
 
 
 def ordered_training_rows(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:

@@ -109,7 +109,7 @@ def _plain_scan(df: DataFrame, keys: list[str], order: list[str], aggs: Sequence
     w = Window.partitionBy(*keys).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     whole = Window.partitionBy(*keys)
-    out = df
+    cols = {}
     for a in aggs:
         if a.op == "sum":
             res = F.coalesce(F.sum(a.value).over(frame), F.lit(0))
@@ -120,10 +120,10 @@ def _plain_scan(df: DataFrame, keys: list[str], order: list[str], aggs: Sequence
         else:
             res = F.last(a.value, ignorenulls=True).over(frame)
             tot = F.last(a.value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        out = out.withColumn(a.name, res)
+        cols[a.name] = res
         if a.total:
-            out = out.withColumn(f"{a.name}_total", tot)
-    return out
+            cols[f"{a.name}_total"] = tot
+    return df.withColumns(cols)
 
 
 def prefix_scan(

@@ -55,14 +55,12 @@ def encode_live(enriched: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bo
     """Gap from the previous live row (or the last training time) and the state."""
     prev = with_previous(enriched, ["cc_num"], "rn", ["unix_time"], plain=plain)
     gap = F.col("unix_time") - F.coalesce(F.col("prev_unix_time"), F.col("last_unix_time"))
-    return prev.withColumn("gap", gap).withColumn(
-        "state_code",
-        state_code(
-            amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high")),
-            hour_letter(F.col("trans_time"), cfg),
-            velocity_letter(F.col("gap"), F.col("vel_low"), F.col("vel_high")),
-        ),
+    code = state_code(
+        amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high")),
+        hour_letter(F.col("trans_time"), cfg),
+        velocity_letter(gap, F.col("vel_low"), F.col("vel_high")),
     )
+    return prev.withColumns({"gap": gap, "state_code": code})
 
 
 def state_windows(encoded: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
@@ -102,15 +100,15 @@ def miss_scores(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Adds window_complete, card_miss, profile_miss, score and alert."""
     n = cfg.window
     complete = F.coalesce(F.size("window") == F.lit(n), F.lit(False))
-    return rows.withColumn("window_complete", complete).withColumn(
-        "card_miss",
-        F.when(complete, window_miss(F.col("window"), F.col("card_probs"), n - 1)).otherwise(F.lit(0.0)),
-    ).withColumn(
-        "profile_miss",
-        F.when(complete, window_miss(F.col("window"), F.col("profile_probs"), n - 1)).otherwise(F.lit(0.0)),
-    ).withColumn("score", blend(F.col("card_miss"), F.col("profile_miss"), cfg)).withColumn(
-        "alert", F.col("score") >= F.lit(cfg.alert_threshold)
-    )
+    misses = rows.withColumns({
+        "window_complete": complete,
+        "card_miss": F.when(complete, window_miss(F.col("window"), F.col("card_probs"), n - 1)).otherwise(F.lit(0.0)),
+        "profile_miss": F.when(complete, window_miss(F.col("window"), F.col("profile_probs"), n - 1)).otherwise(
+            F.lit(0.0)
+        ),
+    })
+    score = blend(F.col("card_miss"), F.col("profile_miss"), cfg)
+    return misses.withColumns({"score": score, "alert": score >= F.lit(cfg.alert_threshold)})
 
 
 def score_live(
