@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_MODEL, DEFAULT_SCAN, N_STATES, STATE_CODES, ModelConfig, ScanConfig
+from ..config import DEFAULT_MODEL, DEFAULT_SCAN, N_STATES, ScanConfig
 from ..functions.letters import state_codes_array, state_index
 from .ordering import time_bucket, trailing_lists, with_positions, with_previous
 
@@ -227,5 +227,3 @@ def state_index_counts(states: DataFrame) -> DataFrame:
         "state_code", state_index(F.col("state_code")).alias("state_idx"), "n"
     )
 
-
-STATE_CODE_LIST = list(STATE_CODES)

@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
-from ..functions.letters import amount_letter, blend, hour_letter, state_code, velocity_letter, window_miss
-from ..config import BROADCAST_ROW_LIMIT
+from ..functions.letters import (
+    amount_letter, blend, hour_letter, state_code, state_index, uniform_matrix, velocity_letter, window_miss,
+)
+from ..config import BROADCAST_ROW_LIMIT, N_STATES
 from ..runtime import broadcast_if_small
 from .model import LEVEL_CARD, LEVEL_PROFILE, MarkovModel
-from .ordering import time_bucket, with_positions, with_previous, with_trailing
+from .ordering import (
+    ScanAgg, position_bucket, prefix_scan, time_bucket, with_positions, with_previous, with_trailing,
+)
 
 LIVE_ORDER = ["offset", "partition"]
 
@@ -134,9 +138,6 @@ SCORE_COLUMNS = [
 def transition_probs(scored: DataFrame) -> DataFrame:
     """For each live row with a state before it: that transition's probability
     under the card's and the segment's matrix."""
-    from ..functions.letters import state_index, uniform_matrix
-    from ..config import N_STATES
-
     w = F.col("window")
     has_prev = F.size(w) >= 2
     frm = F.element_at(w, -2)
@@ -165,8 +166,6 @@ def model_exceedances(scored: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> Da
 
 def late_arrivals(encoded: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
     """Live rows older than the card's newest earlier row (training or live)."""
-    from .ordering import ScanAgg, position_bucket, prefix_scan
-
     prior = prefix_scan(
         encoded, ["cc_num"], ["rn"], None if plain else position_bucket(F.col("rn")),
         [ScanAgg("prior_live_max", F.col("unix_time"), "max")], exclusive=True,

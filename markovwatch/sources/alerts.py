@@ -77,10 +77,9 @@ def typed_alert_columns(texts: Column) -> list[Column]:
 
 def parse_alerts(alert_feed: DataFrame, keep_texts: bool = False) -> DataFrame:
     """One row per alert message in the 35- or 27-field layout: offset and 27 typed columns."""
-    keep = ["offset"] + (["arrival_ts"] if "arrival_ts" in alert_feed.columns and keep_texts else [])
-    parsed = parse_alert_texts(alert_feed, keep).filter("_valid")
+    parsed = parse_alert_texts(alert_feed, ["offset"]).filter("_valid")
     extra = [F.col("_texts").alias("texts")] if keep_texts else []
-    return parsed.select(*keep, *typed_alert_columns(F.col("_texts")), *extra)
+    return parsed.select("offset", *typed_alert_columns(F.col("_texts")), *extra)
 
 
 def rejected_alerts(alert_feed: DataFrame) -> DataFrame:
