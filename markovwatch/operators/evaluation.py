@@ -188,3 +188,18 @@ def threshold_sweep(
         "threshold", "alerts", "tn", "fn", "fp", "tp",
         *rates(F.col("tn"), F.col("fn"), F.col("fp"), F.col("tp")),
     )
+
+
+def segment_rates(outcomes: DataFrame) -> DataFrame:
+    """Counts and rates of window detection per segment (profile)."""
+    c = outcomes.groupBy("profile").agg(
+        F.count(F.lit(1)).alias("n_tx"),
+        F.count_if(F.col("is_fraud") == 1).cast("bigint").alias("n_fraud"),
+        F.count_if(F.col("alert_now")).cast("bigint").alias("alerts"),
+        _count_outcome(0).alias("tn"), _count_outcome(1).alias("fn"),
+        _count_outcome(2).alias("fp"), _count_outcome(3).alias("tp"),
+    )
+    return c.select(
+        "profile", "n_tx", "n_fraud", "alerts", "tn", "fn", "fp", "tp",
+        *rates(F.col("tn"), F.col("fn"), F.col("fp"), F.col("tp")),
+    )

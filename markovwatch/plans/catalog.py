@@ -541,3 +541,25 @@ def record_alerts(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "alert_feed"), output_path(spark, "alert_log"), output_path(spark, "markers")
     )
     return cleaned
+
+
+# ---------------------------------------------------------------- additions
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Live messages that are header lines or malformed, with the first broken rule.
+
+    Columns: partition, offset, value, reason. Together with parse_transactions
+    every message is accounted for exactly once.
+    """
+    return lines.reject_messages(read_table(spark, folder, "live_feed"))
+
+
+def segment_detection_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Window-detection counts and rates per customer segment of the live rows.
+
+    Columns: profile, n_tx, n_fraud, alerts, tn, fn, fp, tp, tpr, tnr, fpr,
+    fnr. Shows which segments' alerts find fraud; rows without a segment form
+    their own group.
+    """
+    return evaluation.segment_rates(FraudJob(spark, folder).evaluated)

@@ -600,3 +600,14 @@ FROM agg
 TRAIN_FROM_SEGMENT_FILES_SQL = _with(LINES_CTES, TRAINING_CTES.replace("FROM card_tx", "FROM typed")) + (
     "SELECT level, entity, from_state, to_state, n FROM counts"
 )
+
+SEGMENT_DETECTION_RATES_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES) + """
+SELECT profile, n_tx, n_fraud, alerts, tn, fn, fp, tp,
+  coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS tpr, coalesce(tn::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS tnr,
+  coalesce(fp::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS fpr, coalesce(fn::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS fnr
+FROM (
+  SELECT profile, count(*) AS n_tx, count(*) FILTER (WHERE is_fraud = 1) AS n_fraud, count(*) FILTER (WHERE alert) AS alerts,
+    count(*) FILTER (WHERE truth + 2 * detected = 0) AS tn, count(*) FILTER (WHERE truth + 2 * detected = 1) AS fn,
+    count(*) FILTER (WHERE truth + 2 * detected = 2) AS fp, count(*) FILTER (WHERE truth + 2 * detected = 3) AS tp
+  FROM ev GROUP BY profile)
+"""

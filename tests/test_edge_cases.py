@@ -131,3 +131,12 @@ def test_chunk_laws_with_small_limit(spark):
     for r in out:
         sizes[r.chunk_id] = sizes.get(r.chunk_id, 0) + r.bytes
     assert max(sizes.values()) <= limit and len(sizes) > 1
+
+
+def test_messages_are_parsed_or_rejected_exactly_once(spark, sf001):
+    from markovwatch.plans import catalog
+
+    parsed = {(r.partition, r.offset) for r in catalog.parse_transactions(spark, sf001).collect()}
+    rejected = {(r.partition, r.offset) for r in catalog.rejected_messages(spark, sf001).collect()}
+    everything = {(r.partition, r.offset) for r in spark.read.parquet(f"{sf001}/live_feed.parquet").collect()}
+    assert parsed.isdisjoint(rejected) and parsed | rejected == everything and rejected
