@@ -54,7 +54,7 @@ def _hits(documents: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFra
         looked_up = places.withColumns({"size": F.lit(sizes[0]), "hash": _hash(words, F.col("at"), sizes[0])})
     else:
         each = F.array(*[F.struct(F.lit(n).alias("size"), _hash(words, F.col("at"), n).alias("hash")) for n in sizes])
-        looked_up = places.select("*", F.inline(each))
+        looked_up = places.select("*", F.inline(each)).where(F.col("at") + F.col("size") <= F.size("words"))
     same = (F.slice(looked_up["words"], looked_up["at"] + 1, looked_up["size"]) == windows["gram"])
     found = looked_up.join(F.broadcast(windows), (looked_up["hash"] == windows["hash"]) & same)
     return found.select("doc_id", "text_hash", F.struct("at", (F.col("at") + looked_up["size"]).alias("end")).alias("span"), "items")

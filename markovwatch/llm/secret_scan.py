@@ -27,7 +27,9 @@ SHAPES = {
 RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
 
-_CANDIDATE = re.compile(r"(?<![^\s\"'`=:,;()<>\[\]{}])[A-Za-z0-9+/_=-]{20,}(?![^\s\"'`=:,;.()<>\[\]{}!?])")
+#: Random strings are looked for from this length; shorter ones teach the ordinary model.
+LEAST = 20
+_CANDIDATE = re.compile(r"(?<![^\s\"'`=:,;()<>\[\]{}])[A-Za-z0-9+/_=-]{%d,}(?![^\s\"'`=:,;.()<>\[\]{}!?])" % LEAST)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=.-]{8,}")
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=.-"
 _INDEX = np.zeros(256, "i8")
@@ -72,15 +74,16 @@ class RandomStringModel:
     """
 
     ratio: np.ndarray
-    threshold: float = 30.0
+    threshold: float = 40.0
 
     @classmethod
-    def fit(cls, random: list[str], ordinary: list[str], threshold: float = 30.0) -> RandomStringModel:
+    def fit(cls, random: list[str], ordinary: list[str], threshold: float = 40.0) -> RandomStringModel:
         uniform = 1 / len(_ALPHABET)
         chances = []
         for strings in (random, ordinary):
             counts = transition_counts(strings)
-            chances.append((counts + uniform) / (counts.sum(1, keepdims=True) + 1))
+            single = (counts.sum(0) + uniform) / (counts.sum() + 1)  # stands in where a pair's first character is rare
+            chances.append((counts + single) / (counts.sum(1, keepdims=True) + 1))
         ratio = np.log((chances[0] + uniform) / 2) - np.log(chances[1])
         signs = [i for i, c in enumerate(_ALPHABET) if not c.isalnum()]
         ratio[signs] = ratio[:, signs] = 0
@@ -93,7 +96,7 @@ class RandomStringModel:
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """Spans of all kinds; a random string inside a known shape is not told twice."""
         shaped = shaped_spans(text)
-        if b"x" * 20 not in text.encode().translate(_RUN):
+        if b"x" * LEAST not in text.encode().translate(_RUN):
             return shaped
         added = [(m.start(), len(SHAPES), m.end()) for m in _CANDIDATE.finditer(text)
                  if not any(s < m.end() and m.start() < e for s, _, e in shaped) and self.score(m[0]) >= self.threshold]
@@ -104,7 +107,7 @@ def learn_random_strings(documents: DataFrame, sample_rows: int = 5000) -> Rando
     """Fits the models on strings of about ``sample_rows`` documents, drawn by the hash of their text.
 
     Labels come from the shapes: the credentials' own characters are random
-    strings, all other long words are ordinary identifiers. A corpus without
+    strings, other words of 8 to 19 characters are ordinary identifiers. A corpus without
     either leaves that model uniform; without ordinary strings nothing is
     reported as random.
     """
@@ -117,7 +120,7 @@ def learn_random_strings(documents: DataFrame, sample_rows: int = 5000) -> Rando
                 found.append(list(SHAPES.values())[order][0].match(text, start)[1])
                 rest.append(text[end:start])
                 end = max(end, stop)
-            return [found, _TOKEN.findall("\n".join([*rest, text[end:]]))]
+            return [found, [t for t in _TOKEN.findall("\n".join([*rest, text[end:]])) if len(t) < LEAST]]
         return texts.map(strings)
 
     total = max(1, documents.count())
