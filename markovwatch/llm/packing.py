@@ -92,8 +92,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capac
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text.as_py()) + end
+            for doc_id, tokens in zip(batch["doc_id"], encode(t.as_py() for t in batch["text"])):
+                ids = tokens + end
                 group.append((doc_id.as_py(), ids, len(ids) // 4))
                 size += len(ids) // 4
                 if size >= group_tokens:

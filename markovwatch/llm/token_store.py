@@ -40,6 +40,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         blocks = len(ids) // STRIDE + 1
         zeros, planes, counts = [], [], []
+        ids = ids.astype("u2") if ids.max(initial=0) < 1 << 16 else ids
         for level in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
             bits = (ids >> level & 1).astype(bool)
             plane = np.zeros(blocks * STRIDE // 8, "u1")
@@ -49,7 +50,7 @@ class WaveletMatrix:
             planes.append(plane)
             counts.append(np.concatenate([[0], np.cumsum(ones)]).astype("<u4"))
             zeros.append(int(len(ids) - bits.sum()))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([np.compress(~bits, ids), np.compress(bits, ids)])
         return cls(len(ids), zeros, b"".join(p.tobytes() for p in planes), b"".join(c.tobytes() for c in counts))
 
     def _ones(self, level: int, position: int) -> int:
@@ -153,8 +154,8 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_file: str, end_
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                texts.append(encode(text.as_py()) + end)
+            for doc_id, tokens in zip(batch["doc_id"], encode(t.as_py() for t in batch["text"])):
+                texts.append(tokens + end)
                 ids.append(doc_id.as_py())
                 lengths.append(len(texts[-1]) // 4)
                 size += lengths[-1]

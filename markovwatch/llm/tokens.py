@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -25,42 +25,54 @@ _PIECES = re.compile(
     r"|[ \n\t\r]+"
 )
 _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Characters of text whose new pieces are tokenised together.
+GROUP = 1 << 20
 _PROBE = "One two,  three's\n\n four-5 six. "
 
 
-class TextEncoder(dict):
-    """Turns texts into token ids; maps pieces to their ids (little-endian unsigned 32-bit).
+class TextEncoder:
+    """Turns texts into token ids: little-endian unsigned 32-bit integers.
 
     ``cache_size`` bounds the number of pieces kept; a full cache starts anew.
     """
 
-    def __init__(self, tokenizer_file: str, cache_size: int = 500_000) -> None:
+    def __init__(self, tokenizer_file: str, cache_size: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._cache_size = cache_size
-        self._by_piece = b"".join(map(self._whole, _PIECES.findall(_PROBE))) == self._whole(_PROBE)
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self._cache_size:
-            self.clear()
-        ids = self[piece] = self._whole(piece)
-        return ids
-
-    def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text; a null text has none."""
-        if not text:
-            return b""
-        if not self._by_piece or _RARE_SPACE.search(text):
-            return self._whole(text)
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        self._cache: dict[str, bytes] = {}
+        self._by_piece = b"".join(self.whole(_PIECES.findall(_PROBE))) == self.whole([_PROBE])[0]
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts that are tokenised in one piece each."""
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text, in order; a null text has none."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= GROUP:
+                yield from self._group(group)
+                group, size = [], 0
+        yield from self._group(group)
+
+    def _group(self, texts: list[str]) -> Iterator[bytes]:
+        """Encodes some texts; pieces not met before are tokenised together."""
+        pieces = [_PIECES.findall(t) if self._by_piece and not _RARE_SPACE.search(t) else [t] for t in texts]
+        used = set().union(*pieces)
+        new = list(used.difference(self._cache))
+        if len(self._cache) + len(new) > self._cache_size:
+            self._cache.clear()
+            new = list(used)
+        self._cache.update(zip(new, self.whole(new)))
+        ids = self._cache.__getitem__
+        return (b"".join(map(ids, p)) for p in pieces)
 
 
 @lru_cache(maxsize=2)
@@ -76,6 +88,6 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = text_encoder(tokenizer_file).encode
         for texts in batches:
-            yield pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
+            yield pd.Series([len(ids) // 4 for ids in encode(texts)], dtype="int64")
 
     return count(text)

@@ -29,13 +29,13 @@ def plain_ids(name: str, text: str | None) -> list[int]:
 @settings(max_examples=300, deadline=None)
 def test_pieces_give_the_ids_of_the_whole_text(name, text):
     encoder = text_encoder(tokenizer(name))
-    assert encoder.encode(text) == encoder._whole(text)
+    assert list(encoder.encode([text, None])) == [*encoder.whole([text]), b""]
 
 
 def test_a_full_cache_starts_anew():
-    encoder = TextEncoder(tokenizer(FILES[0]), cache_size=2)
-    text = "one two three four five one two"
-    assert encoder.encode(text) == encoder._whole(text) and len(encoder) <= 2
+    encoder = TextEncoder(tokenizer(FILES[0]), cache_size=5)
+    for text in ("one two three four", "five six seven one", "one two three four"):
+        assert list(encoder.encode([text])) == encoder.whole([text]) and len(encoder._cache) <= 5
 
 
 @given(ids=st.lists(st.integers(0, 70_000), max_size=1200))
