@@ -33,7 +33,7 @@ _PROBE = "One two,  three's\n\n four-5 six. "
 class TextEncoder:
     """Turns texts into token ids: little-endian unsigned 32-bit integers.
 
-    ``cache_size`` bounds the number of pieces kept; a full cache starts anew.
+    ``cache_size`` is the number of pieces kept, beside one group's; a full cache starts anew.
     """
 
     def __init__(self, tokenizer_file: str, cache_size: int = 600_000) -> None:
@@ -64,15 +64,15 @@ class TextEncoder:
 
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         """Encodes some texts; pieces not met before are tokenised together."""
-        pieces = [_PIECES.findall(t) if self._by_piece and not _RARE_SPACE.search(t) else [t] for t in texts]
-        used = set().union(*pieces)
-        new = list(used.difference(self._cache))
-        if len(self._cache) + len(new) > self._cache_size:
+        if len(self._cache) > self._cache_size:
             self._cache.clear()
-            new = list(used)
+        known = self._cache.get
+        pieces = [_PIECES.findall(t) if self._by_piece and not _RARE_SPACE.search(t) else [t] for t in texts]
+        found = [list(map(known, p)) for p in pieces]
+        new = list({piece for p, f in zip(pieces, found) if None in f for piece, ids in zip(p, f) if ids is None})
         self._cache.update(zip(new, self.whole(new)))
-        ids = self._cache.__getitem__
-        return (b"".join(map(ids, p)) for p in pieces)
+        for p, f in zip(pieces, found):
+            yield b"".join(map(known, p) if None in f else f)
 
 
 @lru_cache(maxsize=2)
