@@ -47,15 +47,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def rows_of(df, ndigits: int = 9):
-    """Rows as sorted tuples with floats rounded, for order-free comparison."""
-    def norm(v):
-        if isinstance(v, float):
-            return round(v, ndigits)
-        if isinstance(v, (list, tuple)):
-            return tuple(norm(x) for x in v)
-        return v
-
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)

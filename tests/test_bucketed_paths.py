@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of
 from markovwatch.config import ScanConfig
 from markovwatch.plans.batch import FraudJob
 
