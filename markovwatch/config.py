@@ -105,5 +105,6 @@ SWEEP_THRESHOLDS: tuple[float, ...] = (0.8, 0.85, 0.9, 0.945, 0.95)
 # Grid cell size, in degrees, for grouping alert markers.
 MARKER_CELL_DEGREES = 0.5
 
-# Upper bound on rows of a lookup table that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100000
+# Upper bound on rows of a lookup table that may be broadcast to every task; a
+# row with a packed matrix takes 2.6 kB, so this is at most about 26 MB.
+BROADCAST_ROW_LIMIT = 10000

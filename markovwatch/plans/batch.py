@@ -100,6 +100,13 @@ class FraudJob:
             evaluation.with_fraud_progress(base, self.cfg, self.small_cards), "fraud_progress", not self.small_cards
         )
 
+    @cached_property
+    def live_windows(self) -> DataFrame:
+        """Recent ids, truth and fraud ids of the live rows; needs neither model nor history."""
+        base = evaluation.recent_windows(self.positioned, self.cfg, self.small_cards)
+        progress = evaluation.with_fraud_progress(base, self.cfg, self.small_cards)
+        return evaluation.detect(progress, F.lit(False), ["cc_num"], self.cfg, self.small_cards)
+
     @cached_property
     def evaluated(self) -> DataFrame:
         return evaluation.detect(self.progressed, F.col("alert"), ["cc_num"], self.cfg, self.small_cards)

@@ -13,7 +13,7 @@ from ..config import DEFAULT_MODEL, DEFAULT_SCAN, SWEEP_THRESHOLDS
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
 from ..operators.ordering import global_positions, small_groups, time_bucket, with_positions
-from ..runtime import materialize, output_path
+from ..runtime import current_version, materialize, output_path, store_version, stored_path
 from ..sources import alerts as alert_src
 from ..sources import lines
 from ..sources.tables import read_table
@@ -27,11 +27,13 @@ REPLAY_SEGMENT = "adults_2550_male_rural"
 
 
 def train_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Transition counts of the model learned from legitimate history.
+    """Learns the model from legitimate history, stores it in place of the one before, and returns its transition counts.
 
     Columns: level, entity, from_state, to_state, n.
     """
-    return FraudJob(spark, folder).model.transition_counts
+    path = stored_path(spark, "model")
+    training.write_model(FraudJob(spark, folder).model, path)
+    return training.read_model(spark, path).transition_counts
 
 
 def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,12 +353,12 @@ def evaluate_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_tx_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the card's last five live rows up to each live row."""
-    return FraudJob(spark, folder).progressed.select("partition", "offset", "recent_ids")
+    return FraudJob(spark, folder).live_windows.select("partition", "offset", "recent_ids")
 
 
 def recent_fraud_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the card's last five fraud-labelled live rows up to each live row."""
-    e = FraudJob(spark, folder).evaluated
+    e = FraudJob(spark, folder).live_windows
     return e.select(
         "partition", "offset", F.coalesce(F.col("fraud_ids"), F.array().cast("array<string>")).alias("fraud_ids")
     )
@@ -364,7 +366,7 @@ def recent_fraud_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_truth(spark: SparkSession, folder: str) -> DataFrame:
     """1 when the row's five-row card window holds a labelled fraud."""
-    return FraudJob(spark, folder).progressed.select("partition", "offset", F.col("truth").cast("int").alias("truth"))
+    return FraudJob(spark, folder).live_windows.select("partition", "offset", F.col("truth").cast("int").alias("truth"))
 
 
 def last_alert_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,7 +472,7 @@ def train_from_segment_files(spark: SparkSession, folder: str) -> DataFrame:
     rejects = lines.quarantine_bad_lines(tx_lines)
     rejects.write.mode("overwrite").parquet(output_path(spark, "rejected_lines"))
     run = training.train(training.training_rows_from_lines(tx_lines))
-    path = output_path(spark, "model")
+    path = stored_path(spark, "model")
     training.write_model(run.model, path)
     return training.read_model(spark, path).transition_counts
 
@@ -478,18 +480,17 @@ def train_from_segment_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_model(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the five model tables and reports their row counts."""
     run = FraudJob(spark, folder).training
-    return training.write_model(run.model, output_path(spark, "model"))
+    return training.write_model(run.model, stored_path(spark, "model"))
 
 
 def advance_card_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stored card state after scoring the live topic: last time, last states, live rows."""
     job = FraudJob(spark, folder)
-    stored_path = output_path(spark, "card_state")
-    card_state.initial_state(job.model).write.mode("overwrite").parquet(stored_path)
-    merged = card_state.merge(spark.read.parquet(stored_path), card_state.live_updates(job.scored))
-    new_path = output_path(spark, "card_state")
-    merged.write.mode("overwrite").parquet(new_path)
-    return spark.read.parquet(new_path)
+    path = stored_path(spark, "card_state")
+    store_version(spark, path, {"cards": card_state.initial_state(job.model)})
+    before = spark.read.parquet(f"{current_version(spark, path)}/cards")
+    store_version(spark, path, {"cards": card_state.merge(before, card_state.live_updates(job.scored))})
+    return spark.read.parquet(f"{current_version(spark, path)}/cards")
 
 
 # ---------------------------------------------------------------- alerts
@@ -536,10 +537,13 @@ def write_alert_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts parsed, cleaned, logged and mapped; returns the cleaned alerts."""
-    cleaned, _ = alerts.record_alerts(
-        read_table(spark, folder, "alert_feed"), output_path(spark, "alert_log"), output_path(spark, "markers")
-    )
+    """Alerts parsed, cleaned, logged and mapped; returns the cleaned alerts.
+
+    The number of messages that did not parse is stored beside the log.
+    """
+    log = output_path(spark, "alert_log")
+    cleaned, skipped = alerts.record_alerts(read_table(spark, folder, "alert_feed"), log, output_path(spark, "markers"))
+    spark.createDataFrame([(skipped,)], "skipped_messages bigint").write.parquet(f"{log}-skipped")
     return cleaned
 
 

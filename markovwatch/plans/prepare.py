@@ -56,7 +56,7 @@ def split_segments_by_label(tx_lines: DataFrame, path: str) -> DataFrame:
     named = valid.withColumn(
         "name",
         F.concat(F.when(F.col("is_fraud") == 1, F.lit("f_")).otherwise(F.lit("l_")),
-                 segment_name(F.col("profile")), F.lit(".csv")),
+                 segment_name(F.coalesce("profile", F.lit(""))), F.lit(".csv")),
     )
     ordered = named.repartitionByRange("name", *TIME_ORDER).sortWithinPartitions("name", *TIME_ORDER)
     ordered.select("name", "line").write.mode("overwrite").partitionBy("name").text(path)

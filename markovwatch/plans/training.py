@@ -19,7 +19,7 @@ from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import features, model as mdl
 from ..sources import lines
 from ..operators.ordering import group_stats
-from ..runtime import keep, materialize
+from ..runtime import current_version, keep, materialize, store_version
 
 
 @dataclass
@@ -90,22 +90,22 @@ def training_rows_from_lines(tx_lines: DataFrame) -> DataFrame:
 
 
 def write_model(model: mdl.MarkovModel, path: str) -> DataFrame:
-    """Stores the five model tables under ``path``, replacing any earlier model.
+    """Stores the five model tables under ``path`` in place of any earlier model.
 
-    Returns one row per table with the number of rows written.
+    Readers switch to the new model as a whole once all its tables are
+    written; a run that fails before leaves the old one in use. Returns one
+    row per table with the number of rows written.
     """
     spark = model.transition_counts.sparkSession
-    counts = []
-    for name, df in model.tables().items():
-        target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+    version = store_version(spark, path, model.tables())
+    counts = [(name, spark.read.parquet(f"{version}/{name}").count()) for name in model.tables()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def read_model(spark: SparkSession, path: str) -> mdl.MarkovModel:
-    """Loads a model stored by ``write_model``."""
-    tables = {name: spark.read.parquet(f"{path.rstrip('/')}/{name}") for name in mdl.MarkovModel.TABLES}
+    """Loads the model that ``write_model`` stored last."""
+    version = current_version(spark, path)
+    tables = {name: spark.read.parquet(f"{version}/{name}") for name in mdl.MarkovModel.TABLES}
     return mdl.MarkovModel(**tables)
 
 

@@ -7,9 +7,11 @@ back, so a lost executor re-reads files instead of replaying the whole plan.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from .config import BROADCAST_ROW_LIMIT
@@ -42,6 +44,31 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/markovwatch-out-{uuid.uuid4().hex}/{name}"
 
 
+def stored_path(spark: SparkSession, name: str) -> str:
+    """The lasting place of something that every run replaces, such as the model."""
+    root = spark.conf.get("spark.markovwatch.output.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/markovwatch-stored/{name}"
+
+
+def store_version(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> str:
+    """Writes tables as a new version under ``path`` and makes it the current one; returns the version's folder.
+
+    The last step adds one row to the list of versions, which either happens
+    or does not, so readers never see a mix of two versions.
+    """
+    version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.parquet(f"{version}/{name}")
+    row = [(time.time_ns(), version)]
+    spark.createDataFrame(row, "stored_at bigint, folder string").coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/versions")
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the version stored last under ``path``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/versions").agg(F.max_by("folder", "stored_at")).first()[0]
+
+
 def materialize(df: DataFrame, name: str, needed: bool = True) -> DataFrame:
     """Writes ``df`` once under the checkpoint folder and returns the table read back.
 
@@ -72,8 +99,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
     Larger tables stay as they are and join by shuffle.
     """
-    from pyspark.sql import functions as F
-
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df

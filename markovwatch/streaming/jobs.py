@@ -126,13 +126,15 @@ def start_scores(spark: SparkSession, model: MarkovModel, layout: StreamLayout,
     return _start(scores_of(sequenced, model, cfg, n_profiles), layout, "scored", available_now)
 
 
-def sink_stream(spark: SparkSession, layout: StreamLayout, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A query's file sink read as a stream (only committed files are seen)."""
+def sink_stream(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
+    """A query's file sink read as a stream, in whole committed batches.
+
+    A batch's files hold a card's rows in no order, so a reader that took only
+    some of them could meet later rows first. The first query's trigger bounds
+    the size of all batches.
+    """
     schema = spark.read.parquet(layout.sink(name)).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(layout.sink(name))
+    return spark.readStream.schema(schema).parquet(layout.sink(name))
 
 
 def alert_records(scored: DataFrame) -> DataFrame:
@@ -145,11 +147,17 @@ def alert_records(scored: DataFrame) -> DataFrame:
 
 def start_publishing(scored: DataFrame, layout: StreamLayout, available_now: bool = True,
                      kafka_servers: str | None = None, topic: str = "card-fraud-alerts") -> StreamingQuery:
-    """Publishes each alert once: to Kafka when servers are given, else to sink 'alerts_published'."""
+    """Publishes alerts: to Kafka when servers are given, else once each to sink 'alerts_published'.
+
+    Kafka may get an alert again after a failure; the headers 'partition' and
+    'offset' name its live message, so a consumer can drop repeats.
+    """
     records = alert_records(scored)
     if kafka_servers is None:
         return _start(records, layout, "alerts_published", available_now)
-    writer = records.select(F.col("msg_key").alias("key"), "value").writeStream.format("kafka").option(
+    place = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+                      for c in ("partition", "offset")])
+    writer = records.select(F.col("msg_key").alias("key"), "value", place.alias("headers")).writeStream.format("kafka").option(
         "kafka.bootstrap.servers", kafka_servers
     ).option("topic", topic).option("checkpointLocation", layout.checkpoint("alerts_published"))
     writer = writer.trigger(availableNow=True) if available_now else writer

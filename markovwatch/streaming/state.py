@@ -28,8 +28,16 @@ CARD_STATE_SCHEMA = (
 )
 
 
+#: Separates values in a state field; message fields cannot hold it, as it separates them in a line.
+_SEPARATOR = "|"
+
+
 def _split(s: str | None) -> list[str]:
-    return [x for x in s.split(",") if x] if s else []
+    return [x for x in s.split(_SEPARATOR) if x] if s else []
+
+
+def _join(values) -> str:
+    return _SEPARATOR.join(str(v) for v in values)
 
 
 def _velocity(gap, low, high) -> str:
@@ -87,8 +95,7 @@ def card_sequence(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         last_time = t
         max_seen = t if max_seen is None else max(max_seen, t)
     state.update((
-        last_time, max_seen, ",".join(states), ",".join(ids), ",".join(str(f) for f in flags),
-        live_rows, last_fraud, ",".join(fraud_ids),
+        last_time, max_seen, _join(states), _join(ids), _join(flags), live_rows, last_fraud, _join(fraud_ids),
     ))
     cols = [c.split(" ")[0] for c in CARD_OUTPUT_SCHEMA.split(", ")]
     yield pd.DataFrame(out, columns=cols)
@@ -120,7 +127,7 @@ def card_detection(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
             r.partition, r.offset, r.arrival_ts, r.cc_num, int(r.rn), int(r.is_fraud), alert, truth,
             detected, 1 if detected and not alert else 0, truth + 2 * detected, list(alert_ids) if alert_ids else None,
         ))
-    state.update((caught, ",".join(alert_ids)))
+    state.update((caught, _join(alert_ids)))
     cols = [c.split(" ")[0] for c in EVAL_OUTPUT_SCHEMA.split(", ")]
     yield pd.DataFrame(out, columns=cols)
 
@@ -130,18 +137,21 @@ PROFILE_STATE_SCHEMA = "states string, live_rows bigint"
 
 
 def profile_sequence(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keeps a segment's latest five states across its cards, in arrival order."""
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values(
-        ["arrival_ts", "partition", "offset"], kind="stable"
-    )
+    """Keeps a segment's latest five states across its cards, in arrival order.
+
+    Each state is kept with its place (arrival time, partition, offset), and
+    new rows are merged by place, so the result does not depend on how rows
+    are spread over micro-batches. Training seeds stand before all live rows.
+    """
+    live_rows, latest = 0, []
     if state.exists:
-        states, live_rows = state.get
-        states = _split(states)
-    else:
-        seeds = pdf.iloc[0]["seed_states"]
-        states, live_rows = (list(seeds) if seeds is not None else []), 0
-    for code in pdf["state_code"]:
-        states = (states + [code])[-WINDOW:]
-        live_rows += 1
-    state.update((",".join(states), live_rows))
-    yield pd.DataFrame([(key[0], list(states), live_rows)], columns=["profile", "states", "live_rows"])
+        kept, live_rows = state.get
+        latest = [(*map(int, place), code) for *place, code in (entry.split(":") for entry in _split(kept))]
+    for pdf in frames:
+        if not latest and pdf["seed_states"].iloc[0] is not None:
+            latest = [(-1, 0, i, code) for i, code in enumerate(pdf["seed_states"].iloc[0])]
+        live_rows += len(pdf)
+        arrived = pdf["arrival_ts"].astype("datetime64[us]").astype("int64")
+        latest = sorted([*latest, *zip(arrived, pdf["partition"], pdf["offset"], pdf["state_code"])])[-WINDOW:]
+    state.update((_join(":".join(map(str, entry)) for entry in latest), live_rows))
+    yield pd.DataFrame([(key[0], [entry[-1] for entry in latest], live_rows)], columns=["profile", "states", "live_rows"])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of, tx_line, tx_row
 from markovwatch.config import TX_FIELDS
 from markovwatch.plans import catalog, prepare, training
 from markovwatch.plans.batch import FraudJob
+from markovwatch.runtime import store_version, stored_path
 from markovwatch.sources import lines
 from markovwatch.sources.tables import read_table
 
@@ -28,6 +31,25 @@ def test_model_tables_round_trip_and_rewrite_replaces(spark, sf0001):
     assert rows_of(training.read_model(spark, path).transition_counts) == rows_of(smaller.transition_counts)
 
 
+def test_training_twice_leaves_one_current_model(spark, sf0001):
+    first = rows_of(catalog.train_model(spark, sf0001))
+    again = catalog.train_model(spark, sf0001)
+    path = stored_path(spark, "model")
+    assert rows_of(again) == first == rows_of(training.read_model(spark, path).transition_counts)
+    broken = {"transition_counts": spark.range(1), "amount_bounds": spark.range(1).select(F.raise_error(F.lit("made up for the test")))}
+    with pytest.raises(Exception, match="made up"):
+        store_version(spark, path, broken)
+    assert rows_of(training.read_model(spark, path).transition_counts) == first
+
+
+def test_empty_segment_keeps_labels_apart(spark):
+    when = dt.datetime(2024, 1, 7)
+    rows = [tx_line(tx_row("4000000000000001", f"{i:032x}", when, 5.0, is_fraud=i % 2, profile="")) for i in range(4)]
+    table = spark.createDataFrame([(r,) for r in rows], "line string")
+    out = prepare.split_segments_by_label(table, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/splits")
+    assert {(r.name, r.n_rows) for r in out.collect()} == {("l_.csv", 2), ("f_.csv", 2)}
+
+
 def test_label_splits_keep_every_row_in_time_order(spark, sf0001):
     tx = read_table(spark, sf0001, "card_tx")
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/splits"
