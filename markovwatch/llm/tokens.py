@@ -33,10 +33,11 @@ _PROBE = "One two,  three's\n\n four-5 six. "
 class TextEncoder:
     """Turns texts into token ids: little-endian unsigned 32-bit integers.
 
-    ``cache_size`` is the number of pieces kept, beside one group's; a full cache starts anew.
+    Pieces are kept in two generations of about ``cache_size``. When the newer
+    one is full, it becomes the older one, so pieces in use outlast the change.
     """
 
-    def __init__(self, tokenizer_file: str, cache_size: int = 600_000) -> None:
+    def __init__(self, tokenizer_file: str, cache_size: int = 500_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -44,6 +45,7 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._cache_size = cache_size
         self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._by_piece = b"".join(self.whole(_PIECES.findall(_PROBE))) == self.whole([_PROBE])[0]
 
     def whole(self, texts: list[str]) -> list[bytes]:
@@ -65,11 +67,13 @@ class TextEncoder:
     def _group(self, texts: list[str]) -> Iterator[bytes]:
         """Encodes some texts; pieces not met before are tokenised together."""
         if len(self._cache) > self._cache_size:
-            self._cache.clear()
+            self._older, self._cache = self._cache, {}
         known = self._cache.get
         pieces = [_PIECES.findall(t) if self._by_piece and not _RARE_SPACE.search(t) else [t] for t in texts]
         found = [list(map(known, p)) for p in pieces]
-        new = list({piece for p, f in zip(pieces, found) if None in f for piece, ids in zip(p, f) if ids is None})
+        missing = {piece for p, f in zip(pieces, found) if None in f for piece, ids in zip(p, f) if ids is None}
+        self._cache.update((piece, self._older[piece]) for piece in missing & self._older.keys())
+        new = [piece for piece in missing if piece not in self._cache]
         self._cache.update(zip(new, self.whole(new)))
         for p, f in zip(pieces, found):
             yield b"".join(map(known, p) if None in f else f)
