@@ -79,18 +79,21 @@ class ModelConfig:
 
 @dataclass(frozen=True)
 class ScanConfig:
-    """Bucket widths of the ordered scans.
+    """Slice widths of the ordered scans.
 
     Ordered work (positions, previous rows, running totals) is split into
-    (key, bucket) groups; the bucket is a time slice, so no task ever holds
-    more than one slice of one key, however hot that key is.
+    (key, slice) groups, so no task ever orders more than one slice of one
+    key, however hot that key is.
+
+    event_bucket_seconds, arrival_bucket_seconds: slices of orders over a whole table.
+    key_slice_seconds: slices of one card's or one segment's history.
+    key_slice_offsets: slices of one card's live rows, in topic offsets.
     """
 
     event_bucket_seconds: int = 60
     arrival_bucket_seconds: int = 60
-    # Largest key group that one task may order on its own. Above it, keys are
-    # split into buckets; at or below it, plain windows over the key are used.
-    group_limit: int = 2_000_000
+    key_slice_seconds: int = 3600
+    key_slice_offsets: int = 65536
 
 
 DEFAULT_MODEL = ModelConfig()
@@ -105,6 +108,6 @@ SWEEP_THRESHOLDS: tuple[float, ...] = (0.8, 0.85, 0.9, 0.945, 0.95)
 # Grid cell size, in degrees, for grouping alert markers.
 MARKER_CELL_DEGREES = 0.5
 
-# Upper bound on rows of a lookup table that may be broadcast to every task; a
-# row with a packed matrix takes 2.6 kB, so this is at most about 26 MB.
+# Upper bound on rows of a list of files that may be broadcast to every task;
+# at well under 1 kB a path, this is at most about 10 MB.
 BROADCAST_ROW_LIMIT = 10000

@@ -61,27 +61,24 @@ def state_index(code: Column) -> Column:
     return (F.array_position(state_codes_array(), code) - F.lit(1)).cast("int")
 
 
-def uniform_matrix() -> Column:
-    return F.array_repeat(F.lit(1.0 / N_STATES), N_STATES * N_STATES)
+def step_prob(probs: Column, from_state: Column, to_state: Column) -> Column:
+    """Probability of one transition, from a map of counted pairs and from-states.
 
-
-def window_miss(window: Column, probs: Column, n_transitions: int) -> Column:
-    """Mean of 1 - P(from, to) over the transitions of a state window.
-
-    ``probs`` is a packed 18x18 matrix (position 18*from + to); a null matrix
-    or an unknown state counts as uniform.
+    A pair that was never counted takes its from-state's entry; a from-state
+    without transitions, or no map at all, is uniform.
     """
-    m = F.coalesce(probs, uniform_matrix())
+    return F.coalesce(
+        F.try_element_at(probs, F.concat(from_state, to_state)),
+        F.try_element_at(probs, from_state),
+        F.lit(1.0 / N_STATES),
+    )
 
-    def step(acc: Column, i: Column) -> Column:
-        f = state_index(F.element_at(window, i + 1))
-        t = state_index(F.element_at(window, i + 2))
-        p = F.when(
-            (f >= 0) & (t >= 0), F.element_at(m, f * F.lit(N_STATES) + t + F.lit(1))
-        ).otherwise(F.lit(1.0 / N_STATES))
-        return acc + (F.lit(1.0) - p)
 
-    total = F.aggregate(F.sequence(F.lit(0), F.lit(n_transitions - 1)), F.lit(0.0), step)
+def window_miss(window: Column, probs: Column, n_transitions: int) -> Column:
+    """Mean of 1 - P(from, to) over the transitions of a full state window."""
+    total = F.lit(0.0)
+    for i in range(n_transitions):
+        total = total + (F.lit(1.0) - step_prob(probs, F.get(window, F.lit(i)), F.get(window, F.lit(i + 1))))
     return total / F.lit(float(n_transitions))
 
 

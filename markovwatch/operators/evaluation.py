@@ -1,90 +1,78 @@
 """Window-based evaluation of alerts against fraud labels.
 
-Each card's live rows are numbered rn = 1, 2, ... in offset order. A row is a
-true case (truth = 1) when it or one of the card's four previous live rows is
-labelled fraud. It counts as detected when it alerts, or while a fraud that an
-earlier alert covered is still within its window:
-
-    last_fraud = greatest rn' <= rn labelled fraud
-    caught     = greatest last_fraud seen at an alerting row up to rn
-    detected   = alert or caught >= rn - 4
-
-All running values are bucketed prefix scans over dense positions, so a busy
-card is split into blocks instead of landing in one task.
+Each card's live rows are taken in offset order. A row is a true case (truth =
+1) when it or one of the card's four previous live rows is labelled fraud. It
+counts as detected when it alerts, or while a fraud that an earlier alert
+covered is still within its window:
+
+    last_fraud = place of the latest fraud up to the row
+    caught     = latest last_fraud seen at an alerting row up to the row
+    detected   = alert or caught is not before the window's first row
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
-from .ordering import ScanAgg, position_bucket, prefix_scan, time_bucket, with_trailing
+from .ordering import ScanAgg, latest, position_bucket, prefix_scan, time_bucket
 
-EVAL_INPUT = ["partition", "offset", "arrival_ts", "cc_num", "rn", "trans_num", "is_fraud", "alert"]
 
+def recent_windows(sequenced: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Replaces ``recent`` by ``recent_ids`` (ids of the card's last five live rows, oldest
+    first), ``truth`` and ``window_start`` (place of the oldest of them)."""
+    return sequenced.withColumn("recent", latest(F.col("recent"), cfg.window)).withColumns({
+        "recent_ids": F.col("recent.trans_num"),
+        "truth": F.array_max(F.col("recent.is_fraud")),
+        "window_start": F.get("recent", F.lit(0))["place"],
+    }).drop("recent")
 
-def recent_windows(live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
-    """Adds ``recent_ids`` (ids of live rows rn-4..rn, oldest first) and ``truth``."""
-    t = with_trailing(live, ["cc_num"], "rn", ["trans_num", "is_fraud"], cfg.window, "_recent", plain)
-    return t.withColumns({
-        "recent_ids": F.transform("_recent", lambda x: x["trans_num"]),
-        "truth": F.array_max(F.transform("_recent", lambda x: F.coalesce(x["is_fraud"], F.lit(0)))),
-    }).drop("_recent")
 
+def with_fraud_ids(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Adds ``fraud_ids``: ids of the card's last five fraud-labelled rows up to each row.
 
-def with_fraud_progress(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
-    """Adds ``last_fraud`` and ``fraud_list``: on a fraud row, the ids of the
-    card's last five fraud rows up to it (null on other rows)."""
+    The lists are made over fraud rows alone and then carried to the rows after them.
+    """
     is_fraud = F.coalesce(F.col("is_fraud"), F.lit(0)) == 1
-    scanned = prefix_scan(
-        rows, ["cc_num"], ["rn"], None if plain else position_bucket(F.col("rn")),
-        [
-            ScanAgg("last_fraud", F.when(is_fraud, F.col("rn")), "max"),
-            ScanAgg("nf", F.when(is_fraud, F.lit(1)).otherwise(F.lit(0)).cast("bigint"), "sum"),
-        ],
-    )
-    if plain:
-        # Rows whose running fraud count lies within the last five values hold
-        # exactly the last five frauds; other rows add nothing to the list.
-        frame = Window.partitionBy("cc_num").orderBy("nf").rangeBetween(-(cfg.window - 1), 0)
-        listed = F.collect_list(F.when(is_fraud, F.col("trans_num"))).over(frame)
-        return scanned.withColumn("fraud_list", F.when(is_fraud, listed))
-    frauds = with_trailing(scanned.filter(is_fraud), ["cc_num"], "nf", ["trans_num"], cfg.window, "_fl", plain)
-    frauds = frauds.withColumn("fraud_list", F.transform("_fl", lambda x: x["trans_num"])).drop("_fl")
-    others = scanned.filter(~is_fraud).withColumn("fraud_list", F.lit(None).cast("array<string>"))
-    return frauds.unionByName(others)
-
-
-def detect(
-    rows: DataFrame,
-    alert: Column,
-    keys: Sequence[str] = ("cc_num",),
-    cfg: ModelConfig = DEFAULT_MODEL,
-    plain: bool = False,
-) -> DataFrame:
-    """Adds detection columns given an alert flag.
-
-    ``rows`` must carry rn, last_fraud, fraud_list, recent_ids and truth.
-    Adds alert_now, caught, alert_ids, fraud_ids, detected, carried, outcome.
+    block = position_bucket(F.col("rn"))
+    frauds = prefix_scan(
+        rows.filter(is_fraud), ["cc_num"], ["rn"], block,
+        [ScanAgg("_listed", F.struct("trans_num"), "tail", size=cfg.window)],
+    ).withColumn("_listed", F.col("_listed.trans_num"))
+    others = rows.filter(~is_fraud).withColumn("_listed", F.lit(None).cast("array<string>"))
+    return prefix_scan(
+        frauds.unionByName(others), ["cc_num"], ["rn"], block, [ScanAgg("fraud_ids", F.col("_listed"), "last")]
+    ).drop("_listed")
+
+
+def _detected(alert: Column, caught: Column) -> Column:
+    return alert | F.coalesce(caught >= F.col("window_start"), F.lit(False))
+
+
+def _outcome(detected: Column) -> Column:
+    """0 true negative, 1 false negative, 2 false positive, 3 true positive."""
+    return (F.col("truth") + F.lit(2) * detected.cast("int")).cast("int")
+
+
+def detect(rows: DataFrame) -> DataFrame:
+    """Adds alert_ids (recent ids of the card's latest alert), detected, carried and outcome.
+
+    ``rows`` must carry rn, alert, last_fraud, window_start, recent_ids and truth.
     """
-    r = rows.withColumn("alert_now", F.coalesce(alert, F.lit(False)))
+    alert = F.col("alert")
     scanned = prefix_scan(
-        r, list(keys), ["rn"], None if plain else position_bucket(F.col("rn")),
+        rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
         [
-            ScanAgg("caught", F.when(F.col("alert_now"), F.col("last_fraud")), "max"),
-            ScanAgg("alert_ids", F.when(F.col("alert_now"), F.col("recent_ids")), "last"),
-            ScanAgg("fraud_ids", F.col("fraud_list"), "last"),
+            ScanAgg("caught", F.when(alert, F.col("last_fraud")), "max"),
+            ScanAgg("alert_ids", F.when(alert, F.col("recent_ids")), "last"),
         ],
     )
-    back = F.lit(cfg.window - 1)
-    detected = F.col("alert_now") | F.coalesce(F.col("caught") >= F.col("rn") - back, F.lit(False))
+    detected = _detected(alert, F.col("caught"))
     return scanned.withColumns({
-        "detected": detected.cast("int"),
-        "carried": (detected & ~F.col("alert_now")).cast("int"),
-        "outcome": (F.col("truth") + F.lit(2) * detected.cast("int")).cast("int"),
+        "detected": detected.cast("int"), "carried": (detected & ~alert).cast("int"), "outcome": _outcome(detected),
     })
 
 
@@ -98,13 +86,6 @@ def caught_ids(evaluated: DataFrame) -> Column:
     )
 
 
-def evaluate(scored: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
-    """Truth, detection and outcome for every scored live row (needs EVAL_INPUT columns)."""
-    base = recent_windows(scored, cfg, plain)
-    progressed = with_fraud_progress(base, cfg, plain)
-    return detect(progressed, F.col("alert"), ["cc_num"], cfg, plain)
-
-
 def _rate(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
@@ -167,26 +148,24 @@ def running_metrics(outcomes: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> Dat
     )
 
 
-def threshold_sweep(
-    scored_with_windows: DataFrame, thresholds: Sequence[float], cfg: ModelConfig = DEFAULT_MODEL,
-    plain: bool = False,
-) -> DataFrame:
-    """Detection counts and rates at each threshold, from one pass over the rows.
-
-    Rows are replicated once per threshold and the detection scan is keyed by
-    (threshold, card), so all thresholds share the same plan.
-    """
-    t = F.explode(F.array(*[F.lit(float(x)) for x in thresholds])).alias("threshold")
-    per_t = scored_with_windows.select("*", t)
-    evaluated = detect(per_t, F.col("score") >= F.col("threshold"), ["threshold", "cc_num"], cfg, plain)
-    agg = evaluated.groupBy("threshold").agg(
-        F.count_if(F.col("alert_now")).cast("bigint").alias("alerts"),
-        _count_outcome(0).alias("tn"), _count_outcome(1).alias("fn"),
-        _count_outcome(2).alias("fp"), _count_outcome(3).alias("tp"),
+def threshold_sweep(rows: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Detection counts and rates at each threshold, from one scan with a running maximum per threshold."""
+    scanned = prefix_scan(
+        rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
+        [ScanAgg(f"caught_{i}", F.when(F.col("score") >= F.lit(t), F.col("last_fraud")), "max")
+         for i, t in enumerate(thresholds)],
     )
-    return agg.select(
-        "threshold", "alerts", "tn", "fn", "fp", "tp",
-        *rates(F.col("tn"), F.col("fn"), F.col("fp"), F.col("tp")),
+    names = ("tn", "fn", "fp", "tp")
+    counts = []
+    for i, t in enumerate(thresholds):
+        alert = F.col("score") >= F.lit(t)
+        outcome = _outcome(_detected(alert, F.col(f"caught_{i}")))
+        counts.append(F.struct(
+            F.lit(float(t)).alias("threshold"), F.count_if(alert).alias("alerts"),
+            *[F.count_if(outcome == k).alias(name) for k, name in enumerate(names)],
+        ))
+    return scanned.agg(F.array(*counts).alias("_counts")).select(F.inline("_counts")).select(
+        "threshold", "alerts", *names, *rates(*[F.col(name) for name in names])
     )
 
 
@@ -195,7 +174,7 @@ def segment_rates(outcomes: DataFrame) -> DataFrame:
     c = outcomes.groupBy("profile").agg(
         F.count(F.lit(1)).alias("n_tx"),
         F.count_if(F.col("is_fraud") == 1).cast("bigint").alias("n_fraud"),
-        F.count_if(F.col("alert_now")).cast("bigint").alias("alerts"),
+        F.count_if(F.col("alert")).cast("bigint").alias("alerts"),
         _count_outcome(0).alias("tn"), _count_outcome(1).alias("fn"),
         _count_outcome(2).alias("fp"), _count_outcome(3).alias("tp"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..functions.letters import amount_letter, hour_letter, state_code, velocity_letter
-from .ordering import ScanAgg, prefix_scan, time_bucket, with_positions, with_previous
+from .ordering import ScanAgg, prefix_scan, time_bucket
 
 TIME_ORDER = ["unix_time", "trans_num"]
 
@@ -31,21 +31,20 @@ def filter_legitimate(tx: DataFrame) -> DataFrame:
     return tx.filter(F.col("is_fraud") == 0)
 
 
-def with_card_order(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
-    """Adds ``seq`` (position within the card) and ``card_rows`` (rows of the card).
-
-    ``plain`` (every card proven small) orders each card in one task.
-    """
-    bucket = None if plain else time_bucket(F.col("unix_time"), scan.event_bucket_seconds)
-    return with_positions(rows, ["cc_num"], TIME_ORDER, bucket, "seq", "card_rows")
-
-
-def with_gaps(ordered: DataFrame, plain: bool = False) -> DataFrame:
-    """Adds ``lag_time`` (previous training time of the card) and ``gap``."""
-    out = with_previous(ordered, ["cc_num"], "seq", ["unix_time"], plain=plain)
-    return out.withColumnRenamed("prev_unix_time", "lag_time").withColumn(
-        "gap", F.col("unix_time") - F.col("lag_time")
+def with_gaps(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+    """Adds the card's order to its rows: ``seq`` (position), ``card_rows`` (rows of
+    the card), ``lag_time`` (time of the row before) and ``gap`` (seconds since then)."""
+    scanned = prefix_scan(
+        rows, ["cc_num"], TIME_ORDER, time_bucket(F.col("unix_time"), scan.key_slice_seconds),
+        [
+            ScanAgg("seq", F.lit(1).cast("bigint"), "sum", total=True),
+            ScanAgg("_previous", F.struct("unix_time"), "last", before=True),
+        ],
     )
+    lag_time = F.col("_previous.unix_time")
+    return scanned.withColumns({"lag_time": lag_time, "gap": F.col("unix_time") - lag_time}).withColumnRenamed(
+        "seq_total", "card_rows"
+    ).drop("_previous")
 
 
 def amount_bounds(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
@@ -78,7 +77,7 @@ def _exact_rank_value(counts: DataFrame, rank: str) -> F.Column:
 
 
 def velocity_bounds(
-    gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False
+    gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN
 ) -> DataFrame:
     """Per card: mean gap and the exact ceil(n/10)-th and ceil(9n/10)-th smallest gaps.
 
@@ -90,7 +89,7 @@ def velocity_bounds(
     mean = g.groupBy("cc_num").agg(F.avg("gap").cast("double").alias("mean_gap"))
     counts = g.groupBy("cc_num", "gap").agg(F.count(F.lit(1)).alias("c"))
     cum = prefix_scan(
-        counts, ["cc_num"], ["gap"], None if plain else time_bucket(F.col("gap"), scan.event_bucket_seconds),
+        counts, ["cc_num"], ["gap"], time_bucket(F.col("gap"), scan.key_slice_seconds),
         [ScanAgg("cum", F.col("c"), "sum", total=True)],
     )
     n = F.col("cum_total")
@@ -140,7 +139,6 @@ def apply_letters(ordered: DataFrame, amt_b: DataFrame, vel_b: DataFrame, cfg: M
     })
 
 
-def ordered_training_rows(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
+def ordered_training_rows(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
     """Training rows with card position, card size, previous time and gap."""
-    base = rows.select("cc_num", "profile", "trans_num", "unix_time", "trans_time", "category", "amt")
-    return with_gaps(with_card_order(base, scan, plain), plain)
+    return with_gaps(rows.select("cc_num", "profile", "trans_num", "unix_time", "trans_time", "category", "amt"), scan)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, N_STATES, ScanConfig
 from ..functions.letters import state_codes_array, state_index
-from .ordering import time_bucket, trailing_lists, with_positions, with_previous
+from .ordering import ScanAgg, position_bucket, prefix_scan, time_bucket
 
 LEVEL_CARD = "card"
 LEVEL_PROFILE = "profile"
@@ -28,41 +28,45 @@ def card_sequences(states: DataFrame) -> DataFrame:
     return states.select("cc_num", "seq", "state_code")
 
 
-def profile_sequences(states: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
-    """Each segment's states in time order across its cards, one row per position.
+def level_sequences(states: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+    """Card and segment sequences in one shape, one row per position.
 
-    ``states`` needs the card position ``seq``. Rows without a segment belong
-    to no segment sequence.
+    Columns: level, entity, seq, n_states, cc_num, state_code, prev_state. A
+    segment's sequence merges the states of its cards in time order; rows
+    without a segment belong to none. Copies of a repeated row keep the
+    order that they have in the card.
     """
-    rows = states.filter(F.col("profile").isNotNull()).select(
-        "profile", "cc_num", "trans_num", "unix_time", F.col("seq").alias("card_seq"), "state_code"
+    def level(name: str, entity: str) -> DataFrame:
+        return states.filter(F.col(entity).isNotNull()).select(
+            F.lit(name).alias("level"), F.col(entity).alias("entity"), "cc_num", "unix_time", "trans_num",
+            F.col("seq").alias("card_seq"), "state_code",
+        )
+
+    scanned = prefix_scan(
+        level(LEVEL_CARD, "cc_num").unionByName(level(LEVEL_PROFILE, "profile")),
+        ["level", "entity"], ["unix_time", "trans_num", "card_seq"],
+        time_bucket(F.col("unix_time"), scan.key_slice_seconds),
+        [
+            ScanAgg("seq", F.lit(1).cast("bigint"), "sum", total=True),
+            ScanAgg("prev_state", F.col("state_code"), "last", before=True),
+        ],
+    )
+    return scanned.select(
+        "level", "entity", "seq", F.col("seq_total").alias("n_states"), "cc_num", "state_code", "prev_state"
     )
-    # Copies of a repeated row sit next to each other in the card's order; the
-    # card position keeps them in that order here too.
-    bucket = None if plain else time_bucket(F.col("unix_time"), scan.event_bucket_seconds)
-    ordered = with_positions(rows, ["profile"], ["unix_time", "trans_num", "card_seq"], bucket, "seq", "profile_rows")
-    return ordered.select("profile", "seq", "cc_num", "state_code", "profile_rows")
 
 
-def level_sequences(states: DataFrame, profile_seq: DataFrame) -> DataFrame:
-    """Card and segment sequences in one shape: level, entity, seq, n_states, state_code."""
-    cards = states.select(
-        F.lit(LEVEL_CARD).alias("level"), F.col("cc_num").alias("entity"), "seq",
-        F.col("card_rows").alias("n_states"), "state_code",
-    )
-    profiles = profile_seq.select(
-        F.lit(LEVEL_PROFILE).alias("level"), F.col("profile").alias("entity"), "seq",
-        F.col("profile_rows").alias("n_states"), "state_code",
+def profile_sequences(sequences: DataFrame) -> DataFrame:
+    """Each segment's states in time order across its cards, one row per position."""
+    return sequences.filter(F.col("level") == LEVEL_PROFILE).select(
+        F.col("entity").alias("profile"), "seq", "cc_num", "state_code"
     )
-    return cards.unionByName(profiles)
 
 
-def state_transitions(sequences: DataFrame, plain: bool = False) -> DataFrame:
+def state_transitions(sequences: DataFrame) -> DataFrame:
     """Each state paired with the one before it: level, entity, seq, from_state, to_state."""
-    paired = with_previous(sequences, ["level", "entity"], "seq", ["state_code"], plain=plain)
-    return paired.filter(F.col("prev_state_code").isNotNull()).select(
-        "level", "entity", "seq",
-        F.col("prev_state_code").alias("from_state"), F.col("state_code").alias("to_state"),
+    return sequences.filter(F.col("prev_state").isNotNull()).select(
+        "level", "entity", "seq", F.col("prev_state").alias("from_state"), F.col("state_code").alias("to_state")
     )
 
 
@@ -139,14 +143,34 @@ def packed_matrices(counts: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
-def sliding_windows(
-    sequences: DataFrame, key: str, size: int = DEFAULT_MODEL.window, plain: bool = False
-) -> DataFrame:
+def step_probs(counts: DataFrame) -> DataFrame:
+    """Every entity's smoothed probabilities as one small map: level, entity, probs.
+
+    The map holds only what was counted: a pair of states (both codes joined)
+    maps to its probability, and a from-state alone to that of its unseen pairs.
+    States that are missing are uniform.
+    """
+    rows = counts.groupBy("level", "entity", "from_state").agg(
+        F.collect_list(F.struct("to_state", "n")).alias("_c"), F.sum("n").alias("_m"), F.count(F.lit(1)).alias("_k")
+    )
+    d = F.lit(float(N_STATES)) * F.col("_m") + F.lit(float(N_STATES)) - F.col("_k")
+    unseen = F.array(F.struct(F.col("from_state").alias("key"), (F.lit(1.0) / F.col("_d")).alias("value")))
+    seen = F.transform("_c", lambda x: F.struct(
+        F.concat(F.col("from_state"), x["to_state"]).alias("key"),
+        (F.lit(float(N_STATES)) * x["n"] / F.col("_d")).alias("value"),
+    ))
+    entries = rows.withColumn("_d", d).select("level", "entity", F.concat(unseen, seen).alias("_entries"))
+    return entries.groupBy("level", "entity").agg(
+        F.map_from_entries(F.flatten(F.collect_list("_entries"))).alias("probs")
+    )
+
+
+def sliding_windows(sequences: DataFrame, key: str, size: int = DEFAULT_MODEL.window) -> DataFrame:
     """Every full window of ``size`` consecutive states, stepping by one."""
-    lists = trailing_lists(sequences, [key], "seq", ["state_code"], size, "end_seq", plain=plain)
-    return lists.filter(F.size("items") == size).select(
-        key, "end_seq", F.transform("items", lambda x: x["state_code"]).alias("window")
+    scanned = prefix_scan(
+        sequences, [key], ["seq"], position_bucket(F.col("seq")), [ScanAgg("window", F.col("state_code"), "tail", size=size)]
     )
+    return scanned.filter(F.size("window") == size).select(key, F.col("seq").alias("end_seq"), "window")
 
 
 @dataclass
@@ -165,11 +189,7 @@ class MarkovModel:
         return {name: getattr(self, name) for name in self.TABLES}
 
     def packed(self) -> DataFrame:
-        if getattr(self, "_packed", None) is None:
-            from ..runtime import keep
-
-            self._packed = keep(packed_matrices(self.transition_counts, self.last_states))
-        return self._packed
+        return packed_matrices(self.transition_counts, self.last_states)
 
     def card_features(self) -> DataFrame:
         """One row per trained card: velocity band, last time, seed states and amount bands.

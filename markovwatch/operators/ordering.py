@@ -3,20 +3,17 @@
 Per-card and per-segment sequences need positions, previous rows, running
 totals and short trailing windows. A window partitioned only by the key would
 put all rows of a hot key (one card can make a large share of all traffic, and
-there are only a dozen segments) into one task. Instead:
+there are only a dozen segments) into one task. ``prefix_scan`` cuts each key
+into ordered slices instead (a span of time, of offsets or of positions):
 
-* ``prefix_scan`` splits each key into ordered buckets (a time slice or a block
-  of positions). It aggregates each (key, bucket), scans the small bucket table
-  per key, and joins the carry back, so a task only ever sorts one bucket.
-* Once positions are dense, neighbours are found by equi-joins on
-  (key, position), and trailing windows by exploding each row to the next few
-  positions and grouping by (key, position). These groups hold at most the
-  window length, and hashing (key, position) spreads a hot key evenly.
+* one shuffle on (key, slice) brings a slice's rows together, and plain windows
+  run inside it, so no task orders more than one slice of one key;
+* each slice leaves one summary row (its sum, maximum, last value or last few
+  rows), and a window over these few rows gives what came before each slice;
+* joining that back on (key, slice) completes every row.
 
-When one aggregate proves that the largest key group fits in one task
-(``largest_group`` against ``ScanConfig.group_limit``), callers pass no bucket
-and the same operations run as plain windows over the key: several window
-functions with one partitioning then share a single shuffle.
+The same plan serves keys of every size. A scan reads its input twice, once for
+the summaries, so long chains of scans start from stored tables.
 
 Keys must be non-null; callers drop or replace null keys first.
 """
@@ -30,158 +27,106 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_scan_bucket"
+_POSITION = "_scan_position"
+# Slice of rows without an order value; they sort first, as nulls do.
+_FIRST_BUCKET = -(2 ** 63)
 
 
 @dataclass(frozen=True)
 class ScanAgg:
-    """One running aggregate: ``op`` is 'sum', 'max' or 'last' (last non-null)."""
+    """One running aggregate over the rows up to the current one.
+
+    ``op`` is 'sum', 'max', 'last' (last non-null value) or 'tail' (the last
+    ``size`` values, oldest first; values must not be null). ``before`` leaves the
+    current row out.
+    """
 
     name: str
     value: Column
     op: str
-    total: bool = False  # also attach the aggregate over the whole key as <name>_total
+    total: bool = False  # sums only: also attach the sum over the whole key as <name>_total
+    before: bool = False
+    size: int = 1
 
 
-def _bucket_total(v: Column, op: str, order: Sequence[str]) -> Column:
-    if op == "sum":
-        return F.sum(v)
-    if op == "max":
-        return F.max(v)
-    if op == "last":
-        return F.max_by(v, F.when(v.isNotNull(), F.struct(*[F.col(c) for c in order])))
-    raise ValueError(f"unknown scan op {op!r}")
+def latest(items: Column, n: int) -> Column:
+    """The last ``n`` elements of an array, or all if it has fewer."""
+    return F.slice(items, F.greatest(F.size(items) - F.lit(n - 1), F.lit(1)), n)
 
 
-def _whole(t: Column, op: str, w) -> Column:
-    if op == "sum":
-        return F.sum(t).over(w)
-    if op == "max":
-        return F.max(t).over(w)
-    return F.last(t, ignorenulls=True).over(w.orderBy(_BUCKET).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing))
+def _running(agg: ScanAgg, value: Column, ordered, last_row: int) -> Column:
+    """The aggregate over the slice's rows up to ``last_row`` rows from the current one."""
+    if agg.op == "tail":
+        return F.collect_list(value).over(ordered.rowsBetween(last_row - agg.size + 1, last_row))
+    frame = ordered.rowsBetween(Window.unboundedPreceding, last_row)
+    if agg.op == "last":
+        return F.last(value, ignorenulls=True).over(frame)
+    return {"sum": F.sum, "max": F.max}[agg.op](value).over(frame)
 
 
-def _carry(t: Column, op: str, w) -> Column:
-    if op == "sum":
-        return F.sum(t).over(w)
-    if op == "max":
-        return F.max(t).over(w)
-    return F.last(t, ignorenulls=True).over(w)
+def _summary(agg: ScanAgg, value: Column, tail: Column) -> Column:
+    """The aggregate over a whole slice."""
+    if agg.op == "tail":
+        return F.max_by(tail, _POSITION)
+    if agg.op == "last":
+        return F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION)))
+    return {"sum": F.sum, "max": F.max}[agg.op](value)
 
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (0 for an empty table); one small aggregate."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+def _carried(agg: ScanAgg, summary: Column, slices) -> Column:
+    """The aggregate over all slices before the current one."""
+    if agg.op == "tail":  # every slice has a row, so ``size`` slices hold enough
+        return latest(F.flatten(F.collect_list(summary).over(slices.rowsBetween(-agg.size, -1))), agg.size)
+    frame = slices.rowsBetween(Window.unboundedPreceding, -1)
+    if agg.op == "last":
+        return F.last(summary, ignorenulls=True).over(frame)
+    return {"sum": F.sum, "max": F.max}[agg.op](summary).over(frame)
 
 
-@dataclass(frozen=True)
-class GroupStats:
-    """Size of the largest group and number of groups, per key column."""
-
-    largest: dict[str, int]
-    groups: dict[str, int]
-
-
-def group_stats(df: DataFrame, keys: Sequence[str]) -> GroupStats:
-    """Largest group and group count for each single key, from one grouping-sets job."""
-    keys = list(keys)
-    per_group = df.groupingSets([[k] for k in keys], *keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid")
-    )
-    rows = per_group.groupBy("_gid").agg(F.max("_n").alias("_max"), F.count(F.lit(1)).alias("_groups")).collect()
-    # grouping_id sets one bit per key left out, the first key being the highest bit.
-    width = len(keys)
-    largest, groups = {k: 0 for k in keys}, {k: 0 for k in keys}
-    for r in rows:
-        for i, k in enumerate(keys):
-            if r["_gid"] == (2 ** width - 1) - 2 ** (width - 1 - i):
-                largest[k], groups[k] = int(r["_max"]), int(r["_groups"])
-    return GroupStats(largest, groups)
-
-
-def small_groups(df: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """True when no group of ``keys`` holds more than ``limit`` rows."""
-    return largest_group(df, keys) <= limit
-
-
-def _plain_scan(df: DataFrame, keys: list[str], order: list[str], aggs: Sequence[ScanAgg], exclusive: bool) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*order)
-    frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    whole = Window.partitionBy(*keys)
-    cols = {}
-    for a in aggs:
-        if a.op == "sum":
-            res = F.coalesce(F.sum(a.value).over(frame), F.lit(0))
-            tot = F.sum(a.value).over(whole)
-        elif a.op == "max":
-            res = F.max(a.value).over(frame)
-            tot = F.max(a.value).over(whole)
-        else:
-            res = F.last(a.value, ignorenulls=True).over(frame)
-            tot = F.last(a.value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        cols[a.name] = res
-        if a.total:
-            cols[f"{a.name}_total"] = tot
-    return df.withColumns(cols)
+def _combined(agg: ScanAgg, carried: Column, running: Column) -> Column:
+    if agg.op == "tail":
+        return latest(F.concat(carried, running), agg.size)
+    if agg.op == "last":
+        return F.coalesce(running, carried)
+    if agg.op == "max":
+        return F.greatest(carried, running)
+    return F.coalesce(carried, F.lit(0)) + F.coalesce(running, F.lit(0))
 
 
 def prefix_scan(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket: Column | None,
-    aggs: Sequence[ScanAgg],
-    exclusive: bool = False,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, aggs: Sequence[ScanAgg]
 ) -> DataFrame:
-    """Running aggregates within each key, in ``order``.
+    """Adds running aggregates within each key, in ``order``.
 
-    ``bucket`` must never decrease along ``order`` within a key. With
-    ``exclusive`` the current row is left out of its own aggregate. Without a
-    bucket the key groups are known to be small and a plain window is used.
+    ``bucket`` numbers the slices and must never decrease along ``order`` within
+    a key.
     """
-    keys = list(keys)
-    order = list(order)
-    if bucket is None:
-        if not keys:
-            raise ValueError("a scan over the whole table needs a bucket")
-        return _plain_scan(df, keys, order, aggs, exclusive)
-    vals = {a.name: f"_scan_v_{a.name}" for a in aggs}
-    rows = df.withColumn(_BUCKET, bucket)
-    for a in aggs:
-        rows = rows.withColumn(vals[a.name], a.value)
-
-    totals = rows.groupBy(*keys, _BUCKET).agg(
-        *[_bucket_total(F.col(vals[a.name]), a.op, order).alias(f"_scan_t_{a.name}") for a in aggs]
+    place = [*keys, _BUCKET]
+    ordered = Window.partitionBy(*place).orderBy(*order)
+    rows = df.withColumns({
+        _BUCKET: F.coalesce(bucket.cast("bigint"), F.lit(_FIRST_BUCKET)),
+        **{f"_scan_v_{a.name}": a.value for a in aggs},
+    })
+    local = rows.withColumns({
+        _POSITION: F.row_number().over(ordered),
+        **{f"_scan_r_{a.name}": _running(a, F.col(f"_scan_v_{a.name}"), ordered, -1 if a.before else 0) for a in aggs},
+        **{f"_scan_e_{a.name}": _running(a, F.col(f"_scan_v_{a.name}"), ordered, 0) for a in aggs if a.op == "tail"},
+    })
+    summaries = local.groupBy(*place).agg(*[
+        _summary(a, F.col(f"_scan_v_{a.name}"), F.col(f"_scan_e_{a.name}") if a.op == "tail" else None)
+        .alias(f"_scan_s_{a.name}") for a in aggs
+    ])
+    per_key = Window.partitionBy(*keys)
+    carried = summaries.select(
+        *place,
+        *[_carried(a, F.col(f"_scan_s_{a.name}"), per_key.orderBy(_BUCKET)).alias(f"_scan_c_{a.name}") for a in aggs],
+        *[F.sum(f"_scan_s_{a.name}").over(per_key).alias(f"{a.name}_total") for a in aggs if a.total],
     )
-    before = Window.orderBy(_BUCKET) if not keys else Window.partitionBy(*keys).orderBy(_BUCKET)
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    carry_cols = []
-    for a in aggs:
-        t = F.col(f"_scan_t_{a.name}")
-        carry_cols.append(_carry(t, a.op, before).alias(f"_scan_c_{a.name}"))
-        if a.total:
-            carry_cols.append(_whole(t, a.op, whole).alias(f"{a.name}_total"))
-    carry = totals.select(*keys, _BUCKET, *carry_cols)
-
-    joined = rows.join(carry, [*keys, _BUCKET], "inner")
-    within = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1 if exclusive else 0
+    return local.join(carried, place).select(
+        *df.columns,
+        *[_combined(a, F.col(f"_scan_c_{a.name}"), F.col(f"_scan_r_{a.name}")).alias(a.name) for a in aggs],
+        *[f"{a.name}_total" for a in aggs if a.total],
     )
-    out = joined
-    for a in aggs:
-        v = F.col(vals[a.name])
-        c = F.col(f"_scan_c_{a.name}")
-        if a.op == "sum":
-            res = F.coalesce(c, F.lit(0)) + F.coalesce(F.sum(v).over(within), F.lit(0))
-        elif a.op == "max":
-            res = F.greatest(c, F.max(v).over(within))
-        else:
-            res = F.coalesce(F.last(v, ignorenulls=True).over(within), c)
-        out = out.withColumn(a.name, res)
-    drop = [_BUCKET, *vals.values(), *[f"_scan_c_{a.name}" for a in aggs]]
-    return out.drop(*drop)
 
 
 def time_bucket(seconds_col: Column, width_seconds: int) -> Column:
@@ -189,16 +134,16 @@ def time_bucket(seconds_col: Column, width_seconds: int) -> Column:
     return F.floor(seconds_col / F.lit(width_seconds))
 
 
-def position_bucket(pos_col: Column, rows_per_bucket: int = 4096) -> Column:
-    """Block of dense positions used to split a key's ordered rows."""
-    return F.floor((pos_col - F.lit(1)) / F.lit(rows_per_bucket))
+def position_bucket(pos_col: Column, rows_per_bucket: int = 65536) -> Column:
+    """Block of positions or offsets used to split a key's ordered rows."""
+    return F.floor(pos_col / F.lit(rows_per_bucket))
 
 
 def with_positions(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column | None,
+    bucket: Column,
     name: str = "seq",
     total_name: str | None = None,
 ) -> DataFrame:
@@ -207,84 +152,9 @@ def with_positions(
     Ties in ``order`` get distinct positions in arbitrary order, which only
     matters for rows that are copies of each other.
     """
-    if bucket is None and keys:
-        out = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
-        if total_name:
-            out = out.withColumn(total_name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        return out
-    out = prefix_scan(df, keys, order, bucket, [ScanAgg(name, F.lit(1).cast("bigint"), "sum", total=True)])
-    if total_name:
-        return out.withColumnRenamed(f"{name}_total", total_name)
-    return out.drop(f"{name}_total")
-
-
-def with_previous(
-    df: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str], prefix: str = "prev_",
-    plain: bool = False,
-) -> DataFrame:
-    """Attaches the given columns of the row one position earlier (null for the first).
-
-    By default an equi-join on (key, position), which spreads a hot key over
-    many tasks; ``plain`` uses ``lag`` over the key for small groups.
-    """
-    if plain:
-        w = Window.partitionBy(*keys).orderBy(pos)
-        out = df
-        for c in cols:
-            out = out.withColumn(prefix + c, F.lag(c).over(w))
-        return out
-    prev = df.select(
-        *keys, (F.col(pos) + F.lit(1)).alias(pos), *[F.col(c).alias(prefix + c) for c in cols]
-    )
-    return df.join(prev, [*keys, pos], "left")
-
-
-def trailing_lists(
-    df: DataFrame,
-    keys: Sequence[str],
-    pos: str,
-    values: Sequence[str],
-    size: int,
-    target: str = "end_pos",
-    plain: bool = False,
-) -> DataFrame:
-    """For every position t reached by some row, the rows at t-size+1..t, oldest first.
-
-    Output: keys, ``target`` and ``items``, an array of structs (pos, values...)
-    sorted by position. Targets past a key's last row may also appear; join
-    the result to the real rows to keep only those. ``plain`` collects over a
-    row frame of the key instead, for small groups.
-    """
-    if plain:
-        w = Window.partitionBy(*keys).orderBy(pos).rowsBetween(-(size - 1), 0)
-        return df.select(
-            *keys, F.col(pos).alias(target),
-            F.collect_list(F.struct(F.col(pos).alias("pos"), *[F.col(v) for v in values])).over(w).alias("items"),
-        )
-    exploded = df.select(
-        *keys,
-        F.col(pos).alias("pos"),
-        *[F.col(v) for v in values],
-        F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_d"),
-    ).withColumn(target, F.col("pos") + F.col("_d"))
-    return exploded.groupBy(*keys, target).agg(
-        F.sort_array(F.collect_list(F.struct("pos", *values))).alias("items")
-    )
-
-
-def with_trailing(
-    df: DataFrame, keys: Sequence[str], pos: str, values: Sequence[str], size: int,
-    name: str = "items", plain: bool = False,
-) -> DataFrame:
-    """Adds ``name``: the rows at positions pos-size+1..pos of the key, oldest
-    first, as structs (pos, values...)."""
-    if plain:
-        w = Window.partitionBy(*keys).orderBy(pos).rowsBetween(-(size - 1), 0)
-        return df.withColumn(
-            name, F.collect_list(F.struct(F.col(pos).alias("pos"), *[F.col(v) for v in values])).over(w)
-        )
-    lists = trailing_lists(df, keys, pos, values, size, "_trail_pos").withColumnRenamed("items", name)
-    return df.join(lists.withColumnRenamed("_trail_pos", pos), [*keys, pos], "left")
+    one = F.lit(1).cast("bigint")
+    out = prefix_scan(df, keys, order, bucket, [ScanAgg(name, one, "sum", total=total_name is not None)])
+    return out.withColumnRenamed(f"{name}_total", total_name) if total_name else out
 
 
 def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

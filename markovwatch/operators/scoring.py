@@ -16,117 +16,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
-from ..functions.letters import (
-    amount_letter, blend, hour_letter, state_code, state_index, uniform_matrix, velocity_letter, window_miss,
-)
-from ..config import BROADCAST_ROW_LIMIT, N_STATES
-from ..runtime import broadcast_if_small
-from .model import LEVEL_CARD, LEVEL_PROFILE, MarkovModel
-from .ordering import (
-    ScanAgg, position_bucket, prefix_scan, time_bucket, with_positions, with_previous, with_trailing,
-)
+from ..functions.letters import amount_letter, blend, hour_letter, state_code, step_prob, velocity_letter, window_miss
+from .model import LEVEL_CARD, LEVEL_PROFILE, MarkovModel, step_probs
+from .ordering import ScanAgg, latest, position_bucket, prefix_scan
 
 LIVE_ORDER = ["offset", "partition"]
 
 
-def live_positions(live: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
-    """Adds ``rn`` (1-based position of the row among its card's live rows, by offset)
-    and ``live_rows`` (the card's number of live rows).
+def live_sequence(live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+    """Each card's live rows in offset order, with what scoring and evaluation need of the rows before.
 
-    Within a topic partition offsets and arrival times rise together, so the
-    arrival minute splits a busy card into ordered slices.
+    Adds ``rn`` (1-based position), ``recent`` (the last rows up to this one, one
+    more than a window, oldest first), ``last_fraud`` (place of the latest row
+    labelled fraud) and ``prior_live_max`` (newest time of the rows before).
     """
-    bucket = None if plain else time_bucket(F.unix_seconds(F.col("arrival_ts")), scan.arrival_bucket_seconds)
-    return with_positions(live.filter(F.col("cc_num").isNotNull()), ["cc_num"], LIVE_ORDER, bucket, "rn", "live_rows")
+    is_fraud = F.coalesce(F.col("is_fraud"), F.lit(0))
+    place = F.struct(*LIVE_ORDER)
+    item = F.struct(
+        place.alias("place"), "trans_num", is_fraud.alias("is_fraud"), "unix_time", "trans_time", "category", "amt"
+    )
+    return prefix_scan(
+        live.filter(F.col("cc_num").isNotNull()), ["cc_num"], LIVE_ORDER,
+        position_bucket(F.col("offset"), scan.key_slice_offsets),
+        [
+            ScanAgg("rn", F.lit(1).cast("bigint"), "sum"),
+            ScanAgg("recent", item, "tail", size=cfg.window + 1),
+            ScanAgg("last_fraud", F.when(is_fraud == 1, place), "max"),
+            ScanAgg("prior_live_max", F.col("unix_time"), "max", before=True),
+        ],
+    )
 
 
 def enrich_live(live: DataFrame, model: MarkovModel) -> DataFrame:
-    """Attaches the card's amount band for the category, velocity band, last
-    training time and seed states (empty when the card is untrained)."""
-    feats = model.card_features()
-    joined = live.join(feats, "cc_num", "left")
+    """Attaches the card's amount bands, the band for the row's category, velocity
+    band, last training time and seed states (empty when the card is untrained)."""
+    joined = live.join(model.card_features(), "cc_num", "left")
     band = F.when(F.col("category").isNotNull(), F.try_element_at(F.col("amount_bands"), F.col("category")))
     return joined.withColumn("_band", band).select(
         *live.columns,
         F.col("_band.low").alias("amt_low"),
         F.col("_band.high").alias("amt_high"),
-        "vel_low", "vel_high", "last_unix_time",
+        "amount_bands", "vel_low", "vel_high", "last_unix_time",
         F.coalesce(F.col("seed_states"), F.array().cast("array<string>")).alias("seed_states"),
     )
 
 
-def encode_live(enriched: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
-    """Gap from the previous live row (or the last training time) and the state."""
-    prev = with_previous(enriched, ["cc_num"], "rn", ["unix_time"], plain=plain)
-    gap = F.col("unix_time") - F.coalesce(F.col("prev_unix_time"), F.col("last_unix_time"))
-    code = state_code(
-        amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high")),
-        hour_letter(F.col("trans_time"), cfg),
-        velocity_letter(gap, F.col("vel_low"), F.col("vel_high")),
-    )
-    return prev.withColumns({"gap": gap, "state_code": code})
-
-
-def state_windows(encoded: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, plain: bool = False) -> DataFrame:
-    """Adds ``window``: the row's state and up to four before it in the card's
-    sequence of seed states then live states, oldest first."""
-    n = cfg.window
-    with_live = with_trailing(encoded, ["cc_num"], "rn", ["state_code"], n, "_live", plain)
-    # The seeds come before the first live state, so the window is the last n
-    # states of seeds followed by the row's trailing live states.
-    seq = F.concat(F.col("seed_states"), F.transform("_live", lambda x: x["state_code"]))
-    start = F.greatest(F.size(seq) - F.lit(n - 1), F.lit(1))
-    return with_live.withColumn("window", F.slice(seq, start, n)).drop("_live")
-
-
-def attach_matrices(rows: DataFrame, model: MarkovModel, n_profiles: int | None = None) -> DataFrame:
-    """Adds ``card_probs`` and ``profile_probs`` (packed matrices, null when untrained).
+def state_windows(enriched: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Adds ``state_code`` and ``window``: the row's state and up to four before it in
+    the card's sequence of seed states then live states, oldest first.
 
-    Segment matrices are few and are broadcast once their number is known to
-    be small (``n_profiles`` from training, else counted here); card matrices
-    join by shuffle on the card number.
+    The states of the row and of the live rows before it are encoded from
+    ``recent``. A gap is measured from the card's previous live row, or for its
+    first one from the last training time.
+    """
+    size = F.size("recent")
+    codes = []
+    for back in reversed(range(cfg.window)):
+        row = F.get(F.col("recent"), size - F.lit(1 + back))
+        before = F.get(F.col("recent"), size - F.lit(2 + back))
+        band = F.when(row["category"].isNotNull(), F.try_element_at(F.col("amount_bands"), row["category"]))
+        gap = row["unix_time"] - F.coalesce(before["unix_time"], F.col("last_unix_time"))
+        codes.append(state_code(
+            amount_letter(row["amt"], band["low"], band["high"]),
+            hour_letter(row["trans_time"], cfg),
+            velocity_letter(gap, F.col("vel_low"), F.col("vel_high")),
+        ))
+    coded = enriched.withColumn("_codes", F.array(*codes))
+    live_states = latest(F.col("_codes"), F.least(F.col("rn"), F.lit(cfg.window)).cast("int"))
+    return coded.withColumns({
+        "state_code": F.get("_codes", F.lit(cfg.window - 1)),
+        "window": latest(F.concat("seed_states", live_states), cfg.window),
+    }).drop("_codes", "amount_bands")
+
+
+def score_windows(rows: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Adds window_complete, card_miss, profile_miss, p_card, p_profile, score and alert.
+
+    ``p_card`` and ``p_profile`` are the probabilities of the latest transition. The
+    joined maps hold only counted transitions and are dropped again here.
     """
-    packed = model.packed()
-    cards = packed.filter(F.col("level") == LEVEL_CARD).select(
+    probs = step_probs(model.transition_counts)
+    cards = probs.filter(F.col("level") == LEVEL_CARD).select(
         F.col("entity").alias("cc_num"), F.col("probs").alias("card_probs")
     )
-    profiles = packed.filter(F.col("level") == LEVEL_PROFILE).select(
+    profiles = probs.filter(F.col("level") == LEVEL_PROFILE).select(
         F.col("entity").alias("profile"), F.col("probs").alias("profile_probs")
     )
-    if n_profiles is None:
-        profiles = broadcast_if_small(profiles)
-    elif n_profiles <= BROADCAST_ROW_LIMIT:
-        profiles = F.broadcast(profiles)
-    return rows.join(cards, "cc_num", "left").join(profiles, "profile", "left")
-
-
-def miss_scores(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
-    """Adds window_complete, card_miss, profile_miss, score and alert."""
+    joined = rows.join(cards, "cc_num", "left").join(profiles, "profile", "left")
     n = cfg.window
-    complete = F.coalesce(F.size("window") == F.lit(n), F.lit(False))
-    misses = rows.withColumns({
-        "window_complete": complete,
-        "card_miss": F.when(complete, window_miss(F.col("window"), F.col("card_probs"), n - 1)).otherwise(F.lit(0.0)),
-        "profile_miss": F.when(complete, window_miss(F.col("window"), F.col("profile_probs"), n - 1)).otherwise(
-            F.lit(0.0)
-        ),
-    })
+    window = F.col("window")
+    complete = F.coalesce(F.size(window) == F.lit(n), F.lit(False))
+    added = {"window_complete": complete}
+    for level in ("card", "profile"):
+        p = F.col(f"{level}_probs")
+        added[f"{level}_miss"] = F.when(complete, window_miss(window, p, n - 1)).otherwise(F.lit(0.0))
+        added[f"p_{level}"] = F.when(
+            F.size(window) >= 2, step_prob(p, F.try_element_at(window, F.lit(-2)), F.try_element_at(window, F.lit(-1)))
+        )
+    scored = joined.withColumns(added).drop("card_probs", "profile_probs")
     score = blend(F.col("card_miss"), F.col("profile_miss"), cfg)
-    return misses.withColumns({"score": score, "alert": score >= F.lit(cfg.alert_threshold)})
+    return scored.withColumns({"score": score, "alert": score >= F.lit(cfg.alert_threshold)})
 
 
 def score_live(
-    live: DataFrame,
-    model: MarkovModel,
-    cfg: ModelConfig = DEFAULT_MODEL,
-    scan: ScanConfig = DEFAULT_SCAN,
-    plain: bool = False,
+    live: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN
 ) -> DataFrame:
     """Scores typed live rows (with partition, offset and arrival_ts) against ``model``."""
-    positioned = live_positions(live, scan, plain)
-    encoded = encode_live(enrich_live(positioned, model), cfg, plain)
-    windowed = state_windows(encoded, cfg, plain)
-    return miss_scores(attach_matrices(windowed, model), cfg)
+    return score_windows(state_windows(enrich_live(live_sequence(live, cfg, scan), model), cfg), model, cfg)
 
 
 SCORE_COLUMNS = [
@@ -138,18 +134,9 @@ SCORE_COLUMNS = [
 def transition_probs(scored: DataFrame) -> DataFrame:
     """For each live row with a state before it: that transition's probability
     under the card's and the segment's matrix."""
-    w = F.col("window")
-    has_prev = F.size(w) >= 2
-    frm = F.element_at(w, -2)
-    to = F.element_at(w, -1)
-
-    def lookup(probs):
-        m = F.coalesce(probs, uniform_matrix())
-        return F.element_at(m, state_index(frm) * F.lit(N_STATES) + state_index(to) + F.lit(1))
-
-    return scored.filter(has_prev).select(
-        "partition", "offset", frm.alias("from_state"), to.alias("to_state"),
-        lookup(F.col("card_probs")).alias("p_card"), lookup(F.col("profile_probs")).alias("p_profile"),
+    return scored.filter(F.size("window") >= 2).select(
+        "partition", "offset", F.element_at("window", -2).alias("from_state"),
+        F.element_at("window", -1).alias("to_state"), "p_card", "p_profile",
     )
 
 
@@ -164,14 +151,10 @@ def model_exceedances(scored: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> Da
     return card.unionByName(prof)
 
 
-def late_arrivals(encoded: DataFrame, scan: ScanConfig = DEFAULT_SCAN, plain: bool = False) -> DataFrame:
+def late_arrivals(enriched: DataFrame) -> DataFrame:
     """Live rows older than the card's newest earlier row (training or live)."""
-    prior = prefix_scan(
-        encoded, ["cc_num"], ["rn"], None if plain else position_bucket(F.col("rn")),
-        [ScanAgg("prior_live_max", F.col("unix_time"), "max")], exclusive=True,
-    )
     prior_max = F.greatest(F.col("prior_live_max"), F.col("last_unix_time"))
-    return prior.withColumn("prior_max", prior_max).filter(F.col("unix_time") < F.col("prior_max")).select(
+    return enriched.withColumn("prior_max", prior_max).filter(F.col("unix_time") < F.col("prior_max")).select(
         "partition", "offset", "cc_num", "unix_time", "prior_max",
         (F.col("prior_max") - F.col("unix_time")).alias("lateness"),
     )

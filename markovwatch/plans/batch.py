@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import evaluation, scoring
 from ..operators.model import MarkovModel
-from ..operators.ordering import small_groups
 from ..runtime import materialize
 from ..sources import lines
 from ..sources.tables import read_table
 from .training import TrainingRun, train
 
+EVALUATED_COLUMNS = [
+    "partition", "offset", "arrival_ts", "cc_num", "profile", "rn", "trans_num", "is_fraud", "score", "alert",
+    "recent_ids", "truth", "last_fraud", "window_start",
+]
+
 
 class FraudJob:
     """Training and scoring over one folder of input tables.
@@ -61,55 +65,36 @@ class FraudJob:
 
     @cached_property
     def live(self) -> DataFrame:
-        """Typed live messages that parse, with their topic position and arrival time."""
-        return lines.parse_transactions(self.table("live_feed"), keep_arrival=True)
-
-    @cached_property
-    def small_cards(self) -> bool:
-        """Whether every card's live rows fit one task (one small aggregate)."""
-        return small_groups(self.live, ["cc_num"], self.scan.group_limit)
+        """Typed live messages that parse, with their topic position and arrival time, stored once."""
+        return materialize(lines.parse_transactions(self.table("live_feed"), keep_arrival=True), "live_rows")
 
     @cached_property
-    def positioned(self) -> DataFrame:
-        return materialize(
-            scoring.live_positions(self.live, self.scan, self.small_cards), "live_positions", not self.small_cards
-        )
+    def sequenced(self) -> DataFrame:
+        return scoring.live_sequence(self.live, self.cfg, self.scan)
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return scoring.enrich_live(self.positioned, self.model)
-
-    @cached_property
-    def encoded(self) -> DataFrame:
-        return materialize(
-            scoring.encode_live(self.enriched, self.cfg, self.small_cards), "live_states", not self.small_cards
-        )
+        return scoring.enrich_live(self.sequenced, self.model)
 
     @cached_property
     def scored(self) -> DataFrame:
-        windowed = scoring.state_windows(self.encoded, self.cfg, self.small_cards)
-        n_profiles = self.training.n_profiles if self._model is None else None
-        out = scoring.miss_scores(scoring.attach_matrices(windowed, self.model, n_profiles), self.cfg)
-        return materialize(out, "scored_live", not self.small_cards)
+        """Scored live rows with their recent ids, truth and latest fraud."""
+        windowed = scoring.state_windows(self.enriched, self.cfg)
+        return evaluation.recent_windows(scoring.score_windows(windowed, self.model, self.cfg), self.cfg)
 
     @cached_property
-    def progressed(self) -> DataFrame:
-        """Scored rows with recent ids, truth, last fraud position and fraud lists."""
-        base = evaluation.recent_windows(self.scored, self.cfg, self.small_cards)
-        return materialize(
-            evaluation.with_fraud_progress(base, self.cfg, self.small_cards), "fraud_progress", not self.small_cards
-        )
+    def live_windows(self) -> DataFrame:
+        """Recent ids and truth of the live rows; needs neither model nor history."""
+        return evaluation.recent_windows(self.sequenced, self.cfg)
 
     @cached_property
-    def live_windows(self) -> DataFrame:
-        """Recent ids, truth and fraud ids of the live rows; needs neither model nor history."""
-        base = evaluation.recent_windows(self.positioned, self.cfg, self.small_cards)
-        progress = evaluation.with_fraud_progress(base, self.cfg, self.small_cards)
-        return evaluation.detect(progress, F.lit(False), ["cc_num"], self.cfg, self.small_cards)
+    def scored_windows(self) -> DataFrame:
+        """What evaluation reads of the scored rows, stored once."""
+        return materialize(self.scored.select(*EVALUATED_COLUMNS), "scored_windows")
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        return evaluation.detect(self.progressed, F.col("alert"), ["cc_num"], self.cfg, self.small_cards)
+        return evaluation.detect(self.scored_windows)
 
     def score_columns(self) -> DataFrame:
         return self.scored.select(*scoring.SCORE_COLUMNS)

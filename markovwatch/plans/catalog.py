@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, SWEEP_THRESHOLDS
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
-from ..operators.ordering import global_positions, small_groups, time_bucket, with_positions
+from ..operators.ordering import global_positions, time_bucket, with_positions
 from ..runtime import current_version, materialize, output_path, store_version, stored_path
 from ..sources import alerts as alert_src
 from ..sources import lines
@@ -40,26 +40,18 @@ def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
     return features.training_rows(read_table(spark, folder, "card_tx"))
 
 
-def _small_cards(df: DataFrame) -> bool:
-    return small_groups(df, ["cc_num"], DEFAULT_SCAN.group_limit)
-
-
-def _gaps(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
-    rows = _train_rows(spark, folder).select("cc_num", "trans_num", "unix_time")
-    small = _small_cards(rows)
-    return features.with_gaps(features.with_card_order(rows, plain=small), small), small
+def _gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return features.with_gaps(_train_rows(spark, folder).select("cc_num", "trans_num", "unix_time"))
 
 
 def previous_tx_time(spark: SparkSession, folder: str) -> DataFrame:
     """Each training row with the time of the card's previous training row."""
-    g, _ = _gaps(spark, folder)
-    return g.select("cc_num", "trans_num", "unix_time", "lag_time")
+    return _gaps(spark, folder).select("cc_num", "trans_num", "unix_time", "lag_time")
 
 
 def time_since_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds since the card's previous training row; 100000 for its first."""
-    g, _ = _gaps(spark, folder)
-    return g.select(
+    return _gaps(spark, folder).select(
         "cc_num", "trans_num",
         F.coalesce(F.col("gap"), F.lit(DEFAULT_MODEL.first_gap_placeholder).cast("bigint")).alias("time_since"),
     )
@@ -72,13 +64,12 @@ def amount_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def velocity_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap and exact 10th/90th percentile gaps per card."""
-    g, small = _gaps(spark, folder)
-    return features.velocity_bounds(g, plain=small)
+    return features.velocity_bounds(materialize(_gaps(spark, folder), "gaps"))
 
 
 def velocity_bounds_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Mean gap and approximate 10th/90th percentile gaps per card (mergeable sketch)."""
-    return features.velocity_bounds_approx(_gaps(spark, folder)[0])
+    return features.velocity_bounds_approx(_gaps(spark, folder))
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,8 +114,7 @@ def join_amount_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def join_velocity_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows with their card's velocity band (null when the card has none)."""
     rows = _train_rows(spark, folder)
-    g, small = _gaps(spark, folder)
-    b = features.velocity_bounds(g, plain=small)
+    b = features.velocity_bounds(materialize(_gaps(spark, folder), "gaps"))
     return rows.join(b, "cc_num", "left").select("cc_num", "trans_num", "unix_time", "low", "high")
 
 
@@ -145,12 +135,12 @@ def card_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's training states in time order across its cards."""
-    return FraudJob(spark, folder).training.profile_sequences.select("profile", "seq", "cc_num", "state_code")
+    return mdl.profile_sequences(FraudJob(spark, folder).training.sequences)
 
 
 def state_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each training state paired with the one before it, per card and per segment."""
-    return FraudJob(spark, folder).training.transitions
+    return mdl.state_transitions(FraudJob(spark, folder).training.sequences)
 
 
 def transition_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,15 +172,12 @@ def last_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_state_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every full window of five consecutive training states of each card."""
-    run = FraudJob(spark, folder).training
-    return mdl.sliding_windows(run.states.select("cc_num", "seq", "state_code"), "cc_num", plain=run.small_cards)
+    return mdl.sliding_windows(mdl.card_sequences(_states(spark, folder)), "cc_num")
 
 
 def profile_sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every full window of five consecutive states of each segment's sequence."""
-    run = FraudJob(spark, folder).training
-    prof = run.profile_sequences.select("profile", "seq", "state_code")
-    return mdl.sliding_windows(prof, "profile", plain=run.small_profiles)
+    return mdl.sliding_windows(mdl.profile_sequences(FraudJob(spark, folder).training.sequences), "profile")
 
 
 def model_key_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +221,7 @@ def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_key_time(spark: SparkSession, folder: str) -> DataFrame:
     """Position of every transaction within its card by time, then transaction number."""
     tx = read_table(spark, folder, "card_tx").select("cc_num", "trans_num", "unix_time")
-    bucket = None if _small_cards(tx) else time_bucket(F.col("unix_time"), DEFAULT_SCAN.event_bucket_seconds)
+    bucket = time_bucket(F.col("unix_time"), DEFAULT_SCAN.key_slice_seconds)
     return with_positions(tx, ["cc_num"], ["unix_time", "trans_num"], bucket).select(
         "cc_num", "seq", "trans_num", "unix_time"
     )
@@ -298,8 +285,7 @@ def model_exceedances(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_report(spark: SparkSession, folder: str) -> DataFrame:
     """Who, where, how much, when, label, recent ids, window and both scores per live row."""
-    job = FraudJob(spark, folder)
-    return job.progressed.select(
+    return FraudJob(spark, folder).scored.select(
         "partition", "offset", "first", "last", "merchant", "category", "amt", "unix_time", "is_fraud",
         "recent_ids", "window", "card_miss", "profile_miss",
     )
@@ -307,8 +293,7 @@ def score_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Live rows older than a transaction of the same card seen before them."""
-    job = FraudJob(spark, folder)
-    return scoring.late_arrivals(job.enriched, plain=job.small_cards)
+    return scoring.late_arrivals(FraudJob(spark, folder).enriched)
 
 
 def format_event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,8 +343,8 @@ def recent_tx_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_fraud_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of the card's last five fraud-labelled live rows up to each live row."""
-    e = FraudJob(spark, folder).live_windows
-    return e.select(
+    live = FraudJob(spark, folder).live_windows.select("partition", "offset", "cc_num", "rn", "trans_num", "is_fraud")
+    return evaluation.with_fraud_ids(materialize(live, "live_windows")).select(
         "partition", "offset", F.coalesce(F.col("fraud_ids"), F.array().cast("array<string>")).alias("fraud_ids")
     )
 
@@ -381,7 +366,7 @@ def window_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def caught_fraud_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud ids in the current window that the card's last alert already covered."""
-    e = FraudJob(spark, folder).evaluated
+    e = evaluation.with_fraud_ids(materialize(FraudJob(spark, folder).evaluated, "evaluated"))
     return e.select("partition", "offset", evaluation.caught_ids(e).alias("caught_ids"))
 
 
@@ -405,8 +390,7 @@ def running_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Detection counts and rates at several alert thresholds."""
-    job = FraudJob(spark, folder)
-    return evaluation.threshold_sweep(job.progressed, SWEEP_THRESHOLDS, plain=job.small_cards)
+    return evaluation.threshold_sweep(FraudJob(spark, folder).scored_windows, SWEEP_THRESHOLDS)
 
 
 # ---------------------------------------------------------------- raw lines

@@ -18,22 +18,16 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import features, model as mdl
 from ..sources import lines
-from ..operators.ordering import group_stats
 from ..runtime import current_version, keep, materialize, store_version
 
 
 @dataclass
 class TrainingRun:
-    """A trained model together with the intermediate tables that produced it."""
+    """A trained model together with the stored tables that it was counted from."""
 
     model: mdl.MarkovModel
     states: DataFrame
-    profile_sequences: DataFrame
     sequences: DataFrame
-    transitions: DataFrame
-    small_cards: bool = False
-    small_profiles: bool = False
-    n_profiles: int | None = None
 
 
 STATE_COLUMNS = [
@@ -44,44 +38,29 @@ STATE_COLUMNS = [
 
 
 def train(
-    tx: DataFrame,
-    cfg: ModelConfig = DEFAULT_MODEL,
-    scan: ScanConfig = DEFAULT_SCAN,
-    exact_percentiles: bool = True,
-    persist: bool = True,
+    tx: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN, exact_percentiles: bool = True
 ) -> TrainingRun:
-    """Learns the model from a typed transaction table (all rows; fraud is filtered here)."""
-    hold = keep if persist else (lambda df: df)
-    store = materialize if persist else (lambda df, name, needed=True: df)
-    rows = features.training_rows(tx)
-    # One small aggregate each proves whether every card and every segment can
-    # be ordered within one task; otherwise their rows are split into buckets.
-    stats = group_stats(rows, ["cc_num", "profile"])
-    small_cards = stats.largest["cc_num"] <= scan.group_limit
-    small_profiles = stats.largest["profile"] <= scan.group_limit
-    # Bucketed scans read their input twice, so their results are stored to
-    # keep later plans small; plain windows need no such cut.
-    cut = not (small_cards and small_profiles)
-    ordered = store(features.ordered_training_rows(rows, scan, small_cards), "ordered_training_rows", cut)
-    amt_b = hold(features.amount_bounds(ordered, cfg))
-    vel_b = hold(
-        features.velocity_bounds(ordered, cfg, scan, small_cards) if exact_percentiles
+    """Learns the model from a typed transaction table (all rows; fraud is filtered here).
+
+    The ordered rows, their states and the sequences are stored once each;
+    everything else is counted from them, not from the history.
+    """
+    ordered = materialize(features.ordered_training_rows(features.training_rows(tx), scan), "ordered_training_rows")
+    amt_b = features.amount_bounds(ordered, cfg)
+    vel_b = keep(
+        features.velocity_bounds(ordered, cfg, scan) if exact_percentiles
         else features.velocity_bounds_approx(ordered, cfg)
     )
-    states = store(
-        features.apply_letters(ordered, amt_b, vel_b, cfg).select(*STATE_COLUMNS), "training_states", cut
-    )
-    prof = store(mdl.profile_sequences(states, scan, small_profiles), "profile_sequences", cut)
-    seqs = mdl.level_sequences(states, prof)
-    trans = hold(mdl.state_transitions(seqs, small_cards and small_profiles))
+    states = materialize(features.apply_letters(ordered, amt_b, vel_b, cfg).select(*STATE_COLUMNS), "training_states")
+    sequences = materialize(mdl.level_sequences(states, scan), "state_sequences")
     model = mdl.MarkovModel(
         amount_bounds=amt_b,
         velocity_bounds=vel_b,
-        card_summary=hold(mdl.card_summary(states)),
-        last_states=hold(mdl.last_states(seqs, cfg.seed_states)),
-        transition_counts=hold(mdl.transition_counts(trans)),
+        card_summary=mdl.card_summary(states),
+        last_states=mdl.last_states(sequences, cfg.seed_states),
+        transition_counts=keep(mdl.transition_counts(mdl.state_transitions(sequences))),
     )
-    return TrainingRun(model, states, prof, seqs, trans, small_cards, small_profiles, stats.groups["profile"])
+    return TrainingRun(model, states, sequences)
 
 
 def training_rows_from_lines(tx_lines: DataFrame) -> DataFrame:

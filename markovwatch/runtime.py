@@ -54,13 +54,14 @@ def store_version(spark: SparkSession, path: str, tables: dict[str, DataFrame])
     """Writes tables as a new version under ``path`` and makes it the current one; returns the version's folder.
 
     The last step adds one row to the list of versions, which either happens
-    or does not, so readers never see a mix of two versions.
+    or does not, so readers never see a mix of two versions. Every run adds its
+    row in a folder of its own, so runs at the same time do not disturb each other.
     """
     version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
     for name, df in tables.items():
         df.write.parquet(f"{version}/{name}")
-    row = [(time.time_ns(), version)]
-    spark.createDataFrame(row, "stored_at bigint, folder string").coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/versions")
+    row = spark.createDataFrame([(time.time_ns(), version)], "stored_at bigint, folder string").coalesce(1)
+    row.write.parquet(f"{path.rstrip('/')}/versions/run={uuid.uuid4().hex}")
     return version
 
 
@@ -69,16 +70,12 @@ def current_version(spark: SparkSession, path: str) -> str:
     return spark.read.parquet(f"{path.rstrip('/')}/versions").agg(F.max_by("folder", "stored_at")).first()[0]
 
 
-def materialize(df: DataFrame, name: str, needed: bool = True) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once under the checkpoint folder and returns the table read back.
 
     Later steps start from the stored files: their plans stay small, and a
-    lost executor re-reads files instead of replaying the steps before. With
-    ``needed`` false (short plans over small key groups) ``df`` is returned as is
-    and Spark plans the whole job at once, reusing shared shuffles.
+    lost executor re-reads files instead of replaying the steps before.
     """
-    if not needed:
-        return df
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("error").parquet(path)

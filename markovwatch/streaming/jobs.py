@@ -5,7 +5,7 @@ own checkpoint, so a stop and restart neither loses nor repeats a message.
 
 * ``start_scoring``: live messages -> typed rows -> stream-static join of the
   card's bands and seeds -> per-card sequence state -> stream-static join of
-  the packed matrices -> scores and alerts. Rejected messages go to their own
+  the transition probabilities -> scores and alerts. Rejected messages go to their own
   sink.
 * ``start_publishing``: alerted rows of the scored sink -> alert records keyed
   by card number (a file sink here, or Kafka).
@@ -32,7 +32,7 @@ from ..functions.letters import amount_letter, hour_letter
 from ..functions.text import alert_header, alert_line_from_message, alert_log_line
 from ..operators import evaluation
 from ..operators.model import LEVEL_PROFILE, MarkovModel
-from ..operators.scoring import attach_matrices, enrich_live, miss_scores
+from ..operators.scoring import enrich_live, score_windows
 from ..sources import alerts as alert_src
 from ..sources import lines
 from . import state
@@ -99,12 +99,6 @@ def sequenced_stream(messages: DataFrame, model: MarkovModel, cfg: ModelConfig =
     )
 
 
-def scores_of(sequenced: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL,
-              n_profiles: int | None = None) -> DataFrame:
-    """Scores of sequenced rows: stream-static joins of the packed matrices, then the miss expressions."""
-    return miss_scores(attach_matrices(sequenced, model, n_profiles), cfg).drop("card_probs", "profile_probs")
-
-
 def start_scoring(messages: DataFrame, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL,
                   available_now: bool = True) -> list[StreamingQuery]:
     """Sequenced rows to sink 'sequenced'; malformed messages to 'rejected_messages'.
@@ -120,10 +114,10 @@ def start_scoring(messages: DataFrame, model: MarkovModel, layout: StreamLayout,
 
 
 def start_scores(spark: SparkSession, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL,
-                 n_profiles: int | None = None, available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True) -> StreamingQuery:
     """Scores and alerts of the sequenced sink, to sink 'scored'."""
     sequenced = sink_stream(spark, layout, "sequenced")
-    return _start(scores_of(sequenced, model, cfg, n_profiles), layout, "scored", available_now)
+    return _start(score_windows(sequenced, model, cfg), layout, "scored", available_now)
 
 
 def sink_stream(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:

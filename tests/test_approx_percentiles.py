@@ -10,7 +10,7 @@ from markovwatch.plans import catalog
 def test_ranks_within_tolerance(spark, sf001):
     approx = {r.cc_num: r for r in catalog.velocity_bounds_approx(spark, sf001).collect()}
     exact = {r.cc_num: r for r in catalog.velocity_bounds(spark, sf001).collect()}
-    gaps, _ = catalog._gaps(spark, sf001)
+    gaps = catalog._gaps(spark, sf001)
     per_card: dict[str, list[int]] = {}
     for r in gaps.filter(F.col("gap").isNotNull()).select("cc_num", "gap").collect():
         per_card.setdefault(r.cc_num, []).append(r.gap)

@@ -1,31 +1,34 @@
-"""Forcing the bucketed scans (as for a hot key) gives the same results as plain windows."""
+"""How finely a key's rows are sliced never changes a result."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
 from markovwatch.config import ScanConfig
 from markovwatch.plans.batch import FraudJob
 
-# A group limit of 0 treats every card and segment as hot; one-minute buckets
-# with one-minute arrival slices split every key into many ordered pieces.
-HOT = ScanConfig(event_bucket_seconds=60, arrival_bucket_seconds=60, group_limit=0)
+# Slices so wide that each key has one, and so narrow that few hold two rows.
+WIDE = ScanConfig(key_slice_seconds=10 ** 9, key_slice_offsets=10 ** 9)
+NARROW = ScanConfig(key_slice_seconds=60, key_slice_offsets=7)
 
 
-def test_training_and_scoring_agree(spark, sf0001):
-    plain = FraudJob(spark, sf0001)
-    hot = FraudJob(spark, sf0001, scan=HOT)
-    assert not hot.small_cards and plain.small_cards
-    assert rows_of(hot.model.transition_counts) == rows_of(plain.model.transition_counts)
-    assert rows_of(hot.model.velocity_bounds) == rows_of(plain.model.velocity_bounds)
-    assert rows_of(hot.model.last_states) == rows_of(plain.model.last_states)
-    assert rows_of(hot.score_columns()) == rows_of(plain.score_columns())
+@pytest.fixture(scope="module")
+def jobs(spark, sf0001):
+    return FraudJob(spark, sf0001, scan=WIDE), FraudJob(spark, sf0001, scan=NARROW)
 
 
-def test_evaluation_agrees(spark, sf0001):
-    cols = ["partition", "offset", "rn", "truth", "detected", "carried", "alert_ids", "fraud_ids"]
-    plain = FraudJob(spark, sf0001).evaluated.select(*cols)
-    hot = FraudJob(spark, sf0001, scan=HOT).evaluated.select(*cols)
-    assert rows_of(hot) == rows_of(plain)
-    assert plain.filter(F.col("truth") == 1).count() > 0
+def test_training_and_scoring_agree(jobs):
+    wide, narrow = jobs
+    assert rows_of(narrow.model.transition_counts) == rows_of(wide.model.transition_counts)
+    assert rows_of(narrow.model.velocity_bounds) == rows_of(wide.model.velocity_bounds)
+    assert rows_of(narrow.model.last_states) == rows_of(wide.model.last_states)
+    assert rows_of(narrow.score_columns()) == rows_of(wide.score_columns())
+
+
+def test_evaluation_agrees(jobs):
+    cols = ["partition", "offset", "rn", "truth", "detected", "carried", "alert_ids"]
+    wide, narrow = (job.evaluated.select(*cols) for job in jobs)
+    assert rows_of(narrow) == rows_of(wide)
+    assert wide.filter(F.col("truth") == 1).count() > 0

@@ -55,7 +55,7 @@ def test_live_letters_for_band_edges_and_new_category(spark):
                                     (121.0, "shopping_pos"), (5000.0, "travel_net")])
     ]
     job = FraudJob(spark, None, tables={"card_tx": train, "live_feed": live_frame(spark, live_rows)})
-    got = [r.state_code[0] for r in sorted(job.encoded.collect(), key=lambda r: r.rn)]
+    got = [r.state_code[0] for r in sorted(job.scored.collect(), key=lambda r: r.rn)]
     assert got == ["L", "N", "N", "H", "N"]
 
 

@@ -1,4 +1,4 @@
-"""The bucketed scans agree with plain windows over whole keys."""
+"""The sliced scans agree with plain windows over whole keys."""
 
 from __future__ import annotations
 
@@ -9,9 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from markovwatch.operators.ordering import (
-    ScanAgg, prefix_scan, time_bucket, trailing_lists, with_positions, with_previous,
-)
+from markovwatch.operators.ordering import ScanAgg, prefix_scan, time_bucket, with_positions
 
 
 def _frame(spark, rows):
@@ -64,7 +62,7 @@ def test_running_aggregates_match_windows(spark, seed, width):
 
 def test_exclusive_scan_leaves_out_current_row(spark):
     df = _frame(spark, _random_rows(7, 150))
-    got = prefix_scan(df, ["k"], ["t", "id"], time_bucket(F.col("t"), 2), [ScanAgg("mx", F.col("v"), "max")], True)
+    got = prefix_scan(df, ["k"], ["t", "id"], time_bucket(F.col("t"), 2), [ScanAgg("mx", F.col("v"), "max", before=True)])
     w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("id", F.max("v").over(w).alias("mx"))
     assert sorted(tuple(r) for r in got.select("id", "mx").collect()) == sorted(tuple(r) for r in want.collect())
@@ -76,16 +74,28 @@ def test_global_scan_without_keys(spark):
     assert sorted(r.s for r in got.collect()) == list(range(1, 201))
 
 
-def test_previous_and_trailing_lists(spark):
-    df = _frame(spark, _random_rows(5, 200))
-    pos = with_positions(df, ["k"], ["t", "id"], time_bucket(F.col("t"), 4))
-    prev = with_previous(pos, ["k"], "seq", ["id"])
+@settings(max_examples=5, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=1, max_value=60))
+def test_previous_row_and_last_rows_cross_slices(spark, seed, width):
+    df = _frame(spark, _random_rows(seed, 150))
+    got = prefix_scan(
+        df, ["k"], ["t", "id"], time_bucket(F.col("t"), width),
+        [
+            ScanAgg("previous", F.struct("id"), "last", before=True),
+            ScanAgg("last_five", F.col("id"), "tail", size=5),
+            ScanAgg("two_before", F.col("id"), "tail", before=True, size=2),
+        ],
+    )
     w = Window.partitionBy("k").orderBy("t", "id")
-    want = {r.id: r.p for r in df.select("id", F.lag("id").over(w).alias("p")).collect()}
-    assert {r.id: r.prev_id for r in prev.collect()} == want
-
-    lists = trailing_lists(pos, ["k"], "seq", ["id"], 5, "seq").join(pos.select("k", "seq", "id"), ["k", "seq"])
-    got = {r.id: [x["id"] for x in r["items"]] for r in lists.collect()}
-    frame = w.rowsBetween(-4, 0)
-    want = {r.id: list(r.ids) for r in df.select("id", F.collect_list("id").over(frame).alias("ids")).collect()}
-    assert got == want
+    want = df.select(
+        "id", F.lag("id").over(w), F.collect_list("id").over(w.rowsBetween(-4, 0)),
+        F.collect_list("id").over(w.rowsBetween(-2, -1)),
+    )
+    got = got.select("id", "previous.id", "last_five", "two_before")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_rows_without_an_order_value_come_first(spark):
+    df = _frame(spark, [("a", 9, "x", 1, 0), ("a", None, "y", 1, 0), ("a", 1, "z", 1, 0)])
+    got = with_positions(df, ["k"], ["t", "id"], time_bucket(F.col("t"), 2))
+    assert {r.id: r.seq for r in got.collect()} == {"y": 1, "z": 2, "x": 3}

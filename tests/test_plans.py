@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from markovwatch.config import ScanConfig
+from markovwatch.operators.model import level_sequences
 from markovwatch.plans import catalog
 from markovwatch.plans.batch import FraudJob
 
@@ -27,20 +27,21 @@ def test_no_python_and_no_unpartitioned_window(spark, sf0001, job):
 
 
 def test_hot_keys_are_never_windowed_by_the_key_alone(spark, sf0001):
-    hot = FraudJob(spark, sf0001, scan=ScanConfig(group_limit=0))
-    plan = _plan(hot.evaluated) + _plan(hot.training.model.transition_counts)
+    job = FraudJob(spark, sf0001)
+    states = job.training.states
+    plan = _plan(job.evaluated) + _plan(job.scored) + _plan(level_sequences(states))
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
     assert windows
     for keys, order in windows:
         names = [k.split("#")[0].strip() for k in keys.split(",")]
-        # Row-level windows carry a bucket key next to the card or segment; a
-        # window over the key alone may only scan the small per-bucket totals.
+        # Row-level windows carry a slice next to the card or segment; a window
+        # over the key alone may only scan the small per-slice summaries.
         if names in (["cc_num"], ["profile"], ["level", "entity"]):
             assert order.startswith("_scan_bucket"), f"row window over the key alone: {keys} {order}"
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
-    plan = _plan(catalog.train_model(spark, sf0001))
+    plan = _plan(catalog.time_since_previous(spark, sf0001))
     assert "PushedFilters: [IsNotNull(is_fraud), EqualTo(is_fraud,0), IsNotNull(category)" in plan
     for scan in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         assert "merchant" not in scan and "street" not in scan
