@@ -86,7 +86,6 @@ def velocity_bounds(
     hold all gaps of a busy card.
     """
     g = gaps.filter(F.col("gap").isNotNull())
-    mean = g.groupBy("cc_num").agg(F.avg("gap").cast("double").alias("mean_gap"))
     counts = g.groupBy("cc_num", "gap").agg(F.count(F.lit(1)).alias("c"))
     cum = prefix_scan(
         counts, ["cc_num"], ["gap"], time_bucket(F.col("gap"), scan.key_slice_seconds),
@@ -96,11 +95,11 @@ def velocity_bounds(
     ranked = cum.withColumn(
         "k_low", F.floor((n * F.lit(cfg.velocity_low_tenths) + F.lit(9)) / F.lit(10))
     ).withColumn("k_high", F.floor((n * F.lit(cfg.velocity_high_tenths) + F.lit(9)) / F.lit(10)))
-    picks = ranked.groupBy("cc_num").agg(
+    return ranked.groupBy("cc_num").agg(
+        (F.sum(F.col("gap").cast("double") * F.col("c")) / F.sum("c")).alias("mean_gap"),
         _exact_rank_value(ranked, "k_low").cast("double").alias("low"),
         _exact_rank_value(ranked, "k_high").cast("double").alias("high"),
     )
-    return mean.join(picks, "cc_num").select("cc_num", "mean_gap", "low", "high")
 
 
 def velocity_bounds_approx(gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:

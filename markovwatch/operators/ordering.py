@@ -49,9 +49,9 @@ class ScanAgg:
     size: int = 1
 
 
-def latest(items: Column, n: int) -> Column:
+def latest(items: Column, n: int | Column) -> Column:
     """The last ``n`` elements of an array, or all if it has fewer."""
-    return F.slice(items, F.greatest(F.size(items) - F.lit(n - 1), F.lit(1)), n)
+    return F.reverse(F.slice(F.reverse(items), 1, n))
 
 
 def _running(agg: ScanAgg, value: Column, ordered, last_row: int) -> Column:
