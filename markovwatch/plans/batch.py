@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import evaluation, scoring
