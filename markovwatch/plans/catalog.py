@@ -31,9 +31,7 @@ def train_model(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: level, entity, from_state, to_state, n.
     """
-    path = stored_path(spark, "model")
-    training.write_model(FraudJob(spark, folder).model, path)
-    return training.read_model(spark, path).transition_counts
+    return training.store_model(FraudJob(spark, folder).model, stored_path(spark, "model")).transition_counts
 
 
 def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,9 +454,7 @@ def train_from_segment_files(spark: SparkSession, folder: str) -> DataFrame:
     rejects = lines.quarantine_bad_lines(tx_lines)
     rejects.write.mode("overwrite").parquet(output_path(spark, "rejected_lines"))
     run = training.train(training.training_rows_from_lines(tx_lines))
-    path = stored_path(spark, "model")
-    training.write_model(run.model, path)
-    return training.read_model(spark, path).transition_counts
+    return training.store_model(run.model, stored_path(spark, "model")).transition_counts
 
 
 def write_model(spark: SparkSession, folder: str) -> DataFrame:

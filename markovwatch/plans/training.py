@@ -68,24 +68,30 @@ def training_rows_from_lines(tx_lines: DataFrame) -> DataFrame:
     return lines.scan_transactions(lines.drop_header_lines(tx_lines))
 
 
-def write_model(model: mdl.MarkovModel, path: str) -> DataFrame:
-    """Stores the five model tables under ``path`` in place of any earlier model.
+def store_model(model: mdl.MarkovModel, path: str) -> mdl.MarkovModel:
+    """Stores the five model tables under ``path`` in place of any earlier model and returns them read back.
 
     Readers switch to the new model as a whole once all its tables are
-    written; a run that fails before leaves the old one in use. Returns one
-    row per table with the number of rows written.
+    written; a run that fails before leaves the old one in use.
     """
-    spark = model.transition_counts.sparkSession
-    version = store_version(spark, path, model.tables())
-    counts = [(name, spark.read.parquet(f"{version}/{name}").count()) for name in model.tables()]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    return _model_at(model.transition_counts.sparkSession, store_version(
+        model.transition_counts.sparkSession, path, model.tables()
+    ))
+
+
+def write_model(model: mdl.MarkovModel, path: str) -> DataFrame:
+    """Stores the model as ``store_model`` does; returns one row per table with the number of rows written."""
+    counts = [(name, table.count()) for name, table in store_model(model, path).tables().items()]
+    return model.transition_counts.sparkSession.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def read_model(spark: SparkSession, path: str) -> mdl.MarkovModel:
-    """Loads the model that ``write_model`` stored last."""
-    version = current_version(spark, path)
-    tables = {name: spark.read.parquet(f"{version}/{name}") for name in mdl.MarkovModel.TABLES}
-    return mdl.MarkovModel(**tables)
+    """Loads the model that was stored last."""
+    return _model_at(spark, current_version(spark, path))
+
+
+def _model_at(spark: SparkSession, version: str) -> mdl.MarkovModel:
+    return mdl.MarkovModel(**{name: spark.read.parquet(f"{version}/{name}") for name in mdl.MarkovModel.TABLES})
 
 
 def lookup_model(model: mdl.MarkovModel, live: DataFrame) -> DataFrame:
