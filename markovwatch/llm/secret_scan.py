@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -27,18 +28,25 @@ SHAPES = {
 RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
 
-#: Random strings are looked for from this length; shorter ones teach the ordinary model.
-LEAST = 20
-_CANDIDATE = re.compile(r"(?<![^\s\"'`=:,;()<>\[\]{}])[A-Za-z0-9+/_=-]{%d,}(?![^\s\"'`=:,;.()<>\[\]{}!?])" % LEAST)
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=.-]{8,}")
-_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=.-"
+#: Random strings are looked for from this length.
+LEAST = 8
+#: Whatever stands beside a run of these characters, a secret may lie in it.
+_RUN = re.compile(r"[A-Za-z0-9+/_=.-]{%d,}" % LEAST)
+#: A secret ends at these signs; other signs may lie inside it.
+_SECTION = re.compile(r"[^.=]+")
+_PIECE = re.compile(r"[A-Za-z0-9]+")
+_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 _INDEX = np.zeros(256, "i8")
 _INDEX[list(_ALPHABET.encode())] = np.arange(len(_ALPHABET))
+#: A piece that scores less is an ordinary word, which no secret goes across.
+_ORDINARY = -5.0
+#: Runs whose random strings a model remembers, and the longest of them.
+_SEEN, _SEEN_CHARS = 1 << 17, 64
 
 
 #: What a text must hold for a shape to be worth looking for; found much faster than the shape.
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-_HEX_RUN, _RUN = (bytes(120 if chr(b) in chars else 32 for b in range(256)) for chars in ("0123456789abcdef", _ALPHABET[:-1]))
+_HEX_RUN = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
 
 def _shapes_in(text: str) -> list[int]:
@@ -56,7 +64,7 @@ def shaped_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def transition_counts(strings: list[str]) -> np.ndarray:
-    """How often each character follows another in strings over the credential alphabet."""
+    """How often each character follows another in strings of ASCII letters and digits."""
     counts = np.zeros((len(_ALPHABET),) * 2)
     for s in strings:
         at = _INDEX[np.frombuffer(s.encode(), "u1")]
@@ -64,52 +72,92 @@ def transition_counts(strings: list[str]) -> np.ndarray:
     return counts
 
 
+def _chances(strings: list[str]) -> np.ndarray:
+    """The chance of each character after another."""
+    counts = transition_counts(strings)
+    single = (counts.sum(0) + 1 / len(_ALPHABET)) / (counts.sum() + 1)  # stands in where a pair's first character is rare
+    return (counts + single) / (counts.sum(1, keepdims=True) + 1)
+
+
 @dataclass(frozen=True)
 class RandomStringModel:
     """Log-likelihood ratio of each character pair, random against ordinary, and the least ratio of a finding.
 
     Half of the random model is uniform, so random strings of an unseen make
-    keep most of their likelihood. Pairs with a sign count for neither side:
-    paths and hyphenated names have many, and random strings few.
+    keep most of their likelihood. A hundredth of the ordinary model is uniform,
+    so no single unusual pair makes a word a secret.
     """
 
     ratio: np.ndarray
-    threshold: float = 40.0
+    threshold: float = 10.0
+    seen: dict[str, list[tuple[int, int]]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
-    def fit(cls, random: list[str], ordinary: list[str], threshold: float = 40.0) -> RandomStringModel:
+    def fit(cls, random: list[str], others: list[str], usual: list[str] | None = None, threshold: float = 10.0) -> RandomStringModel:
+        """Fits on pieces of known credentials and on all other pieces, which may hold unknown credentials.
+
+        The ordinary model starts from the ``usual`` pieces, then learns from
+        all that the model before finds nowhere near random.
+        """
         uniform = 1 / len(_ALPHABET)
-        chances = []
-        for strings in (random, ordinary):
-            counts = transition_counts(strings)
-            single = (counts.sum(0) + uniform) / (counts.sum() + 1)  # stands in where a pair's first character is rare
-            chances.append((counts + single) / (counts.sum(1, keepdims=True) + 1))
-        ratio = np.log((chances[0] + uniform) / 2) - np.log(chances[1])
-        signs = [i for i, c in enumerate(_ALPHABET) if not c.isalnum()]
-        ratio[signs] = ratio[:, signs] = 0
-        return cls(ratio, threshold)
-
-    def score(self, string: str) -> float:
-        at = _INDEX[np.frombuffer(string.encode(), "u1")]
+        if not others:
+            return cls(np.zeros((len(_ALPHABET),) * 2), threshold)
+        chances, ordinary = np.log((_chances(random) + uniform) / 2), usual or others
+        for _ in range(3):
+            model = cls(chances - np.log(0.99 * _chances(ordinary) + 0.01 * uniform), threshold)
+            ordinary = [s for s in others if model.score(s) < threshold / 2]
+        return model
+
+    def score(self, piece: str) -> float:
+        at = _INDEX[np.frombuffer(piece.encode(), "u1")]
         return float(self.ratio[at[:-1], at[1:]].sum())
 
+    def random_strings(self, run: str) -> list[tuple[int, int]]:
+        """Where random strings lie in a run of credential characters.
+
+        Pieces beside each other are one string, as in base64 with its slashes,
+        until one is an ordinary word; unlikely pieces at either end are left out.
+        """
+        found = []
+        for section in _SECTION.finditer(run):
+            pieces = [(m.start(), m.end(), self.score(m[0])) for m in _PIECE.finditer(run, *section.span())]
+            for ordinary, group in groupby(pieces, lambda p: p[2] < _ORDINARY):
+                joined = list(group)
+                likely = [i for i, p in enumerate(joined) if p[2] > 0]
+                if ordinary or not likely:
+                    continue
+                joined = joined[likely[0]:likely[-1] + 1]
+                start, end = joined[0][0], joined[-1][1]
+                if end - start >= LEAST and sum(p[2] for p in joined) >= self.threshold:
+                    found.append((start, end))
+        return found
+
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """Spans of all kinds; a random string inside a known shape is not told twice."""
-        shaped = shaped_spans(text)
-        if b"x" * LEAST not in text.encode().translate(_RUN):
-            return shaped
-        added = [(m.start(), len(SHAPES), m.end()) for m in _CANDIDATE.finditer(text)
-                 if not any(s < m.end() and m.start() < e for s, _, e in shaped) and self.score(m[0]) >= self.threshold]
+        shaped, added = shaped_spans(text), []
+        for m in _RUN.finditer(text):
+            run = m[0]
+            places = self.seen.get(run)
+            if places is None:
+                places = self.random_strings(run)
+                if len(run) <= _SEEN_CHARS:
+                    if len(self.seen) >= _SEEN:
+                        self.seen.clear()
+                    self.seen[run] = places
+            for start, end in places:
+                start, end = m.start() + start, m.start() + end
+                if not any(s <= start and end <= e for s, _, e in shaped):
+                    added.append((start, len(SHAPES), end))
         return sorted(shaped + added) if added else shaped
 
 
 def learn_random_strings(documents: DataFrame, sample_rows: int = 5000) -> RandomStringModel:
     """Fits the models on strings of about ``sample_rows`` documents, drawn by the hash of their text.
 
-    Labels come from the shapes: the credentials' own characters are random
-    strings, other words of 8 to 19 characters are ordinary identifiers. A corpus without
-    either leaves that model uniform; without ordinary strings nothing is
-    reported as random.
+    The characters of credentials with a known shape are random strings. Other
+    strings that several documents share are ordinary words to start with, as
+    a credential seldom occurs twice. A corpus without known credentials leaves the
+    random model uniform; without other strings nothing is reported as random.
     """
 
     @F.pandas_udf("array<array<string>>")
@@ -120,15 +168,16 @@ def learn_random_strings(documents: DataFrame, sample_rows: int = 5000) -> Rando
                 found.append(list(SHAPES.values())[order][0].match(text, start)[1])
                 rest.append(text[end:start])
                 end = max(end, stop)
-            return [found, [t for t in _TOKEN.findall("\n".join([*rest, text[end:]])) if len(t) < LEAST]]
+            return [sorted(set(_PIECE.findall(" ".join(part)))) for part in (found, _RUN.findall("\n".join([*rest, text[end:]])))]
         return texts.map(strings)
 
     total = max(1, documents.count())
     drawn = documents.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1, sample_rows / total) * (1 << 30))))
     both = drawn.select("text").distinct().limit(2 * sample_rows).select(labelled("text").alias("s"))
     kinds = both.select(F.posexplode("s").alias("kind", "strings")).select("kind", F.explode("strings").alias("string"))
-    rows = kinds.groupBy("kind", "string").agg(F.count("*")).toPandas()
-    return RandomStringModel.fit(*(rows["string"][rows["kind"] == k].tolist() for k in (0, 1)))
+    rows = kinds.groupBy("kind", "string").agg(F.count("*").alias("texts")).toPandas()
+    random, others = (rows[rows["kind"] == k] for k in (0, 1))
+    return RandomStringModel.fit(random["string"].tolist(), others["string"].tolist(), others["string"][others["texts"] > 1].tolist())
 
 
 def secret_spans(text: Column, model: RandomStringModel) -> Column:

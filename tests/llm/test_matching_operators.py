@@ -119,3 +119,33 @@ def test_secrets(spark):
     clean = {r.doc_id: r.text for r in table.select("doc_id", redact_secrets(F.col("text"), model).alias("text")).collect()}
     assert clean[5] == "saw [secret] there" and clean[6] == "[secret]" and clean[7] is None and clean[100] == prose[0][1]
     assert RandomStringModel.fit([], []).spans(f"saw {hidden} there") == []
+
+
+def test_random_strings_beside_any_sign(spark):
+    rng = random.Random(7)
+
+    def key(length: int) -> str:
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=length))
+
+    # Credentials, users and hosts made up for the test; {} is where a credential stands.
+    forms = ["Authorization: Bearer {}.{}.{}", "postgres://reader:{}@host.example/main", "https://files.example/report?sig={}&page=two",
+             "https://hooks.example.com/services/{}", "é{}ü", "the key {}!", "mail/{}/inbox"]
+    words = """according across although another authorization because before between children company country different
+        example experience financial following government important including information international language management
+        members national network nothing official organization particular performance perhaps possible president private
+        probably problem production programme provide question quickly remember research security services several
+        situation software something sometimes standard students support technology themselves through together
+        understand university various whatever whether without working yesterday""".split()
+    prose = [(100 + i, " ".join(rng.choices(words, k=200)) + f" then {key(16)} and {key(30)}") for i in range(60)]
+    texts, hidden = [], {}
+    for i, (form, length) in enumerate((f, n) for f in forms for n in (16, 32)):
+        hidden[i] = [key(length) for _ in range(form.count("{}"))]
+        texts.append((i, form.format(*hidden[i])))
+    texts += [(50, "https://hooks.example.com/services/report?page=two"), (51, "saw " + "/".join(key(n) for n in (3, 20, 2, 15)) + "= there")]
+    table = documents(spark, texts + prose)
+    model = learn_random_strings(table)
+    clean = {r.doc_id: r.text for r in table.select("doc_id", redact_secrets(F.col("text"), model).alias("text")).collect()}
+    for i, (form, _) in enumerate((f, n) for f in forms for n in (16, 32)):
+        assert clean[i] == form.replace("{}", "[secret]")
+    assert clean[50] == texts[-2][1] and clean[51] == "saw [secret]= there"
+    assert all(clean[i].endswith(" then [secret] and [secret]") and clean[i].count("[secret]") == 2 for i, _ in prose)
