@@ -79,21 +79,13 @@ class ModelConfig:
 
 @dataclass(frozen=True)
 class ScanConfig:
-    """Slice widths of the ordered scans.
+    """How ordered work (positions, previous rows, running totals) is spread.
 
-    Ordered work (positions, previous rows, running totals) is split into
-    (key, slice) groups, so no task ever orders more than one slice of one
-    key, however hot that key is.
-
-    event_bucket_seconds, arrival_bucket_seconds: slices of orders over a whole table.
-    key_slice_seconds: slices of one card's or one segment's history.
-    key_slice_offsets: slices of one card's live rows, in topic offsets.
+    A key's rows are cut into slices of about ``slice_rows``, so no task orders more
+    than one slice of a key, however hot the key is.
     """
 
-    event_bucket_seconds: int = 60
-    arrival_bucket_seconds: int = 60
-    key_slice_seconds: int = 3600
-    key_slice_offsets: int = 65536
+    slice_rows: int = 250_000
 
 
 DEFAULT_MODEL = ModelConfig()
@@ -105,9 +97,8 @@ CHUNK_MAX_BYTES = 209715200
 # Thresholds compared when choosing an alert threshold.
 SWEEP_THRESHOLDS: tuple[float, ...] = (0.8, 0.85, 0.9, 0.945, 0.95)
 
+# Finer thresholds to choose from: 0.80 to 0.99 in steps of 0.01, and the general one.
+CANDIDATE_THRESHOLDS: tuple[float, ...] = tuple(sorted([*(i / 100 for i in range(80, 100)), 0.945]))
+
 # Grid cell size, in degrees, for grouping alert markers.
 MARKER_CELL_DEGREES = 0.5
-
-# Upper bound on rows of a list of files that may be broadcast to every task;
-# at well under 1 kB a path, this is at most about 10 MB.
-BROADCAST_ROW_LIMIT = 10000

@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
-from .ordering import ScanAgg, latest, position_bucket, prefix_scan, time_bucket
+from .ordering import ScanAgg, latest, position_bucket, prefix_scan, sliced_scan
+
+#: Outcomes by number: true negative, false negative, false positive, true positive.
+OUTCOMES = ("tn", "fn", "fp", "tp")
 
 
 def recent_windows(sequenced: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
@@ -124,8 +127,8 @@ def detection_rates(outcomes: DataFrame) -> DataFrame:
 def running_metrics(outcomes: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
     """Counts and rates after each live row, in arrival order across the whole topic.
 
-    A global running sum: per-minute subtotals are scanned once, then each
-    minute's rows add their own running counts.
+    A running sum over the whole topic: each slice of the order starts from the
+    sums of those before.
     """
     def flag(cond: Column) -> Column:
         return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
@@ -138,9 +141,8 @@ def running_metrics(outcomes: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> Dat
         ScanAgg("fp", flag(F.col("outcome") == 2), "sum"),
         ScanAgg("tp", flag(F.col("outcome") == 3), "sum"),
     ]
-    scanned = prefix_scan(
-        outcomes, [], ["arrival_ts", "partition", "offset"],
-        time_bucket(F.unix_seconds(F.col("arrival_ts")), scan.arrival_bucket_seconds), aggs,
+    scanned = sliced_scan(
+        outcomes, [], ["arrival_ts", "partition", "offset"], aggs, F.unix_micros(F.col("arrival_ts")), scan
     )
     return scanned.select(
         "partition", "offset", "n_tx", "n_fraud", "tn", "fn", "fp", "tp",
@@ -148,24 +150,70 @@ def running_metrics(outcomes: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> Dat
     )
 
 
-def threshold_sweep(rows: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    """Detection counts and rates at each threshold, from one scan with a running maximum per threshold."""
+def detection_scores(rows: DataFrame, scores: Sequence[str], cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Replaces each score by the highest threshold at which its row counts as detected.
+
+    An alert detects the frauds of its own window for as long as they stay within
+    the card's window. So a row is detected exactly when one of its window's rows
+    from the first fraud on scores enough, or the row itself. One scan of the last
+    few rows thus answers every threshold at once. ``rows`` must carry rn and is_fraud.
+    """
+    is_fraud = F.coalesce(F.col("is_fraud"), F.lit(0)) == 1
     scanned = prefix_scan(
         rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
-        [ScanAgg(f"caught_{i}", F.when(F.col("score") >= F.lit(t), F.col("last_fraud")), "max")
-         for i, t in enumerate(thresholds)],
+        [ScanAgg("_recent", F.struct(is_fraud.alias("fraud"), *scores), "tail", size=cfg.window)],
+    )
+    first = F.array_position("_recent.fraud", True).cast("int")
+    covered = F.when(first > 0, F.slice("_recent", F.greatest(first, F.lit(1)), cfg.window))
+    return scanned.withColumn("_covered", covered).withColumns({
+        name: F.greatest(F.col(name), F.array_max(F.col("_covered")[name])) for name in scores
+    }).drop("_recent", "_covered")
+
+
+def _sweep_counts(scored: DataFrame, thresholds: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Alerts and outcomes at each threshold, per value of ``by``; ``scored`` must carry truth."""
+    rows = detection_scores(scored.withColumn("detection", F.col("score")), ["detection"])
+    counts = [F.struct(
+        F.lit(float(t)).alias("threshold"), F.count_if(F.col("score") >= F.lit(t)).alias("alerts"),
+        *[F.count_if(_outcome(F.col("detection") >= F.lit(t)) == k).alias(name) for k, name in enumerate(OUTCOMES)],
+    ) for t in thresholds]
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n_tx"), F.array(*counts).alias("_counts")).select(
+        *by, "n_tx", F.inline("_counts")
+    )
+
+
+def threshold_sweep(rows: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Detection counts and rates at each threshold."""
+    return _sweep_counts(rows, thresholds, []).select(
+        "threshold", "alerts", *OUTCOMES, *rates(*[F.col(name) for name in OUTCOMES])
     )
-    names = ("tn", "fn", "fp", "tp")
-    counts = []
-    for i, t in enumerate(thresholds):
-        alert = F.col("score") >= F.lit(t)
-        outcome = _outcome(_detected(alert, F.col(f"caught_{i}")))
-        counts.append(F.struct(
-            F.lit(float(t)).alias("threshold"), F.count_if(alert).alias("alerts"),
-            *[F.count_if(outcome == k).alias(name) for k, name in enumerate(names)],
-        ))
-    return scanned.agg(F.array(*counts).alias("_counts")).select(F.inline("_counts")).select(
-        "threshold", "alerts", *names, *rates(*[F.col(name) for name in names])
+
+
+def rate_gain(tn: Column, fn: Column, fp: Column, tp: Column) -> Column:
+    """tpr - fpr times the number of true and of false cases: whole numbers, so equal choices compare as equal.
+
+    Only compares counts over the same rows, as these have the same truth.
+    """
+    def whole(c: Column) -> Column:
+        return c.cast("decimal(19,0)")
+
+    return whole(tp) * whole(F.greatest(tn + fp, F.lit(1))) - whole(fp) * whole(F.greatest(tp + fn, F.lit(1)))
+
+
+def segment_thresholds(
+    rows: DataFrame, thresholds: Sequence[float], cfg: ModelConfig = DEFAULT_MODEL
+) -> DataFrame:
+    """The best of some thresholds for each segment, with its counts and rates over the segment's rows.
+
+    Best is the greatest tpr - fpr, then the highest threshold. A segment without a
+    true case keeps the general threshold. Rows without a segment are left out.
+    """
+    counts = [F.col(name) for name in OUTCOMES]
+    swept = _sweep_counts(rows, sorted({*thresholds, cfg.alert_threshold}), ["profile"]).filter(F.col("profile").isNotNull())
+    general = (F.col("tp") + F.col("fn") == 0) & (F.col("threshold") == cfg.alert_threshold)
+    best = F.max_by(F.struct(*swept.columns), F.struct(general, rate_gain(*counts), "threshold"))
+    return swept.groupBy("profile").agg(best.alias("_best")).select("_best.*").select(
+        "profile", "threshold", "n_tx", "alerts", *OUTCOMES, *rates(*counts)[::2]
     )
 
 

@@ -6,12 +6,12 @@ each time. A card's rows are ordered by event time, then transaction number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..functions.letters import amount_letter, hour_letter, state_code, velocity_letter
-from .ordering import ScanAgg, prefix_scan, time_bucket
+from .ordering import ScanAgg, sliced_scan
 
 TIME_ORDER = ["unix_time", "trans_num"]
 
@@ -34,12 +34,13 @@ def filter_legitimate(tx: DataFrame) -> DataFrame:
 def with_gaps(rows: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
     """Adds the card's order to its rows: ``seq`` (position), ``card_rows`` (rows of
     the card), ``lag_time`` (time of the row before) and ``gap`` (seconds since then)."""
-    scanned = prefix_scan(
-        rows, ["cc_num"], TIME_ORDER, time_bucket(F.col("unix_time"), scan.key_slice_seconds),
+    scanned = sliced_scan(
+        rows, ["cc_num"], TIME_ORDER,
         [
             ScanAgg("seq", F.lit(1).cast("bigint"), "sum", total=True),
             ScanAgg("_previous", F.struct("unix_time"), "last", before=True),
         ],
+        scan=scan,
     )
     lag_time = F.col("_previous.unix_time")
     return scanned.withColumns({"lag_time": lag_time, "gap": F.col("unix_time") - lag_time}).withColumnRenamed(
@@ -76,21 +77,19 @@ def _exact_rank_value(counts: DataFrame, rank: str) -> F.Column:
     return F.max(F.when(hit, F.col("gap")))
 
 
-def velocity_bounds(
-    gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN
-) -> DataFrame:
+def velocity_bounds(gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Per card: mean gap and the exact ceil(n/10)-th and ceil(9n/10)-th smallest gaps.
 
-    Gaps are first counted per (card, value), so only distinct values move; the
-    cumulative count runs as a bucketed scan over the values, so no task has to
-    hold all gaps of a busy card.
+    Gaps are first counted per (card, value), so only distinct values move. A
+    card's gaps add up to the time that its history covers, so it has few of them
+    (under 25,000 in ten years), and a plain window can count them up.
     """
     g = gaps.filter(F.col("gap").isNotNull())
     counts = g.groupBy("cc_num", "gap").agg(F.count(F.lit(1)).alias("c"))
-    cum = prefix_scan(
-        counts, ["cc_num"], ["gap"], time_bucket(F.col("gap"), scan.key_slice_seconds),
-        [ScanAgg("cum", F.col("c"), "sum", total=True)],
-    )
+    card = Window.partitionBy("cc_num")
+    cum = counts.withColumns({
+        "cum": F.sum("c").over(card.orderBy("gap")), "cum_total": F.sum("c").over(card),
+    })
     n = F.col("cum_total")
     ranked = cum.withColumn(
         "k_low", F.floor((n * F.lit(cfg.velocity_low_tenths) + F.lit(9)) / F.lit(10))

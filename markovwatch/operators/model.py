@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, N_STATES, ScanConfig
 from ..functions.letters import state_codes_array, state_index
-from .ordering import ScanAgg, position_bucket, prefix_scan, time_bucket
+from .ordering import ScanAgg, position_bucket, prefix_scan, sliced_scan
 
 LEVEL_CARD = "card"
 LEVEL_PROFILE = "profile"
@@ -42,14 +42,14 @@ def level_sequences(states: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataF
             F.col("seq").alias("card_seq"), "state_code",
         )
 
-    scanned = prefix_scan(
+    scanned = sliced_scan(
         level(LEVEL_CARD, "cc_num").unionByName(level(LEVEL_PROFILE, "profile")),
         ["level", "entity"], ["unix_time", "trans_num", "card_seq"],
-        time_bucket(F.col("unix_time"), scan.key_slice_seconds),
         [
             ScanAgg("seq", F.lit(1).cast("bigint"), "sum", total=True),
             ScanAgg("prev_state", F.col("state_code"), "last", before=True),
         ],
+        scan=scan,
     )
     return scanned.select(
         "level", "entity", "seq", F.col("seq_total").alias("n_states"), "cc_num", "state_code", "prev_state"

@@ -3,14 +3,17 @@
 Per-card and per-segment sequences need positions, previous rows, running
 totals and short trailing windows. A window partitioned only by the key would
 put all rows of a hot key (one card can make a large share of all traffic, and
-there are only a dozen segments) into one task. ``prefix_scan`` cuts each key
-into ordered slices instead (a span of time, of offsets or of positions):
-
-* one shuffle on (key, slice) brings a slice's rows together, and plain windows
-  run inside it, so no task orders more than one slice of one key;
-* each slice leaves one summary row (its sum, maximum, last value or last few
-  rows), and a window over these few rows gives what came before each slice;
-* joining that back on (key, slice) completes every row.
+there are only a dozen segments) into one task. Each key is cut into ordered
+slices instead:
+
+* ``with_slices`` counts the rows of each key and gives it as many slices as it
+  needs, so a quiet key has one and a hot key several. Rows that know their
+  position can also be cut at fixed positions (``position_bucket``);
+* ``prefix_scan`` brings a slice's rows together with one shuffle on (key, slice)
+  and runs plain windows inside it, so no task orders more than one slice of a key;
+* slices of a key that has several leave one summary row each (its sum, maximum,
+  last value or last few rows), and a window over these few rows gives what came
+  before each slice. Joining that back on (key, slice) completes every row.
 
 The same plan serves keys of every size. A scan reads its input twice, once for
 the summaries, so long chains of scans start from stored tables.
@@ -26,6 +29,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import DEFAULT_SCAN, ScanConfig
+
+#: Column that ``with_slices`` adds.
+SLICE = "slice"
 _BUCKET = "_scan_bucket"
 _POSITION = "_scan_position"
 # Slice of rows without an order value; they sort first, as nulls do.
@@ -49,6 +56,24 @@ class ScanAgg:
     size: int = 1
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str], by: Column, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+    """Adds ``slice``: equal spans of ``by`` for keys with more than ``scan.slice_rows`` rows, null for all others.
+
+    ``by`` is the first thing that the rows are ordered by, as a whole number.
+    There is at most one key to cut per ``slice_rows`` rows of the table, so
+    the list of them is small enough to send to every task.
+    """
+    keyed = rows.withColumns({"_by": by, "_all": F.lit(0)})
+    on = [*keys, "_all"]
+    busy = keyed.groupBy(*on).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(scan.slice_rows)).alias("_slices"), F.min("_by").alias("_low"), F.max("_by").alias("_high")
+    ).filter("_slices > 1")
+    place = F.floor(F.col("_slices") * (F.col("_by") - F.col("_low")) / (F.col("_high") - F.col("_low") + 1))
+    return keyed.join(F.broadcast(busy), on, "left").select(
+        *rows.columns, F.when(F.col("_slices").isNotNull(), F.coalesce(place, F.lit(-1))).alias(SLICE)
+    )
+
+
 def latest(items: Column, n: int | Column) -> Column:
     """The last ``n`` elements of an array, or all if it has fewer."""
     return F.reverse(F.slice(F.reverse(items), 1, n))
@@ -84,8 +109,9 @@ def _carried(agg: ScanAgg, summary: Column, slices) -> Column:
 
 
 def _combined(agg: ScanAgg, carried: Column, running: Column) -> Column:
+    """What a row has from its own slice and from those before; only keys with several slices have the latter."""
     if agg.op == "tail":
-        return latest(F.concat(carried, running), agg.size)
+        return F.when(carried.isNull(), running).otherwise(latest(F.concat(carried, running), agg.size))
     if agg.op == "last":
         return F.coalesce(running, carried)
     if agg.op == "max":
@@ -99,20 +125,21 @@ def prefix_scan(
     """Adds running aggregates within each key, in ``order``.
 
     ``bucket`` numbers the slices and must never decrease along ``order`` within
-    a key.
+    a key; it is null where a key has a single slice.
     """
     place = [*keys, _BUCKET]
     ordered = Window.partitionBy(*place).orderBy(*order)
     rows = df.withColumns({
-        _BUCKET: F.coalesce(bucket.cast("bigint"), F.lit(_FIRST_BUCKET)),
+        _BUCKET: bucket.cast("bigint"),
         **{f"_scan_v_{a.name}": a.value for a in aggs},
     })
     local = rows.withColumns({
         _POSITION: F.row_number().over(ordered),
         **{f"_scan_r_{a.name}": _running(a, F.col(f"_scan_v_{a.name}"), ordered, -1 if a.before else 0) for a in aggs},
         **{f"_scan_e_{a.name}": _running(a, F.col(f"_scan_v_{a.name}"), ordered, 0) for a in aggs if a.op == "tail"},
+        **{f"_scan_t_{a.name}": F.sum(f"_scan_v_{a.name}").over(Window.partitionBy(*place)) for a in aggs if a.total},
     })
-    summaries = local.groupBy(*place).agg(*[
+    summaries = local.filter(F.col(_BUCKET).isNotNull()).groupBy(*place).agg(*[
         _summary(a, F.col(f"_scan_v_{a.name}"), F.col(f"_scan_e_{a.name}") if a.op == "tail" else None)
         .alias(f"_scan_s_{a.name}") for a in aggs
     ])
@@ -120,18 +147,18 @@ def prefix_scan(
     carried = summaries.select(
         *place,
         *[_carried(a, F.col(f"_scan_s_{a.name}"), per_key.orderBy(_BUCKET)).alias(f"_scan_c_{a.name}") for a in aggs],
-        *[F.sum(f"_scan_s_{a.name}").over(per_key).alias(f"{a.name}_total") for a in aggs if a.total],
+        *[F.sum(f"_scan_s_{a.name}").over(per_key).alias(f"_scan_k_{a.name}") for a in aggs if a.total],
     )
-    return local.join(carried, place).select(
+    return local.join(carried, place, "left").select(
         *df.columns,
         *[_combined(a, F.col(f"_scan_c_{a.name}"), F.col(f"_scan_r_{a.name}")).alias(a.name) for a in aggs],
-        *[f"{a.name}_total" for a in aggs if a.total],
+        *[F.coalesce(f"_scan_k_{a.name}", f"_scan_t_{a.name}").alias(f"{a.name}_total") for a in aggs if a.total],
     )
 
 
 def time_bucket(seconds_col: Column, width_seconds: int) -> Column:
     """Slice of event time used to split a key's ordered rows."""
-    return F.floor(seconds_col / F.lit(width_seconds))
+    return F.coalesce(F.floor(seconds_col / F.lit(width_seconds)), F.lit(_FIRST_BUCKET))
 
 
 def position_bucket(pos_col: Column, rows_per_bucket: int = 65536) -> Column:
@@ -170,6 +197,15 @@ def null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
     return out, names
 
 
-def global_positions(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "seq") -> DataFrame:
-    """1-based position of every row in one total order over the whole table."""
-    return with_positions(df, [], order, bucket, name)
+def sliced_scan(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], aggs: Sequence[ScanAgg], by: Column | None = None,
+    scan: ScanConfig = DEFAULT_SCAN,
+) -> DataFrame:
+    """``prefix_scan`` with as many slices as each key needs, along ``by`` or else the first column of ``order``."""
+    rows = with_slices(df, keys, F.col(order[0]) if by is None else by, scan)
+    return prefix_scan(rows, keys, order, F.col(SLICE), aggs).drop(SLICE)
+
+
+def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "seq") -> DataFrame:
+    """Adds the 1-based position of each row within its key; without keys, in the whole table."""
+    return sliced_scan(df, keys, order, [ScanAgg(name, F.lit(1).cast("bigint"), "sum")])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..functions.letters import amount_letter, blend, hour_letter, state_code, step_prob, velocity_letter, window_miss
 from .model import LEVEL_CARD, LEVEL_PROFILE, MarkovModel, step_probs
-from .ordering import ScanAgg, latest, position_bucket, prefix_scan
+from .ordering import ScanAgg, latest, sliced_scan
 
 LIVE_ORDER = ["offset", "partition"]
 
@@ -35,15 +35,15 @@ def live_sequence(live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanC
     item = F.struct(
         place.alias("place"), "trans_num", is_fraud.alias("is_fraud"), "unix_time", "trans_time", "category", "amt"
     )
-    return prefix_scan(
+    return sliced_scan(
         live.filter(F.col("cc_num").isNotNull()), ["cc_num"], LIVE_ORDER,
-        position_bucket(F.col("offset"), scan.key_slice_offsets),
         [
             ScanAgg("rn", F.lit(1).cast("bigint"), "sum"),
             ScanAgg("recent", item, "tail", size=cfg.window + 1),
             ScanAgg("last_fraud", F.when(is_fraud == 1, place), "max"),
             ScanAgg("prior_live_max", F.col("unix_time"), "max", before=True),
         ],
+        scan=scan,
     )
 
 
@@ -118,11 +118,9 @@ def score_windows(rows: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAUL
     return scored.withColumns({"score": score, "alert": score >= F.lit(cfg.alert_threshold)})
 
 
-def score_live(
-    live: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN
-) -> DataFrame:
-    """Scores typed live rows (with partition, offset and arrival_ts) against ``model``."""
-    return score_windows(state_windows(enrich_live(live_sequence(live, cfg, scan), model), cfg), model, cfg)
+def score_live(sequenced: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Scores the rows of ``live_sequence`` against ``model``."""
+    return score_windows(state_windows(enrich_live(sequenced, model), cfg), model, cfg)
 
 
 SCORE_COLUMNS = [

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import ALERT_FIELDS, MARKER_CELL_DEGREES
 from ..functions.text import alert_header, alert_line_from_message, alert_log_line, popup, remove_marker
-from ..operators.ordering import global_positions
-from ..runtime import broadcast_if_small
+from ..operators.ordering import with_positions
 from ..sources import alerts as alert_src
 from ..sources.lines import split_fields
 
@@ -97,16 +96,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The log read back as (line_no, line), in file-name then in-file order.
 
     Only the file names are ranked in one place; lines are numbered by a
-    running count bucketed by file, so no task holds more than one file.
+    running count that starts anew in each file, so no task holds more than one file.
     """
     raw = spark.read.text(path).select(
         F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    files = raw.select("_file").distinct()
-    ranked_files = broadcast_if_small(files.withColumn("_frank", F.row_number().over(Window.orderBy("_file"))))
-    ranked = raw.join(ranked_files, "_file")
-    return global_positions(ranked, ["_frank", "_row"], F.col("_frank"), "line_no").select("line_no", "line")
+    files = raw.select("_file").distinct().withColumn("_frank", F.row_number().over(Window.orderBy("_file")))
+    ranked = raw.join(files, "_file")
+    return with_positions(ranked, [], ["_frank", "_row"], F.col("_frank"), "line_no").select("line_no", "line")
 
 
 def write_alert_log(alert_feed: DataFrame, path: str) -> DataFrame:

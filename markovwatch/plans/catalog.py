@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_MODEL, DEFAULT_SCAN, SWEEP_THRESHOLDS
+from ..config import DEFAULT_MODEL, SWEEP_THRESHOLDS
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
-from ..operators.ordering import global_positions, time_bucket, with_positions
+from ..operators.ordering import ordered_positions
 from ..runtime import current_version, materialize, output_path, store_version, stored_path
 from ..sources import alerts as alert_src
 from ..sources import lines
@@ -211,18 +211,13 @@ def filter_legitimate(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """Global position of every transaction by time, then transaction number."""
     tx = read_table(spark, folder, "card_tx").select("trans_num", "unix_time")
-    return global_positions(tx, ["unix_time", "trans_num"], time_bucket(F.col("unix_time"), DEFAULT_SCAN.event_bucket_seconds)).select(
-        "seq", "trans_num", "unix_time"
-    )
+    return ordered_positions(tx, [], features.TIME_ORDER).select("seq", "trans_num", "unix_time")
 
 
 def sort_by_key_time(spark: SparkSession, folder: str) -> DataFrame:
     """Position of every transaction within its card by time, then transaction number."""
     tx = read_table(spark, folder, "card_tx").select("cc_num", "trans_num", "unix_time")
-    bucket = time_bucket(F.col("unix_time"), DEFAULT_SCAN.key_slice_seconds)
-    return with_positions(tx, ["cc_num"], ["unix_time", "trans_num"], bucket).select(
-        "cc_num", "seq", "trans_num", "unix_time"
-    )
+    return ordered_positions(tx, ["cc_num"], features.TIME_ORDER).select("cc_num", "seq", "trans_num", "unix_time")
 
 
 # ---------------------------------------------------------------- live side
@@ -381,8 +376,6 @@ def detection_rates(spark: SparkSession, folder: str) -> DataFrame:
 def running_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and rates after each live row in arrival order across the topic."""
     outcomes = FraudJob(spark, folder).evaluated.select("partition", "offset", "arrival_ts", "is_fraud", "outcome")
-    # The running sum reads the outcomes twice (per-minute totals, then rows),
-    # so the five columns it needs are stored once instead of recomputed.
     return evaluation.running_metrics(materialize(outcomes, "outcomes"))
 
 

@@ -14,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import CHUNK_MAX_BYTES, DEFAULT_SCAN, TX_FIELDS, ScanConfig
-from ..operators.ordering import ScanAgg, null_safe_keys, prefix_scan, time_bucket, with_positions
+from ..config import CHUNK_MAX_BYTES, TX_FIELDS
+from ..operators.ordering import ScanAgg, null_safe_keys, ordered_positions, sliced_scan
+from ..runtime import materialize
 from ..sources import lines
 
 TIME_ORDER = ["unix_time", "trans_num"]
 
 
-def write_label_splits(tx: DataFrame, path: str, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def write_label_splits(tx: DataFrame, path: str) -> DataFrame:
     """Stores every row under (is_fraud, profile), each dataset sorted by time.
 
     Rows are range-partitioned on (label, segment, time) so a large segment is
@@ -37,8 +38,7 @@ def write_label_splits(tx: DataFrame, path: str, scan: ScanConfig = DEFAULT_SCAN
     ).partitionBy("label", "segment").parquet(path)
     back = tx.sparkSession.read.parquet(path).select(*TX_FIELDS)
     keyed, kcols = null_safe_keys(back, ["is_fraud", "profile"])
-    pos = with_positions(keyed, kcols, TIME_ORDER, time_bucket(F.col("unix_time"), scan.event_bucket_seconds))
-    return pos.select("is_fraud", "profile", "seq", "trans_num")
+    return ordered_positions(keyed, kcols, TIME_ORDER).select("is_fraud", "profile", "seq", "trans_num")
 
 
 def segment_name(profile: F.Column) -> F.Column:
@@ -67,18 +67,18 @@ def split_segments_by_label(tx_lines: DataFrame, path: str) -> DataFrame:
     )
 
 
-def chunk_lines(valid: DataFrame, max_bytes: int = CHUNK_MAX_BYTES, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def chunk_lines(valid: DataFrame, max_bytes: int = CHUNK_MAX_BYTES) -> DataFrame:
     """Numbers time-ordered lines and assigns chunk ids (needs line, unix_time, trans_num).
 
     Adds seq, bytes and chunk_id.
     """
-    sized = valid.withColumn("bytes", (F.octet_length("line") + F.lit(1)).cast("bigint"))
+    sized = materialize(valid.withColumn("bytes", (F.octet_length("line") + F.lit(1)).cast("bigint")), "sized_lines")
     longest = sized.agg(F.max("bytes")).first()[0] or 1
     width = max_bytes - longest + 1
     if width < longest:
         raise ValueError(f"a line of {longest} bytes cannot fit chunks of {max_bytes} bytes")
-    scanned = prefix_scan(
-        sized, [], TIME_ORDER, time_bucket(F.col("unix_time"), scan.event_bucket_seconds),
+    scanned = sliced_scan(
+        sized, [], TIME_ORDER,
         [ScanAgg("seq", F.lit(1).cast("bigint"), "sum"), ScanAgg("end", F.col("bytes"), "sum")],
     )
     return scanned.withColumn(

@@ -48,7 +48,7 @@ def train(
     ordered = materialize(features.ordered_training_rows(features.training_rows(tx), scan), "ordered_training_rows")
     amt_b = features.amount_bounds(ordered, cfg)
     vel_b = keep(
-        features.velocity_bounds(ordered, cfg, scan) if exact_percentiles
+        features.velocity_bounds(ordered, cfg) if exact_percentiles
         else features.velocity_bounds_approx(ordered, cfg)
     )
     states = materialize(features.apply_letters(ordered, amt_b, vel_b, cfg).select(*STATE_COLUMNS), "training_states")

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from .config import BROADCAST_ROW_LIMIT
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
@@ -89,13 +87,3 @@ def keep(df: DataFrame) -> DataFrame:
     whole plan; lost blocks are recomputed from lineage.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking that it has at most ``limit`` rows.
-
-    Larger tables stay as they are and join by shuffle.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

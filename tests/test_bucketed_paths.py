@@ -9,9 +9,9 @@ from helpers import rows_of
 from markovwatch.config import ScanConfig
 from markovwatch.plans.batch import FraudJob
 
-# Slices so wide that each key has one, and so narrow that few hold two rows.
-WIDE = ScanConfig(key_slice_seconds=10 ** 9, key_slice_offsets=10 ** 9)
-NARROW = ScanConfig(key_slice_seconds=60, key_slice_offsets=7)
+# Slices so wide that each key has one, and so narrow that few hold more than two rows.
+WIDE = ScanConfig(slice_rows=10 ** 9)
+NARROW = ScanConfig(slice_rows=2)
 
 
 @pytest.fixture(scope="module")
