@@ -100,5 +100,9 @@ SWEEP_THRESHOLDS: tuple[float, ...] = (0.8, 0.85, 0.9, 0.945, 0.95)
 # Finer thresholds to choose from: 0.80 to 0.99 in steps of 0.01, and the general one.
 CANDIDATE_THRESHOLDS: tuple[float, ...] = tuple(sorted([*(i / 100 for i in range(80, 100)), 0.945]))
 
+# Window lengths and card weights (in per cent) that a detector can be tuned to.
+TUNED_WINDOWS: tuple[int, ...] = (3, 4, 5, 6, 7)
+TUNED_CARD_PERCENTS: tuple[int, ...] = tuple(range(0, 101, 10))
+
 # Grid cell size, in degrees, for grouping alert markers.
 MARKER_CELL_DEGREES = 0.5

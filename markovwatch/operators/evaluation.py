@@ -150,6 +150,12 @@ def running_metrics(outcomes: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> Dat
     )
 
 
+def covering_rows(recent: Column, window: int) -> Column:
+    """The rows of a window whose alert detects its last row: those from the first ``fraud`` on, or that row alone."""
+    first = F.array_position(recent["fraud"], True).cast("int")
+    return F.slice(recent, F.when(first > 0, first).otherwise(F.size(recent)), window)
+
+
 def detection_scores(rows: DataFrame, scores: Sequence[str], cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Replaces each score by the highest threshold at which its row counts as detected.
 
@@ -163,11 +169,9 @@ def detection_scores(rows: DataFrame, scores: Sequence[str], cfg: ModelConfig =
         rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
         [ScanAgg("_recent", F.struct(is_fraud.alias("fraud"), *scores), "tail", size=cfg.window)],
     )
-    first = F.array_position("_recent.fraud", True).cast("int")
-    covered = F.when(first > 0, F.slice("_recent", F.greatest(first, F.lit(1)), cfg.window))
-    return scanned.withColumn("_covered", covered).withColumns({
-        name: F.greatest(F.col(name), F.array_max(F.col("_covered")[name])) for name in scores
-    }).drop("_recent", "_covered")
+    return scanned.withColumn("_covering", covering_rows(F.col("_recent"), cfg.window)).withColumns({
+        name: F.array_max(F.col("_covering")[name]) for name in scores
+    }).drop("_recent", "_covering")
 
 
 def _sweep_counts(scored: DataFrame, thresholds: Sequence[float], by: Sequence[str]) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import evaluation, scoring
 from ..operators.model import MarkovModel
-from ..runtime import materialize
+from ..runtime import materialize, stored_path
 from ..sources import lines
-from ..sources.tables import read_table
-from .training import TrainingRun, train
+from ..sources.tables import read_table, table_state
+from .training import TrainingRun, model_of, train
 
 EVALUATED_COLUMNS = [
-    "partition", "offset", "arrival_ts", "cc_num", "profile", "rn", "trans_num", "is_fraud", "score", "alert",
+    "partition", "offset", "arrival_ts", "cc_num", "profile", "rn", "trans_num", "is_fraud", "unix_time", "amt", "score", "alert",
     "recent_ids", "truth", "last_fraud", "window_start",
 ]
 
@@ -29,7 +29,10 @@ class FraudJob:
     """Training and scoring over one folder of input tables.
 
     Every step is built on first use and reused by later steps, so a query
-    that needs evaluation trains and scores only once.
+    that needs evaluation trains and scores only once. The stored model is used
+    if it was learnt from the same history with the same settings; otherwise the
+    job trains. ``model``, ``tables`` and ``live`` (typed rows with their topic
+    position and arrival time) stand in for what the job would read.
     """
 
     def __init__(
@@ -40,6 +43,7 @@ class FraudJob:
         scan: ScanConfig = DEFAULT_SCAN,
         model: MarkovModel | None = None,
         tables: dict[str, DataFrame] | None = None,
+        live: DataFrame | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -47,6 +51,7 @@ class FraudJob:
         self.scan = scan
         self._model = model
         self._tables = dict(tables or {})
+        self._live = live
 
     def table(self, name: str) -> DataFrame:
         """An input table: one given to the job, else the one in the folder."""
@@ -59,12 +64,21 @@ class FraudJob:
         return train(self.table("card_tx"), self.cfg, self.scan)
 
     @property
+    def history_source(self) -> str:
+        """Names the history in the folder and the settings of this job, for a model learnt from them."""
+        return f"{table_state(self.spark, self.folder, 'card_tx')} {self.cfg} {self.scan}"
+
+    @cached_property
     def model(self) -> MarkovModel:
+        if self._model is None and "card_tx" not in self._tables and "training" not in self.__dict__:
+            self._model = model_of(self.spark, stored_path(self.spark, "model"), self.history_source)
         return self._model if self._model is not None else self.training.model
 
     @cached_property
     def live(self) -> DataFrame:
         """Typed live messages that parse, with their topic position and arrival time, stored once."""
+        if self._live is not None:
+            return self._live
         return materialize(lines.parse_transactions(self.table("live_feed"), keep_arrival=True), "live_rows")
 
     @cached_property

@@ -6,10 +6,14 @@ with the columns its docstring names; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_MODEL, SWEEP_THRESHOLDS
+from ..config import (
+    CANDIDATE_THRESHOLDS, DEFAULT_MODEL, SWEEP_THRESHOLDS, TUNED_CARD_PERCENTS, TUNED_WINDOWS, TX_FIELDS,
+)
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
 from ..operators.ordering import ordered_positions
@@ -17,12 +21,21 @@ from ..runtime import current_version, materialize, output_path, store_version,
 from ..sources import alerts as alert_src
 from ..sources import lines
 from ..sources.tables import read_table
-from . import alerts, card_state, prepare, training
+from . import alerts, card_state, customers, investigation, model_tests, prepare, rescoring, training
 from .batch import FraudJob
 
 # Segment whose lines are cut into replay chunks.
 REPLAY_SEGMENT = "adults_2550_male_rural"
 
+# Months of history that the detector is tested on.
+BACKTEST_MONTHS = tuple(dt.date(2025, month, 1) for month in range(2, 7))
+
+# Live rows before this day (UTC) teach a challenger or choose settings; the rows after it judge them.
+JUDGED_SINCE = dt.date(2025, 7, 8)
+
+# The first Monday on which the model is trained again.
+FIRST_RETRAINING = dt.date(2025, 7, 7)
+
 # ---------------------------------------------------------------- training side
 
 
@@ -31,7 +44,8 @@ def train_model(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: level, entity, from_state, to_state, n.
     """
-    return training.store_model(FraudJob(spark, folder).model, stored_path(spark, "model")).transition_counts
+    job = FraudJob(spark, folder)
+    return training.store_model(job.training.model, stored_path(spark, "model"), job.history_source).transition_counts
 
 
 def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,8 +466,8 @@ def train_from_segment_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_model(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the five model tables and reports their row counts."""
-    run = FraudJob(spark, folder).training
-    return training.write_model(run.model, stored_path(spark, "model"))
+    job = FraudJob(spark, folder)
+    return training.write_model(job.training.model, stored_path(spark, "model"), job.history_source)
 
 
 def advance_card_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,3 +554,101 @@ def segment_detection_rates(spark: SparkSession, folder: str) -> DataFrame:
     their own group.
     """
     return evaluation.segment_rates(FraudJob(spark, folder).evaluated)
+
+
+# ---------------------------------------------------------------- testing and choosing models
+
+
+def backtest_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Detection in each month of history by a model trained on everything before it."""
+    return model_tests.backtest(FraudJob(spark, folder), BACKTEST_MONTHS)
+
+
+def challenge_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored model against one that learnt from a further week; the better one stays stored."""
+    job = FraudJob(spark, folder)
+    path = stored_path(spark, "model")
+    training.store_model(job.model, path, job.history_source)
+    return model_tests.challenge(job, path, JUDGED_SINCE)
+
+
+def retrain_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live row scored by the model in force when it arrived; a new one is trained every Monday."""
+    return model_tests.retrain_weekly(FraudJob(spark, folder), stored_path(spark, "weekly_models"), FIRST_RETRAINING)
+
+
+def segment_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert threshold that suits each customer segment best, with its detection counts and rates."""
+    return evaluation.segment_thresholds(FraudJob(spark, folder).scored_windows, CANDIDATE_THRESHOLDS)
+
+
+def tune_detector(spark: SparkSession, folder: str) -> DataFrame:
+    """Window length, card weight and threshold chosen together on one week and tested on the days after."""
+    split = int(dt.datetime.combine(JUDGED_SINCE, dt.time(), dt.timezone.utc).timestamp())
+    return rescoring.tune(FraudJob(spark, folder), TUNED_WINDOWS, TUNED_CARD_PERCENTS, CANDIDATE_THRESHOLDS, split)
+
+
+# ---------------------------------------------------------------- investigating
+
+
+def correct_live_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Live transactions scored once each in event order, with the alerts that were missed or needless."""
+    return rescoring.correct_live_scores(FraudJob(spark, folder))
+
+
+def score_reissued_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Live rows of new card numbers scored by the history of their owner's earlier cards."""
+    return rescoring.score_reissued_cards(FraudJob(spark, folder))
+
+
+def fraud_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each spree of fraud with the time to its first alert and the money gone by then."""
+    return investigation.fraud_losses(FraudJob(spark, folder).scored_windows)
+
+
+def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of a card close to each other as one case, with the money in question and the oddest step."""
+    return investigation.alert_cases(FraudJob(spark, folder).scored)
+
+
+def compromised_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants and months whose customers were later defrauded more often than other cards."""
+    needed = ["cc_num", "unix_time", "is_fraud", "merchant"]
+    job = FraudJob(spark, folder)
+    return investigation.compromised_merchants(job.table("card_tx").select(*needed).unionByName(job.live.select(*needed)))
+
+
+def card_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The card state after training and after each day's scoring, as dated versions."""
+    job = FraudJob(spark, folder)
+    path = output_path(spark, "card_state_history")
+    trained = card_state.initial_state(job.model).withColumn("run_date", F.lit(None).cast("date"))
+    card_state.store_runs(spark, path, trained, None, None)
+    first, last = job.live.agg(F.min(F.unix_seconds("arrival_ts")), F.max(F.unix_seconds("arrival_ts"))).first()
+    if first is not None:
+        days = [dt.datetime.fromtimestamp(t, dt.timezone.utc).date() for t in (first, last)]
+        card_state.advance_history(spark, path, job.live, job.model, *days)
+    return card_state.read_runs(spark, path)
+
+
+def check_customer_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards missing from the customer file, cards without history and rows with other customer data."""
+    job = FraudJob(spark, folder)
+    return customers.check_customer_file(job.table("cardholders"), job.table("card_tx"), job.live)
+
+
+def extend_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History merged with landed files and live rows, each transaction once, stored for the next training.
+
+    Lines and messages that do not parse go to a reject table beside it.
+    """
+    job = FraudJob(spark, folder)
+    files = job.table("tx_lines")
+    merged = customers.extend_history(
+        job.table("card_tx").select(*TX_FIELDS), lines.scan_transactions(files), lines.parse_transactions(job.table("live_feed"))
+    )
+    path = output_path(spark, "extended_history")
+    merged.write.parquet(f"{path}/transactions")
+    lines.quarantine_bad_lines(files).write.parquet(f"{path}/rejected_lines")
+    lines.reject_messages(job.table("live_feed")).write.parquet(f"{path}/rejected_messages")
+    return spark.read.parquet(f"{path}/transactions")

@@ -611,3 +611,165 @@ FROM (
     count(*) FILTER (WHERE truth + 2 * detected = 2) AS fp, count(*) FILTER (WHERE truth + 2 * detected = 3) AS tp
   FROM ev GROUP BY profile)
 """
+
+_EVALUATED = (TRAINING_CTES, LIVE_CTES, SCORING_CTES, EVALUATION_CTES)
+
+
+def _runs(name: str, hits: str) -> str:
+    """Rows of ``ev`` in groups whose ``rn`` differ by at most 4 from one to the next."""
+    return f"""
+{name}_b AS (
+  SELECT *, CASE WHEN rn - lag(rn) OVER (PARTITION BY cc_num ORDER BY rn) <= 4 THEN 0 ELSE 1 END AS begins FROM ev WHERE {hits}),
+{name} AS (SELECT *, sum(begins) OVER (PARTITION BY cc_num ORDER BY rn) AS g FROM {name}_b)
+"""
+
+
+FRAUD_LOSSES_SQL = _with(*_EVALUATED, _runs("fr", "is_fraud = 1")) + """
+, once AS (SELECT cc_num, g, trans_num, min(rn) AS rn, arg_min(coalesce(amt, 0), rn) AS amt FROM fr GROUP BY ALL),
+spree AS (
+  SELECT cc_num, g, min(rn) AS first_rn, max(rn) AS last_rn, arg_min(unix_time, rn) AS began FROM fr GROUP BY cc_num, g),
+alerted AS (
+  SELECT s.cc_num, s.g, s.first_rn, s.last_rn, s.began, min(e.rn) AS alert_rn, arg_min(e.unix_time, e.rn) AS alerted_at
+  FROM spree s LEFT JOIN ev e ON e.cc_num = s.cc_num AND e.alert AND e.rn BETWEEN s.first_rn AND s.last_rn + 4 GROUP BY ALL)
+SELECT a.cc_num, a.first_rn, a.last_rn, count(*) AS frauds, sum(o.amt) AS amount, a.alert_rn,
+  sum(CASE WHEN a.alert_rn IS NULL OR o.rn < a.alert_rn THEN o.amt ELSE 0 END) AS lost, a.alerted_at - a.began AS seconds_to_alert
+FROM alerted a JOIN once o ON a.cc_num = o.cc_num AND a.g = o.g
+GROUP BY a.cc_num, a.first_rn, a.last_rn, a.alert_rn, a.alerted_at, a.began
+"""
+
+ALERT_CASES_SQL = _with(*_EVALUATED, _runs("al", "alert")) + """
+, cases AS (
+  SELECT cc_num, min(rn) AS first_rn, max(rn) AS last_rn, count(*) AS alerts, max(score) AS top_score FROM al GROUP BY cc_num, g),
+steps AS (
+  SELECT partition, "offset", from_state, to_state, 0.7e0 * p_card + 0.3e0 * p_profile AS likely FROM tprob WHERE i = 4),
+covered AS (
+  SELECT c.first_rn, e.*, s.from_state, s.to_state, s.likely, min(s.likely) OVER (PARTITION BY c.cc_num, c.first_rn) AS least
+  FROM cases c JOIN ev e ON e.cc_num = c.cc_num AND e.rn BETWEEN c.first_rn - 4 AND c.last_rn
+  LEFT JOIN steps s ON e.partition = s.partition AND e."offset" = s."offset"),
+once AS (
+  SELECT cc_num, first_rn, trans_num, arg_min(coalesce(amt, 0), rn) AS amt, arg_min(is_fraud, rn) AS is_fraud FROM covered GROUP BY ALL),
+money AS (SELECT cc_num, first_rn, sum(amt) AS amount, count(*) FILTER (WHERE is_fraud = 1) AS frauds FROM once GROUP BY ALL),
+odd AS (
+  SELECT cc_num, first_rn, arg_max(from_state, rn) AS from_state, arg_max(to_state, rn) AS to_state
+  FROM covered WHERE likely <= least + 1e-9 GROUP BY ALL)
+SELECT c.cc_num, c.first_rn, last_rn, alerts, top_score, amount, frauds, from_state, to_state
+FROM cases c JOIN money m ON c.cc_num = m.cc_num AND c.first_rn = m.first_rn
+LEFT JOIN odd o ON c.cc_num = o.cc_num AND c.first_rn = o.first_rn
+"""
+
+SEGMENT_THRESHOLDS_SQL = THRESHOLD_SWEEP_SQL[:THRESHOLD_SWEEP_SQL.index("agg AS (")].replace(
+    "unnest([0.8e0, 0.85e0, 0.9e0, 0.945e0, 0.95e0])", "unnest(list_append([i / 100.0e0 FOR i IN range(80, 100)], 0.945e0))"
+) + """
+agg AS (
+  SELECT profile, threshold, count(*) AS n_tx, count(*) FILTER (WHERE a) AS alerts,
+    count(*) FILTER (WHERE outcome = 0) AS tn, count(*) FILTER (WHERE outcome = 1) AS fn,
+    count(*) FILTER (WHERE outcome = 2) AS fp, count(*) FILTER (WHERE outcome = 3) AS tp
+  FROM sw3 WHERE profile IS NOT NULL GROUP BY profile, threshold),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY profile ORDER BY
+    CASE WHEN tp + fn = 0 AND threshold = 0.945e0 THEN 0 ELSE 1 END,
+    tp * greatest(tn + fp, 1) - fp * greatest(tp + fn, 1) DESC, threshold DESC) AS place
+  FROM agg)
+SELECT profile, threshold, n_tx, alerts, tn, fn, fp, tp,
+  coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS tpr, coalesce(fp::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS fpr
+FROM ranked WHERE place = 1
+"""
+
+COMPROMISED_MERCHANTS_SQL = _with(LIVE_CTES) + """
+, rows AS (
+  SELECT cc_num, unix_time, is_fraud, merchant FROM card_tx UNION ALL SELECT cc_num, unix_time, is_fraud, merchant FROM live),
+hit AS (SELECT cc_num, min(unix_time) AS at FROM rows WHERE is_fraud = 1 GROUP BY cc_num),
+bought AS (
+  SELECT r.cc_num, replace(merchant, 'fraud_', '') AS merchant, h.at IS NOT NULL AS hit,
+    CAST(date_trunc('month', make_timestamp(unix_time * 1000000)) AS DATE) AS month
+  FROM rows r LEFT JOIN hit h ON r.cc_num = h.cc_num WHERE is_fraud = 0 AND (h.at IS NULL OR unix_time < h.at)),
+share AS (
+  SELECT month, count(DISTINCT CASE WHEN hit THEN cc_num END)::DOUBLE / count(DISTINCT cc_num) AS share FROM bought GROUP BY month),
+shop AS (
+  SELECT merchant, month, count(DISTINCT cc_num) AS cards, count(DISTINCT CASE WHEN hit THEN cc_num END) AS hit_cards
+  FROM bought WHERE merchant IS NOT NULL GROUP BY merchant, month)
+SELECT merchant, s.month, cards, hit_cards, (hit_cards::DOUBLE / cards) / nullif(share, 0) AS lift
+FROM shop s JOIN share t ON s.month = t.month
+"""
+
+_CUSTOMER = "first, last, gender, street, city, state, zip, lat, long, city_pop, job, dob, acct_num, profile, ssn"
+
+CHECK_CUSTOMER_FILE_SQL = f"""
+WITH live AS ({PARSE_TRANSACTIONS_SQL}),
+rows AS (
+  SELECT cc_num, ssn, 0 AS is_live, ROW({_CUSTOMER}) AS who FROM card_tx
+  UNION ALL SELECT cc_num, ssn, 1, ROW({_CUSTOMER}) FROM live),
+file AS (SELECT DISTINCT cc_num, ssn, ROW({_CUSTOMER}) AS who FROM cardholders),
+cards AS (SELECT cc_num FROM rows UNION SELECT cc_num FROM file),
+found AS (
+  SELECT c.cc_num, f.cc_num IS NOT NULL AS in_file, count(*) FILTER (WHERE r.is_live = 0) AS train_rows,
+    count(*) FILTER (WHERE r.is_live = 1) AS live_rows,
+    count(*) FILTER (WHERE f.cc_num IS NOT NULL AND r.cc_num IS NOT NULL AND r.who IS DISTINCT FROM f.who) AS conflicts
+  FROM cards c LEFT JOIN file f ON c.cc_num = f.cc_num LEFT JOIN rows r ON c.cc_num = r.cc_num GROUP BY ALL)
+SELECT d.cc_num, in_file, train_rows, live_rows, conflicts,
+  CASE WHEN in_file THEN [] ELSE coalesce((
+    SELECT list(DISTINCT f.cc_num ORDER BY f.cc_num) FROM file f JOIN rows r ON f.ssn = r.ssn WHERE r.cc_num = d.cc_num), []) END AS known_cards
+FROM found d
+"""
+
+_TX_NAMES = ("ssn, cc_num, first, last, gender, street, city, state, zip, lat, long, city_pop, job, dob, acct_num, profile, "
+             "trans_num, trans_date, trans_time, unix_time, category, amt, is_fraud, merchant, merch_lat, merch_long")
+
+EXTEND_HISTORY_SQL = f"""
+WITH rows AS (
+  SELECT 'history' AS source, 0 AS rank, NULL AS f, 0 AS a, 0 AS b, {_TX_NAMES} FROM card_tx
+  UNION ALL SELECT 'files', 1, file_name, line_no, 0, {_TX_NAMES} FROM ({SCAN_TRANSACTIONS_SQL})
+  UNION ALL SELECT 'live', 2, NULL, partition, "offset", {_TX_NAMES} FROM ({PARSE_TRANSACTIONS_SQL})),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY rank, f, a, b) AS place,
+    count(*) OVER (PARTITION BY trans_num) AS copies, CAST(ROW({_TX_NAMES}) AS VARCHAR) AS whole FROM rows),
+differing AS (SELECT trans_num, count(DISTINCT whole) > 1 AS conflict FROM numbered GROUP BY trans_num)
+SELECT {_TX_NAMES.replace("trans_num", "n.trans_num")}, source, copies, conflict
+FROM numbered n JOIN differing d ON n.trans_num = d.trans_num WHERE place = 1
+"""
+
+CARD_STATE_HISTORY_SQL = _with(TRAINING_CTES, LIVE_CTES, SCORING_CTES) + """
+, days AS (
+  SELECT cc_num, CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE) AS run_date, arg_max(unix_time, rn) AS last_unix_time,
+    arg_max(wnd, rn) AS states, max(rn) AS live_rows FROM scored GROUP BY ALL),
+runs AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS run FROM (SELECT DISTINCT run_date FROM days))
+SELECT 0 AS run, s.cc_num, CAST(NULL AS DATE) AS run_date, last_unix_time, e.states, 0 AS live_rows
+FROM summary s JOIN seeds e ON e.level = 'card' AND e.entity = s.cc_num
+UNION ALL
+SELECT run, cc_num, d.run_date, last_unix_time, states, live_rows FROM days d JOIN runs r ON d.run_date = r.run_date
+"""
+
+_IN_EVENT_ORDER = LIVE_CTES.replace(
+    """row_number() OVER (PARTITION BY cc_num ORDER BY "offset", partition) AS rn FROM live)""",
+    """row_number() OVER (PARTITION BY cc_num ORDER BY unix_time, trans_num) AS rn FROM (
+    SELECT * FROM live QUALIFY row_number() OVER (PARTITION BY cc_num, trans_num ORDER BY "offset", partition) = 1))""",
+)
+
+CORRECT_LIVE_SCORES_SQL = f"""
+WITH before AS ({_with(TRAINING_CTES, LIVE_CTES, SCORING_CTES)} SELECT * FROM scored),
+again AS ({_with(TRAINING_CTES, _IN_EVENT_ORDER, SCORING_CTES)} SELECT * FROM scored)
+SELECT a.partition, a."offset", a.cc_num, a.trans_num, b.score AS live_score, b.alert AS live_alert, a.score, a.alert,
+  CASE WHEN a.alert AND NOT b.alert THEN 'missed' WHEN b.alert AND NOT a.alert THEN 'needless' ELSE 'same' END AS change
+FROM again a JOIN before b ON a.partition = b.partition AND a."offset" = b."offset"
+"""
+
+
+def _backtest(month: str, after: str) -> str:
+    """One month of history scored by a model of all rows before it."""
+    start, end = (f"epoch(TIMESTAMP '{day}')" for day in (month, after))
+    live = f"""
+lrn AS (
+  SELECT 0 AS partition, row_number() OVER (ORDER BY cc_num, unix_time, trans_num) AS "offset",
+    row_number() OVER (PARTITION BY cc_num ORDER BY unix_time, trans_num) AS rn, * FROM card_tx
+  WHERE unix_time >= {start} AND unix_time < {end})"""
+    return _with(TRAINING_CTES.replace("FROM card_tx WHERE", f"FROM card_tx WHERE unix_time < {start} AND"), live, SCORING_CTES, EVALUATION_CTES) + f"""
+SELECT DATE '{month}' AS month, (SELECT count(*) FROM tr) AS training_rows, count(*) AS n_tx,
+  count(*) FILTER (WHERE is_fraud = 1) AS n_fraud, count(*) FILTER (WHERE alert) AS alerts,
+  count(*) FILTER (WHERE truth + 2 * detected = 0) AS tn, count(*) FILTER (WHERE truth + 2 * detected = 1) AS fn,
+  count(*) FILTER (WHERE truth + 2 * detected = 2) AS fp, count(*) FILTER (WHERE truth + 2 * detected = 3) AS tp FROM ev"""
+
+
+BACKTEST_MODEL_SQL = """
+SELECT *, coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS tpr, coalesce(tn::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS tnr,
+  coalesce(fp::DOUBLE / nullif(tn + fp, 0), 0.0e0) AS fpr, coalesce(fn::DOUBLE / nullif(tp + fn, 0), 0.0e0) AS fnr
+FROM (""" + " UNION ALL ".join(f"({_backtest(f'2025-0{m}-01', f'2025-0{m + 1}-01')})" for m in range(2, 7)) + ")"

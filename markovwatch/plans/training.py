@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..operators import features, model as mdl
 from ..sources import lines
-from ..runtime import current_version, keep, materialize, store_version
+from ..runtime import current_version, keep, latest_version, materialize, store_version
 
 
 @dataclass
@@ -68,20 +68,21 @@ def training_rows_from_lines(tx_lines: DataFrame) -> DataFrame:
     return lines.scan_transactions(lines.drop_header_lines(tx_lines))
 
 
-def store_model(model: mdl.MarkovModel, path: str) -> mdl.MarkovModel:
+def store_model(model: mdl.MarkovModel, path: str, source: str = "") -> mdl.MarkovModel:
     """Stores the five model tables under ``path`` in place of any earlier model and returns them read back.
 
     Readers switch to the new model as a whole once all its tables are
-    written; a run that fails before leaves the old one in use.
+    written; a run that fails before leaves the old one in use. ``source`` names the
+    history and settings that it was learnt from.
     """
     return _model_at(model.transition_counts.sparkSession, store_version(
-        model.transition_counts.sparkSession, path, model.tables()
+        model.transition_counts.sparkSession, path, model.tables(), source
     ))
 
 
-def write_model(model: mdl.MarkovModel, path: str) -> DataFrame:
+def write_model(model: mdl.MarkovModel, path: str, source: str = "") -> DataFrame:
     """Stores the model as ``store_model`` does; returns one row per table with the number of rows written."""
-    counts = [(name, table.count()) for name, table in store_model(model, path).tables().items()]
+    counts = [(name, table.count()) for name, table in store_model(model, path, source).tables().items()]
     return model.transition_counts.sparkSession.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -90,6 +91,12 @@ def read_model(spark: SparkSession, path: str) -> mdl.MarkovModel:
     return _model_at(spark, current_version(spark, path))
 
 
+def model_of(spark: SparkSession, path: str, source: str) -> mdl.MarkovModel | None:
+    """The model stored last if it was learnt from ``source``, else None."""
+    stored = latest_version(spark, path)
+    return _model_at(spark, stored.folder) if stored and stored.source == source else None
+
+
 def _model_at(spark: SparkSession, version: str) -> mdl.MarkovModel:
     return mdl.MarkovModel(**{name: spark.read.parquet(f"{version}/{name}") for name in mdl.MarkovModel.TABLES})
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -48,24 +49,38 @@ def stored_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/markovwatch-stored/{name}"
 
 
-def store_version(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> str:
+def store_version(
+    spark: SparkSession, path: str, tables: dict[str, DataFrame], source: str = "", by: str | None = None
+) -> str:
     """Writes tables as a new version under ``path`` and makes it the current one; returns the version's folder.
 
     The last step adds one row to the list of versions, which either happens
     or does not, so readers never see a mix of two versions. Every run adds its
     row in a folder of its own, so runs at the same time do not disturb each other.
+    ``source`` says what the version was made from; ``by`` is a column to split the files by.
     """
     version = f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
     for name, df in tables.items():
-        df.write.parquet(f"{version}/{name}")
-    row = spark.createDataFrame([(time.time_ns(), version)], "stored_at bigint, folder string").coalesce(1)
+        df.write.parquet(f"{version}/{name}", partitionBy=by)
+    row = spark.createDataFrame([(time.time_ns(), version, source)], "stored_at bigint, folder string, source string").coalesce(1)
     row.write.parquet(f"{path.rstrip('/')}/versions/run={uuid.uuid4().hex}")
     return version
 
 
+def latest_version(spark: SparkSession, path: str) -> Row | None:
+    """``folder`` and ``source`` of the version stored last under ``path``; None if there is none yet."""
+    try:
+        versions = spark.read.parquet(f"{path.rstrip('/')}/versions")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return versions.agg(F.max_by(F.struct("folder", "source"), "stored_at")).first()[0]
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """Folder of the version stored last under ``path``."""
-    return spark.read.parquet(f"{path.rstrip('/')}/versions").agg(F.max_by("folder", "stored_at")).first()[0]
+    return latest_version(spark, path).folder
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from markovwatch.plans import catalog
 from markovwatch.plans import reference_sql as ref
 
-TABLES = ("card_tx", "live_feed", "tx_lines", "alert_feed")
+TABLES = ("cardholders", "card_tx", "live_feed", "tx_lines", "alert_feed")
 JOBS = sorted(name[: -len("_SQL")].lower() for name in dir(ref) if name.endswith("_SQL"))
 
 
