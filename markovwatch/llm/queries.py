@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..runtime import scratch_path
@@ -18,6 +18,7 @@ from .decontamination import benchmark_overlap
 from .labelled import held_out, labelled_texts
 from .language_id import language, learn_languages
 from .packing import pack_documents
+from .phrases import mine_phrases
 from .quality import learn_quality, quality
 from .secret_scan import RANDOM, learn_random_strings, secret_spans
 from .simhash import simhash_groups
@@ -26,6 +27,7 @@ from .token_counts import context_totals, length_histogram
 from .token_store import read_token_store, write_token_store
 from .top_k_search import exact_top_k, integer_vectors
 from .toxicity import learn_lexicon, toxicity
+from .web_archive import read_index, read_records, write_archives
 
 #: Labelled documents that the toxicity and quality classifiers are fitted on, at most.
 LABELLED_ROWS = 12_000
@@ -115,3 +117,18 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"),
                               toxicity(F.col("text"), learn_lexicon(sample)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def list_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language."""
+    found = mine_phrases(read_table(spark, folder, "documents"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 2000)
+    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to web archives and tells what each record holds once read back."""
+    path = scratch_path(spark, "web_archives")
+    write_archives(read_table(spark, folder, "pages"), path)
+    return read_records(read_index(spark, path)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
