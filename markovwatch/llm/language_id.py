@@ -27,11 +27,17 @@ BATCH = 64
 PAD = 256
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # with number signs such as one half, which are no letters
+#: Windows of neighbouring texts that are judged together, at least.
+TOGETHER = 4096
 _LOWER = np.arange(256, dtype="i2")
 _LOWER[65:91] += 32
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER.finditer(text))
+
+
 def windows(text: str) -> np.ndarray:
     """All bytes of a text as rows of ``WINDOW``, ASCII letters in lower case; the last row is padded."""
     data = np.frombuffer(text.encode(), "u1")
@@ -129,7 +135,7 @@ def learn_languages(documents: DataFrame, per_language: int = 1500, passages: in
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")]).distinct()
     rows = (drawn.select("lang", F.explode(excerpts(F.col("text"), passages, WINDOW)).alias("text"))
             .limit(2 * per_language * passages * len(counts)).toPandas())
-    rows = rows[rows["text"].str.contains(_LETTER)].sort_values(["lang", "text"])
+    rows = rows[rows["text"].map(has_letter).astype(bool)].sort_values(["lang", "text"])
     languages = sorted(counts)
     rng = np.random.default_rng(0)
     network = ByteConvNet.new(languages, rng)
@@ -150,14 +156,28 @@ def language(text: Column, network: ByteConvNet) -> Column:
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = []
-            for text in texts:
-                if not network.languages or not text or not _LETTER.search(text):
-                    rows.append((UNDETERMINED, 0.0))
-                    continue
-                chances = network.predict(windows(text)).mean(0)
-                best = int(chances.argmax())
-                rows.append((network.languages[best], min(1.0, float(chances[best]))))
-            yield pd.DataFrame(rows, columns=["lang", "score"])
+            lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+            waiting: list[tuple[int, np.ndarray]] = []
+
+            def judge() -> None:
+                sizes = np.array([len(rows) for _, rows in waiting])
+                chances = network.predict(np.concatenate([rows for _, rows in waiting]))
+                means = np.add.reduceat(chances, np.cumsum(sizes) - sizes) / sizes[:, None]
+                places = [place for place, _ in waiting]
+                lang[places] = np.array(network.languages, object)[means.argmax(1)]
+                score[places] = np.minimum(1.0, means.max(1))
+                waiting.clear()
+
+            held = 0
+            for place, text in enumerate(texts):
+                if network.languages and text and has_letter(text):
+                    waiting.append((place, windows(text)))
+                    held += len(waiting[-1][1])
+                    if held >= TOGETHER:
+                        judge()
+                        held = 0
+            if waiting:
+                judge()
+            yield pd.DataFrame({"lang": lang, "score": score})
 
     return predict(text)

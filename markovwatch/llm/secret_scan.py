@@ -40,6 +40,8 @@ _INDEX = np.zeros(256, "i8")
 _INDEX[list(_ALPHABET.encode())] = np.arange(len(_ALPHABET))
 #: A piece that scores less is an ordinary word, which no secret goes across.
 _ORDINARY = -5.0
+#: A piece at either end of a random string scores more than this for each of its character pairs.
+_LIKELY = 0.7
 #: Runs whose random strings a model remembers, and the longest of them.
 _SEEN, _SEEN_CHARS = 1 << 17, 64
 
@@ -63,20 +65,30 @@ def shaped_spans(text: str) -> list[tuple[int, int, str]]:
                   for m in shapes[order][0].finditer(text) if len(m[1]) >= shapes[order][1])
 
 
-def transition_counts(strings: list[str]) -> np.ndarray:
-    """How often each character follows another in strings of ASCII letters and digits."""
-    counts = np.zeros((len(_ALPHABET),) * 2)
-    for s in strings:
-        at = _INDEX[np.frombuffer(s.encode(), "u1")]
-        np.add.at(counts, (at[:-1], at[1:]), 1)
-    return counts
+def transition_counts(strings: list[str], sharing: int = 1) -> np.ndarray:
+    """How often each character follows another in strings of ASCII letters and digits.
+
+    Pairs that fewer than ``sharing`` of the strings hold count as never seen.
+    """
+    size = len(_ALPHABET)
+    at = _INDEX[np.frombuffer("".join(strings).encode(), "u1")]
+    owner = np.repeat(np.arange(len(strings)), [len(s) for s in strings])
+    inside = owner[1:] == owner[:-1]
+    pair, owner = (at[:-1] * size + at[1:])[inside], owner[1:][inside]
+    counts = np.bincount(pair, minlength=size * size).astype("f8")
+    if sharing > 1:
+        counts[np.bincount(np.unique(owner * size * size + pair) % (size * size), minlength=size * size) < sharing] = 0
+    return counts.reshape(size, size)
 
 
-def _chances(strings: list[str]) -> np.ndarray:
-    """The chance of each character after another."""
-    counts = transition_counts(strings)
-    single = (counts.sum(0) + 1 / len(_ALPHABET)) / (counts.sum() + 1)  # stands in where a pair's first character is rare
-    return (counts + single) / (counts.sum(1, keepdims=True) + 1)
+def _chances(strings: list[str], sharing: int = 1, weight: float = 1.0) -> np.ndarray:
+    """The chance of each character after another.
+
+    How common a character is by itself counts like ``weight`` further pairs, so it stands in where the first one is rare.
+    """
+    counts = transition_counts(strings, sharing)
+    single = (counts.sum(0) + 1 / len(_ALPHABET)) / (counts.sum() + 1)
+    return (counts + weight * single) / (counts.sum(1, keepdims=True) + weight)
 
 
 @dataclass(frozen=True)
@@ -97,18 +109,22 @@ class RandomStringModel:
         """Fits on pieces of known credentials and on all other pieces, which may hold unknown credentials.
 
         The ordinary model starts from the ``usual`` pieces, then learns from
-        all that the model before finds nowhere near random.
+        all that the model before finds nowhere near random. Only character pairs that
+        several different pieces hold are ordinary, so no credential vouches for itself.
         """
         uniform = 1 / len(_ALPHABET)
         if not others:
             return cls(np.zeros((len(_ALPHABET),) * 2), threshold)
         chances, ordinary = np.log((_chances(random) + uniform) / 2), usual or others
         for _ in range(3):
-            model = cls(chances - np.log(0.99 * _chances(ordinary) + 0.01 * uniform), threshold)
+            model = cls(chances - np.log(0.99 * _chances(ordinary, sharing=2, weight=20) + 0.01 * uniform), threshold)
             ordinary = [s for s in others if model.score(s) < threshold / 2]
         return model
 
     def score(self, piece: str) -> float:
+        """How much likelier a piece is as random characters; words in capitals are judged as if in small letters."""
+        if piece.isupper() and piece.isalpha():
+            piece = piece.lower()
         at = _INDEX[np.frombuffer(piece.encode(), "u1")]
         return float(self.ratio[at[:-1], at[1:]].sum())
 
@@ -123,7 +139,7 @@ class RandomStringModel:
             pieces = [(m.start(), m.end(), self.score(m[0])) for m in _PIECE.finditer(run, *section.span())]
             for ordinary, group in groupby(pieces, lambda p: p[2] < _ORDINARY):
                 joined = list(group)
-                likely = [i for i, p in enumerate(joined) if p[2] > 0]
+                likely = [i for i, p in enumerate(joined) if p[2] > _LIKELY * (p[1] - p[0] - 1)]
                 if ordinary or not likely:
                     continue
                 joined = joined[likely[0]:likely[-1] + 1]
@@ -135,6 +151,7 @@ class RandomStringModel:
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """Spans of all kinds; a random string inside a known shape is not told twice."""
         shaped, added = shaped_spans(text), []
+        at, reach = 0, 0  # shapes that begin before a random string, and how far they go
         for m in _RUN.finditer(text):
             run = m[0]
             places = self.seen.get(run)
@@ -146,7 +163,9 @@ class RandomStringModel:
                     self.seen[run] = places
             for start, end in places:
                 start, end = m.start() + start, m.start() + end
-                if not any(s <= start and end <= e for s, _, e in shaped):
+                while at < len(shaped) and shaped[at][0] <= start:
+                    at, reach = at + 1, max(reach, shaped[at][2])
+                if end > reach:
                     added.append((start, len(SHAPES), end))
         return sorted(shaped + added) if added else shaped
 

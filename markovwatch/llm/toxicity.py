@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,22 @@ from .labelled import fit_logistic
 #: Digits and signs written for letters, then Cyrillic and Greek letters that look like Latin ones.
 SUBSTITUTES = dict(zip("013457@$", "oieastas")) | dict(zip("авекмнорстухіѕј", "abekmhopctyxisj")) | dict(zip("αεικνορτυχ", "aeikvoptux"))
 _TABLE = str.maketrans({c: " " for c in map(chr, range(128)) if not c.isalnum()} | SUBSTITUTES)
+_BEYOND = re.compile(r"[^\x00-\x7F]")
+
+
+def _plain(text: str) -> str:
+    """Letters without accents, width or style; invisible characters are left out and other signs are blanks."""
+    out = []
+    for c in unicodedata.normalize("NFKD", text):
+        kind = "L" if c < "\x80" else unicodedata.category(c)
+        if kind[0] != "M" and kind != "Cf":
+            out.append(c if kind[0] in "LN" else " ")
+    return "".join(out)
+
+
+@lru_cache(maxsize=1 << 16)
+def _plain_word(word: str) -> str:
+    return _plain(word).lower()
 _NUMBER = re.compile(r"\b\d+\b")
 #: Shortest and longest word beginning that can be a term by itself.
 STEM = range(3, 9)
@@ -30,7 +48,10 @@ STEM = range(3, 9)
 
 def fold(text: str) -> str:
     """The words of a text in lower case, each after one space, and a space at the end; without plain numbers."""
-    words = _NUMBER.sub(" ", text.lower()).translate(_TABLE).split()
+    text = text.lower()
+    if _BEYOND.search(text):
+        text = " ".join(map(_plain_word, text.split()))
+    words = _NUMBER.sub(" ", text).translate(_TABLE).split()
     return f" {' '.join(words)} " if words else " "
 
 
@@ -58,9 +79,13 @@ class Lexicon:
 
         def match(folded: str) -> tuple[list[tuple[int, str]], int]:
             found = list(automaton.iter(folded)) if len(automaton) else []
-            spared = [(end - len(t) + 1, end) for end, t in found if t in self.exceptions]
-            terms = [(end, t) for end, t in found if t in self.terms
-                     and not any(s <= end - len(t) + 1 and end <= e for s, e in spared)]
+            spared = sorted((end - len(t) + 1, end) for end, t in found if t in self.exceptions)
+            terms, at, reach = [], 0, -1
+            for start, end, t in sorted((end - len(t) + 1, end, t) for end, t in found if t in self.terms):
+                while at < len(spared) and spared[at][0] <= start:
+                    at, reach = at + 1, max(reach, spared[at][1])
+                if end > reach:
+                    terms.append((end, t))
             return terms, folded.count(" ") - 1
         return match
 

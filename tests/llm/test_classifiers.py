@@ -52,6 +52,8 @@ def test_toxicity(spark, labelled):
 
 def test_folding_and_exceptions():
     assert fold("Z0RGL1NG, in 2024!") == " zorgling in "
+    for hidden in ("“Zorgling”", "Ｚｏｒｇｌｉｎｇ", "zörgl\u200bing", "zo\u0301rgling…", "«ZORGLING»"):
+        assert fold(f"a {hidden} b") == " a zorgling b "
     match = Lexicon({" vlutz ": 1.0, " zorg": 2.0}, frozenset({" vlutz tree "})).matcher()
     assert [t for _, t in match(fold("A vlutz tree, a vlutz; zorglings"))[0]] == [" vlutz ", " zorg"]
     assert match(fold(""))[0] == []
@@ -78,5 +80,7 @@ def test_language(spark):
     assert sum(r.lang == r.f.lang for r in found) >= 0.98 * len(found)
     odd = {r.doc_id: r.f for r in documents(spark, odd_texts()).select("doc_id", language(F.col("text"), network).alias("f")).collect()}
     assert {odd[i].lang for i in (1, 2, 3, 6)} == {"und"} and odd[5].lang in letters and 0 < odd[5].score <= 1
+    signs = documents(spark, [(1, "½ ② Ⅷ ²"), (2, "½ ab")]).select("doc_id", language(F.col("text"), network).alias("f"))
+    assert {r.doc_id: r.f.lang == "und" for r in signs.collect()} == {1: True, 2: False}
     untaught = learn_languages(documents(spark, odd_texts(), None))
     assert {r[0].lang for r in tables[0].select(language(F.col("text"), untaught)).collect()} == {"und"}

@@ -107,7 +107,7 @@ def test_secrets(spark):
     texts = [(1, 'é api_key = "abcdef12" and Token: ab'), (2, "key AKIA" + "Q7" * 8 + " end"), (3, "0a" * 12), (4, "0a" * 11),
              (5, f"saw {hidden} there"), (6, "password: AKIA" + "Z9" * 8), (7, None), (8, "")]
     prose = [(100 + i, sentence(rng, 200)) for i in range(60)]
-    table = documents(spark, texts + prose + odd_texts()[-3:])
+    table = documents(spark, texts + prose + [(i + 200, t) for i, t in odd_texts()[-3:]])
     model = learn_random_strings(table)
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.s]
              for r in table.select("doc_id", secret_spans(F.col("text"), model).alias("s")).collect()}
@@ -121,6 +121,18 @@ def test_secrets(spark):
     assert RandomStringModel.fit([], []).spans(f"saw {hidden} there") == []
 
 
+def test_a_repeated_key_does_not_vouch_for_itself(spark):
+    rng = random.Random(16)
+    # Credentials made up for the test; each stands in one, two or five documents of a small corpus.
+    keys = {n: "".join(rng.choices(string.ascii_letters + string.digits, k=40)) for n in (1, 2, 5)}
+    texts = [(10 * n + i, f"saw {key} there") for n, key in keys.items() for i in range(n)]
+    prose = [(100 + i, sentence(rng, 200)) for i in range(60)]
+    table = documents(spark, texts + prose)
+    found = table.select("doc_id", secret_spans(F.col("text"), learn_random_strings(table)).alias("s")).collect()
+    assert {r.doc_id for r in found if [tuple(s) for s in r.s] == [(4, 44, "random")]} == {i for i, _ in texts}
+    assert not any(r.s for r in found if r.doc_id >= 100)
+
+
 def test_random_strings_beside_any_sign(spark):
     rng = random.Random(7)
 

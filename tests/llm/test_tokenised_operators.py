@@ -19,19 +19,23 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 def plain_ids(name: str, text: str | None) -> list[int]:
     from tokenizers import Tokenizer
 
-    whole = Tokenizer.from_file(tokenizer(name))
-    whole.encode_special_tokens = True
-    return whole.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer(name)).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", FILES)
-@given(text=st.text(alphabet="ab's t1\n\t!éœ́Σİ  \x1c中—,.-~", max_size=16))
+@given(text=st.text(alphabet="ab's t1\n\t!éœ́Σİ  \x1c中—,.-~×", max_size=16))
 @settings(max_examples=300, deadline=None)
 def test_pieces_give_the_ids_of_the_whole_text(name, text):
     encoder = text_encoder(tokenizer(name))
     assert list(encoder.encode([text, None])) == [*encoder.whole([text]), b""]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_names_of_special_tokens_are_these_tokens(name):
+    texts = ["x <|endoftext|> y", "<|endoftext|>", "a<|endof text|>", "×a÷b é×ü, naïve— x", "", "one more, and<|startoftext|>"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in text_encoder(tokenizer(name)).encode(texts)] == [plain_ids(name, t) for t in texts]
+
+
 def test_a_full_cache_starts_anew():
     encoder = TextEncoder(tokenizer(FILES[0]), cache_size=5)
     for text in ("one two three four", "five six seven one", "one two three four"):
