@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.model import LEVEL_CARD, MarkovModel
 from ..operators.scoring import enrich_live, live_sequence, state_windows
-from ..runtime import materialize
+from ..runtime import materialize, store_version, stored_path
 
 
 def initial_state(model: MarkovModel) -> DataFrame:
@@ -67,6 +67,13 @@ def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def store_latest(spark: SparkSession, model: MarkovModel, scored: DataFrame) -> DataFrame:
+    """Stores every card's state after the ``scored`` live rows, in place of the one before, and returns it."""
+    path = stored_path(spark, "card_state")
+    version = store_version(spark, path, {"cards": merge(initial_state(model), live_updates(scored))})
+    return spark.read.parquet(f"{version}/cards")
+
+
 #: Stands for the trained state in the order of run dates.
 _TRAINED = "0001-01-01"
 

@@ -17,7 +17,7 @@ from ..config import (
 from ..functions.letters import amount_ratio_letter, card_present_letter, hour_letter
 from ..operators import evaluation, features, model as mdl, scoring
 from ..operators.ordering import ordered_positions
-from ..runtime import current_version, materialize, output_path, store_version, stored_path
+from ..runtime import materialize, output_path, stored_path
 from ..sources import alerts as alert_src
 from ..sources import lines
 from ..sources.tables import read_table
@@ -473,11 +473,7 @@ def write_model(spark: SparkSession, folder: str) -> DataFrame:
 def advance_card_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stored card state after scoring the live topic: last time, last states, live rows."""
     job = FraudJob(spark, folder)
-    path = stored_path(spark, "card_state")
-    store_version(spark, path, {"cards": card_state.initial_state(job.model)})
-    before = spark.read.parquet(f"{current_version(spark, path)}/cards")
-    store_version(spark, path, {"cards": card_state.merge(before, card_state.live_updates(job.scored))})
-    return spark.read.parquet(f"{current_version(spark, path)}/cards")
+    return card_state.store_latest(spark, job.model, job.scored)
 
 
 # ---------------------------------------------------------------- alerts

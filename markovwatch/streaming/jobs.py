@@ -3,29 +3,33 @@
 Every query writes to a file sink (or an idempotent ``foreachBatch``) with its
 own checkpoint, so a stop and restart neither loses nor repeats a message.
 
-* ``start_scoring``: live messages -> typed rows -> stream-static join of the
-  card's bands and seeds -> per-card sequence state -> stream-static join of
-  the transition probabilities -> scores and alerts. Rejected messages go to their own
-  sink.
+* ``start_scoring``: live messages -> typed rows -> join of the card's bands and
+  seeds -> per-card sequence -> join of the transition probabilities -> scores
+  and alerts -> per-card detection. All of it is one query, so the source's own
+  limit bounds every step. Rejected messages go to their own sink.
 * ``start_publishing``: alerted rows of the scored sink -> alert records keyed
   by card number (a file sink here, or Kafka).
-* ``start_evaluation``: scored sink -> per-card detection state -> outcomes.
-* ``start_metrics``: outcomes -> running totals and rates, the whole table
+* ``start_metrics``: scored sink -> running totals and rates, the whole table
   rewritten each micro-batch.
 * ``start_profile_windows``: scored sink -> latest five states per segment.
 * ``start_alert_recording`` / ``start_alert_log``: alert messages -> parsed
   alerts and the pipe-delimited log.
+
+``listen`` runs the whole listener over what has arrived.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ..config import DEFAULT_MODEL, ModelConfig
 from ..functions.letters import amount_letter, hour_letter
@@ -33,6 +37,7 @@ from ..functions.text import alert_header, alert_line_from_message, alert_log_li
 from ..operators import evaluation
 from ..operators.model import LEVEL_PROFILE, MarkovModel
 from ..operators.scoring import enrich_live, score_windows
+from ..plans import card_state
 from ..sources import alerts as alert_src
 from ..sources import lines
 from . import state
@@ -93,42 +98,52 @@ def sequenced_stream(messages: DataFrame, model: MarkovModel, cfg: ModelConfig =
         ).alias("am_hr"),
         "vel_low", "vel_high", "last_unix_time", "seed_states",
     )
-    return prepared.groupBy("cc_num").applyInPandasWithState(
+    sequenced = prepared.groupBy("cc_num").applyInPandasWithState(
         state.card_sequence, state.CARD_OUTPUT_SCHEMA, state.CARD_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout,
     )
+    # Computing a column here also turns the Python rows into ones that Spark can shuffle for the next join.
+    late = F.coalesce(F.col("unix_time") < F.col("newest_before"), F.lit(False))
+    return sequenced.withColumn("is_late", late).drop("newest_before")
 
 
-def start_scoring(messages: DataFrame, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL,
-                  available_now: bool = True) -> list[StreamingQuery]:
-    """Sequenced rows to sink 'sequenced'; malformed messages to 'rejected_messages'.
+def scored_stream(messages: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Live messages with their scores, alerts and detection outcome (not started).
 
-    Scores are added by ``start_scores`` reading that sink: the matrices are
-    joined in a query of their own because Spark cannot shuffle the state
-    operator's output for a join within the same query.
+    Two steps keep state per card, the sequence before the scores and the
+    detection after them; start the query within ``chained_state``.
     """
-    return [
-        _start(sequenced_stream(messages, model, cfg), layout, "sequenced", available_now),
-        _start(lines.reject_messages(messages), layout, "rejected_messages", available_now),
-    ]
+    scored = score_windows(sequenced_stream(messages, model, cfg), model, cfg)
+    added = StructType.fromDDL(state.DETECTION_FIELDS)
+    return scored.groupBy("cc_num").transformWithStateInPandas(
+        state.CardDetection(), StructType([*scored.schema.fields, *added.fields]), "Append", "None"
+    )
 
 
-def start_scores(spark: SparkSession, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL,
-                 available_now: bool = True) -> StreamingQuery:
-    """Scores and alerts of the sequenced sink, to sink 'scored'."""
-    sequenced = sink_stream(spark, layout, "sequenced")
-    return _start(score_windows(sequenced, model, cfg), layout, "scored", available_now)
+@contextmanager
+def chained_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which queries with several state steps need."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
+def start_scoring(messages: DataFrame, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL,
+                  available_now: bool = True) -> list[StreamingQuery]:
+    """Scored and evaluated rows to sink 'scored'; malformed messages to 'rejected_messages'."""
+    with chained_state(messages.sparkSession):
+        scoring = _start(scored_stream(messages, model, cfg), layout, "scored", available_now)
+    return [scoring, _start(lines.reject_messages(messages), layout, "rejected_messages", available_now)]
 
-def sink_stream(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
-    """A query's file sink read as a stream, in whole committed batches.
 
-    A batch's files hold a card's rows in no order, so a reader that took only
-    some of them could meet later rows first. The first query's trigger bounds
-    the size of all batches.
-    """
+def sink_stream(spark: SparkSession, layout: StreamLayout, name: str, files_per_trigger: int = 1000) -> DataFrame:
+    """A query's file sink read as a stream, for queries whose result does not depend on the order of rows."""
     schema = spark.read.parquet(layout.sink(name)).schema
-    return spark.readStream.schema(schema).parquet(layout.sink(name))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(layout.sink(name))
 
 
 def alert_records(scored: DataFrame) -> DataFrame:
@@ -158,21 +173,9 @@ def start_publishing(scored: DataFrame, layout: StreamLayout, available_now: boo
     return writer.start()
 
 
-def start_evaluation(scored: DataFrame, layout: StreamLayout, available_now: bool = True) -> StreamingQuery:
-    """Truth, detection and outcome per scored row, with per-card detection state."""
-    rows = scored.select(
-        "partition", "offset", "arrival_ts", "cc_num", "rn", "is_fraud", "alert", "truth", "last_fraud", "recent_ids"
-    )
-    evaluated = rows.groupBy("cc_num").applyInPandasWithState(
-        state.card_detection, state.EVAL_OUTPUT_SCHEMA, state.EVAL_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _start(evaluated, layout, "evaluated", available_now)
-
-
-def start_metrics(outcomes: DataFrame, layout: StreamLayout, available_now: bool = True) -> StreamingQuery:
+def start_metrics(scored: DataFrame, layout: StreamLayout, available_now: bool = True) -> StreamingQuery:
     """Running confusion counts and rates; the one-row table is rewritten each micro-batch."""
-    counts = outcomes.agg(
+    counts = scored.agg(
         F.count_if(F.col("outcome") == 0).alias("tn"), F.count_if(F.col("outcome") == 1).alias("fn"),
         F.count_if(F.col("outcome") == 2).alias("fp"), F.count_if(F.col("outcome") == 3).alias("tp"),
         F.count(F.lit(1)).alias("n_tx"), F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
@@ -194,31 +197,81 @@ def start_metrics(outcomes: DataFrame, layout: StreamLayout, available_now: bool
     return writer.start()
 
 
-def start_profile_windows(scored: DataFrame, model: MarkovModel, layout: StreamLayout,
+def _windows_at(layout: StreamLayout, batch: int) -> str:
+    """Where the segments' states after a micro-batch are; only the last two are kept."""
+    return f"{layout.sink('profile_windows')}/turn={batch % 2}"
+
+
+#: A segment's latest states with their places; training seeds have no arrival time and come first.
+WINDOWS_SCHEMA = (
+    "profile string, live_rows bigint, batch bigint, "
+    "latest array<struct<arrival_ts: timestamp, partition: int, offset: bigint, state_code: string>>"
+)
+
+
+def start_profile_windows(scored: DataFrame, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL,
                           available_now: bool = True) -> StreamingQuery:
-    """Latest five states per segment (seeded from training), one row per segment and batch."""
+    """Latest states per segment in arrival order, seeded from training.
+
+    Every task first reduces its rows to the latest few of each segment. These are
+    merged by place with the states after the micro-batch before, so neither
+    the spread of rows over micro-batches nor a repeated one changes the result.
+    """
+    spark = scored.sparkSession
+    seed = F.transform("states", lambda code, i: F.struct(
+        F.lit(None).cast("timestamp").alias("arrival_ts"), F.lit(0).alias("partition"), i.cast("bigint").alias("offset"),
+        code.alias("state_code"),
+    ))
     seeds = model.last_states.filter(F.col("level") == LEVEL_PROFILE).select(
-        F.col("entity").alias("profile"), F.col("states").alias("seed_states")
+        F.col("entity").alias("profile"), F.lit(0).cast("bigint").alias("live_rows"), F.lit(-1).cast("bigint").alias("batch"),
+        seed.alias("latest"),
     )
-    rows = scored.filter(F.col("profile").isNotNull()).select(
-        "profile", "arrival_ts", "partition", "offset", "state_code"
-    ).join(seeds, "profile", "left")
-    windows = rows.groupBy("profile").applyInPandasWithState(
-        state.profile_sequence, state.PROFILE_OUTPUT_SCHEMA, state.PROFILE_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return _start(windows, layout, "profile_windows", available_now)
+    seeds.write.mode("ignore").parquet(_windows_at(layout, -1))
+    place = ["arrival_ts", "partition", "offset"]
+    newest = F.row_number().over(Window.partitionBy("profile").orderBy(*[F.desc(c) for c in place]))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("profile").isNotNull())
+        before = batch.sparkSession.read.schema(WINDOWS_SCHEMA).parquet(_windows_at(layout, batch_id - 1))
+        entries = before.select("profile", F.explode_outer("latest").alias("entry"), F.lit(0).cast("bigint").alias("live_rows"))
+        arrived = rows.withColumn("_newest", newest).filter(F.col("_newest") <= cfg.window).select(
+            "profile", F.struct(*place, "state_code").alias("entry"), F.lit(0).cast("bigint").alias("live_rows")
+        )
+        counts = before.select("profile", "live_rows").unionByName(rows.groupBy("profile").agg(F.count("*").alias("live_rows")))
+        merged = entries.unionByName(arrived).unionByName(counts, allowMissingColumns=True).groupBy("profile").agg(
+            F.sum("live_rows").alias("live_rows"), F.lit(batch_id).cast("bigint").alias("batch"),
+            F.reverse(F.slice(F.sort_array(F.collect_list("entry"), asc=False), 1, cfg.window)).alias("latest"),
+        )
+        merged.write.mode("overwrite").parquet(_windows_at(layout, batch_id))
+
+    writer = scored.select("profile", *place, "state_code").writeStream.foreachBatch(write).option(
+        "checkpointLocation", layout.checkpoint("profile_windows")
+    ).queryName("profile_windows")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
-def profile_windows(spark: SparkSession, layout: StreamLayout, model: MarkovModel) -> DataFrame:
-    """Final state per segment: the latest emitted row, or the seeds of segments with no live rows."""
-    emitted = spark.read.parquet(layout.sink("profile_windows"))
-    latest = emitted.groupBy("profile").agg(F.max_by(F.struct("states", "live_rows"), "live_rows").alias("s"))
-    live = latest.select("profile", F.col("s.states").alias("states"), F.col("s.live_rows").alias("live_rows"))
-    seeds = model.last_states.filter(F.col("level") == LEVEL_PROFILE).select(
-        F.col("entity").alias("profile"), F.col("states"), F.lit(0).cast("bigint").alias("live_rows")
-    )
-    return live.unionByName(seeds.join(live.select("profile"), "profile", "left_anti"))
+
+def profile_windows(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    """The segments' latest states, oldest first, and their live rows after the last micro-batch."""
+    stored = spark.read.schema(WINDOWS_SCHEMA).parquet(layout.sink("profile_windows"))
+    last = stored.agg(F.max("batch").alias("batch"))
+    return stored.join(F.broadcast(last), "batch").select("profile", F.col("latest.state_code").alias("states"), "live_rows")
+
+
+def listen(messages: DataFrame, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Runs the live listener over all messages that have arrived and returns the stored state of all cards.
+
+    Scores and evaluates the messages, publishes alerts, brings metrics and
+    segment windows up to date, and merges the cards' latest states into the stored
+    ones. The next call goes on where this one, or one that failed, left off.
+    """
+    spark = messages.sparkSession
+    run_to_end(start_scoring(messages, model, layout, cfg))
+    scored = sink_stream(spark, layout, "scored")
+    run_to_end([
+        start_publishing(scored, layout), start_metrics(scored, layout), start_profile_windows(scored, model, layout, cfg),
+    ])
+    return card_state.store_latest(spark, model, spark.read.parquet(layout.sink("scored")))
 
 
 def start_alert_recording(alert_messages: DataFrame, layout: StreamLayout, available_now: bool = True) -> list[StreamingQuery]:

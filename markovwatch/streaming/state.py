@@ -1,17 +1,19 @@
-"""Per-key streaming state functions for ``applyInPandasWithState``.
+"""What a stream keeps per card from one micro-batch to the next.
 
-A group's rows of one micro-batch may arrive in several pandas frames and in
-any order, so each function first concatenates and sorts them. Everything
-that does not depend on earlier rows (amount and hour letters, bands, seeds)
-is computed by Spark before the state operator; the functions only carry the
-sequence forward. State per key is bounded (a few short lists and counters).
+A card's rows of one micro-batch may arrive in several pandas frames and in
+any order, so they are first put in order. Everything that does not depend on
+earlier rows (amount and hour letters, bands, seeds, scores) is computed by
+Spark; only the sequence is carried forward here. State per card is bounded (a
+few short lists and counters).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor
 
 WINDOW = 5
 
@@ -19,7 +21,7 @@ WINDOW = 5
 CARD_OUTPUT_SCHEMA = (
     "partition int, offset bigint, arrival_ts timestamp, cc_num string, profile string, trans_num string, "
     "unix_time bigint, is_fraud int, value string, rn bigint, gap bigint, state_code string, "
-    "window array<string>, recent_ids array<string>, is_late boolean, truth int, last_fraud bigint, "
+    "window array<string>, recent_ids array<string>, newest_before bigint, truth int, last_fraud bigint, "
     "fraud_ids array<string>"
 )
 CARD_STATE_SCHEMA = (
@@ -61,7 +63,7 @@ def card_sequence(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     last_unix_time (training) and seed_states. For each row in offset order:
     gap from the previous live row (or the last training time), the state,
     its five-state window (seeds then live states), the last five live ids,
-    whether it is late, and the fraud progress used by evaluation.
+    the newest time before it, and the fraud progress used by evaluation.
     """
     pdf = pd.concat(list(frames), ignore_index=True).sort_values(["offset", "partition"], kind="stable")
     if state.exists:
@@ -87,10 +89,9 @@ def card_sequence(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         if fraud == 1:
             last_fraud = live_rows
             fraud_ids = (fraud_ids + [r.trans_num])[-WINDOW:]
-        late = max_seen is not None and t < max_seen
         out.append((
             r.partition, r.offset, r.arrival_ts, r.cc_num, r.profile, r.trans_num, t, fraud, r.value,
-            live_rows, gap, code, list(states), list(ids), late, max(flags), last_fraud, list(fraud_ids),
+            live_rows, gap, code, list(states), list(ids), max_seen, max(flags), last_fraud, list(fraud_ids),
         ))
         last_time = t
         max_seen = t if max_seen is None else max(max_seen, t)
@@ -101,57 +102,31 @@ def card_sequence(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     yield pd.DataFrame(out, columns=cols)
 
 
-EVAL_OUTPUT_SCHEMA = (
-    "partition int, offset bigint, arrival_ts timestamp, cc_num string, rn bigint, is_fraud int, alert boolean, "
-    "truth int, detected int, carried int, outcome int, alert_ids array<string>"
-)
-EVAL_STATE_SCHEMA = "caught bigint, alert_ids string"
-
-
-def card_detection(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Carries the fraud position caught by the card's latest alerts and that alert's window."""
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("rn", kind="stable")
-    caught, alert_ids = (state.get if state.exists else (None, ""))
-    alert_ids = _split(alert_ids)
-    out = []
-    for r in pdf.itertuples(index=False):
-        alert = bool(r.alert)
-        if alert:
-            lf = _opt_int(r.last_fraud)
-            if lf is not None:
-                caught = lf if caught is None else max(caught, lf)
-            alert_ids = list(r.recent_ids)
-        detected = 1 if alert or (caught is not None and caught >= int(r.rn) - (WINDOW - 1)) else 0
-        truth = int(r.truth)
-        out.append((
-            r.partition, r.offset, r.arrival_ts, r.cc_num, int(r.rn), int(r.is_fraud), alert, truth,
-            detected, 1 if detected and not alert else 0, truth + 2 * detected, list(alert_ids) if alert_ids else None,
-        ))
-    state.update((caught, _join(alert_ids)))
-    cols = [c.split(" ")[0] for c in EVAL_OUTPUT_SCHEMA.split(", ")]
-    yield pd.DataFrame(out, columns=cols)
+#: What ``CardDetection`` adds to the scored rows.
+DETECTION_FIELDS = "detected int, carried int, outcome int, alert_ids array<string>"
 
 
-PROFILE_OUTPUT_SCHEMA = "profile string, states array<string>, live_rows bigint"
-PROFILE_STATE_SCHEMA = "states string, live_rows bigint"
+class CardDetection(StatefulProcessor):
+    """Carries the fraud position caught by a card's latest alerts and the latest alert's window."""
 
+    def init(self, handle) -> None:
+        self.latest = handle.getValueState("latest", "caught bigint, alert_ids string")
 
-def profile_sequence(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keeps a segment's latest five states across its cards, in arrival order.
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("rn", kind="stable", ignore_index=True)
+        caught, ids = self.latest.get() if self.latest.exists() else (None, "")
+        alert = pdf["alert"].to_numpy(bool)
+        frauds = pdf["last_fraud"].astype("float64").where(alert)
+        reached = np.fmax.accumulate(np.concatenate([[np.nan if caught is None else caught], frauds]))[1:]
+        detected = alert | (reached >= pdf["rn"] - (WINDOW - 1))
+        alerts = [_split(ids) or None, *pdf["recent_ids"]]
+        latest = np.maximum.accumulate(np.where(alert, np.arange(1, len(pdf) + 1), 0))
+        if alert.any():
+            self.latest.update((_opt_int(reached[-1]), _join(alerts[latest[-1]])))
+        yield pdf.assign(
+            detected=detected.astype("int32"), carried=(detected & ~alert).astype("int32"),
+            outcome=(pdf["truth"] + 2 * detected).astype("int32"), alert_ids=[alerts[i] for i in latest],
+        )
 
-    Each state is kept with its place (arrival time, partition, offset), and
-    new rows are merged by place, so the result does not depend on how rows
-    are spread over micro-batches. Training seeds stand before all live rows.
-    """
-    live_rows, latest = 0, []
-    if state.exists:
-        kept, live_rows = state.get
-        latest = [(*map(int, place), code) for *place, code in (entry.split(":") for entry in _split(kept))]
-    for pdf in frames:
-        if not latest and pdf["seed_states"].iloc[0] is not None:
-            latest = [(-1, 0, i, code) for i, code in enumerate(pdf["seed_states"].iloc[0])]
-        live_rows += len(pdf)
-        arrived = pdf["arrival_ts"].astype("datetime64[us]").astype("int64")
-        latest = sorted([*latest, *zip(arrived, pdf["partition"], pdf["offset"], pdf["state_code"])])[-WINDOW:]
-    state.update((_join(":".join(map(str, entry)) for entry in latest), live_rows))
-    yield pd.DataFrame([(key[0], [entry[-1] for entry in latest], live_rows)], columns=["profile", "states", "live_rows"])
+    def close(self) -> None:
+        """Nothing to release."""
