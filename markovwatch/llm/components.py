@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .groups import with_least
 from .stages import remove_stage, write_stage
 
 
@@ -18,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of comparable ids, in either order and with any
     repeats. Larger and smaller neighbours are linked to their minimum in turn
     until nothing changes, which takes a number of steps that grows with the
-    logarithm of the longest chain. No task holds the links of one node
-    together. Nodes without links are not in the result.
+    logarithm of the longest chain. The links of a node are dealt over several
+    tasks, however many it has. Nodes without links are not in the result.
     """
     a, b = (F.col(c) for c in links.columns)
     stage, path = write_stage(
@@ -27,12 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(stage)
     while state[0]:
         ways = stage.union(stage.select("root", "node"))
-        lowest = ways.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
-        larger = (ways.join(lowest, "node").where(F.col("root") > F.col("node"))
-                  .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
-        smallest = larger.groupBy("node").agg(F.min("root").alias("low"))
-        smaller = (larger.join(smallest, "node").where(F.col("root") != F.col("low"))
-                   .select(F.col("root").alias("node"), F.col("low").alias("root")))
+        larger = (with_least(ways, F.col("node"), F.col("root"), "low").where(F.col("root") > F.col("node"))
+                  .select(F.col("root").alias("node"), F.least("node", "low").alias("root")).distinct())
+        known = with_least(larger, F.col("node"), F.col("root"), "low")
+        smaller = known.where(F.col("root") != F.col("low")).select(F.col("root").alias("node"), F.col("low").alias("root"))
+        smallest = known.where(F.col("root") == F.col("low")).select("node", "root")
         after, after_path = write_stage(smaller.union(smallest).distinct(), "links")
         remove_stage(stage.sparkSession, path)
         before, state = state, _state(after)

@@ -6,8 +6,9 @@ scores reaches the ``m``-th part of it. Three phases use this:
 
 1. every task gathers, for each query, the entries that lead its local score
    lists; the k-th best total among them is a safe cutoff;
-2. the cutoffs go to all tasks, which collect the entries whose local scores
-   reach their share and can still reach the cutoff in total;
+2. the cutoffs go to all tasks, which collect the entries with a local score
+   that reaches its share, and leave an entry as soon as the segments still to
+   come cannot lift its total to the cutoff;
 3. the totals of the entries left are resolved in exact integers.
 """
 
@@ -29,12 +30,12 @@ ROWS = 512
 def integer_vectors(vectors: DataFrame, vector: str, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``components``, each ``floor(scale * x)``.
 
-    Leaves out rows without an id and vectors that are null, empty or hold a
-    null or non-finite component.
+    Leaves out rows without an id and vectors that are null or hold a null or
+    non-finite component. An empty vector stays; its scores are 0.
     """
     x = F.col(vector).cast("array<double>")
     finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    return (vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & (F.size(x) > 0) & finite)
+    return (vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & finite)
             .select("vec_id", F.transform(x, lambda c: F.floor(c * scale)).alias("components")))
 
 
@@ -56,6 +57,52 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tup
     return query[place < k], ids[place < k], scores[place < k]
 
 
+def _leaders(segments: list[np.ndarray], chunk: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and rows of the entries that lead a query's local score list of any segment."""
+    rows = len(chunk[0])
+    chosen = np.zeros((len(segments[0]), rows), bool)
+    for q, c in zip(segments, chunk):
+        lead = np.argpartition(-(q @ c.T), min(k, rows - 1), axis=1)[:, :k + 1]  # one more: it may be the query itself
+        np.put_along_axis(chosen, lead, True, axis=1)
+    return np.nonzero(chosen)
+
+
+def _lengths_after(segments: list[np.ndarray]) -> np.ndarray:
+    """Length of each vector's part after each segment."""
+    squares = np.stack([np.einsum("ij,ij->i", s, s) for s in segments])
+    return np.sqrt(np.maximum(0, squares[::-1].cumsum(0)[::-1] - squares))
+
+
+def promising(segments: list[np.ndarray], chunk: list[np.ndarray], cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Queries and rows of the entries whose total can reach the query's cutoff, and how many local scores that took.
+
+    Goes on to the next segment only with entries that can still reach the
+    cutoff: the rest of a total is at most the product of the lengths of both
+    vectors' remaining parts. An entry must also reach its share in a segment.
+    """
+    query_rest, row_rest = _lengths_after(segments), _lengths_after(chunk)
+    share = cutoffs / len(segments)
+    slack = 1e-9 * (1 + np.where(np.isfinite(cutoffs), np.abs(cutoffs), 0))
+    total = segments[0] @ chunk[0].T
+    work = total.size
+    alive = total + np.outer(query_rest[0], row_rest[0]) * (1 + 1e-9) >= (cutoffs - slack)[:, None]
+    query, row = np.nonzero(alive)
+    total = total[query, row]
+    reached = total >= share[query] - slack[query]
+    for q, c, q_rest, r_rest in zip(segments[1:], chunk[1:], query_rest[1:], row_rest[1:]):
+        if len(query) * 16 > len(q) * len(c):  # one product of matrices is then cheaper than single entries
+            local = (q @ c.T)[query, row]
+            work += len(q) * len(c)
+        else:
+            local = np.einsum("ij,ij->i", q[query], c[row])
+            work += len(query)
+        total = total + local
+        reached |= local >= share[query] - slack[query]
+        alive = total + q_rest[query] * r_rest[row] * (1 + 1e-9) >= cutoffs[query] - slack[query]
+        query, row, total, reached = query[alive], row[alive], total[alive], reached[alive]
+    return query[reached], row[reached], work
+
+
 def _scan(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int, segments: int,
           cutoffs: np.ndarray | None) -> DataFrame:
     """Phase 1 without cutoffs, phases 2 and 3 with them: at most k entries for each query from every task."""
@@ -63,18 +110,8 @@ def _scan(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int
     by_part = [queries[:, p].astype("f8") for p in parts]
 
     def entries(chunk: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        local = np.stack([q @ chunk[:, p].T for q, p in zip(by_part, parts)])
-        if cutoffs is None:
-            chosen = np.zeros(local.shape[1:], bool)
-            lead = np.argpartition(-local, min(k, len(chunk) - 1), axis=2)[:, :, :k + 1]  # one more: it may be the query itself
-            for places in lead:
-                np.put_along_axis(chosen, places, True, axis=1)
-            return np.nonzero(chosen)
-        share = cutoffs[:, None] / len(parts)
-        reached = local >= share
-        highest = np.where(reached, local, share).sum(0)
-        slack = 1e-9 * (1 + np.abs(cutoffs[:, None]))
-        return np.nonzero(reached.any(0) & (highest >= cutoffs[:, None] - slack))
+        local = [chunk[:, p].astype("f8") for p in parts]
+        return _leaders(by_part, local, k) if cutoffs is None else promising(by_part, local, cutoffs)[:2]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = (np.zeros(0, "i8"),) * 3

@@ -41,6 +41,8 @@ def _plain(text: str) -> str:
 @lru_cache(maxsize=1 << 16)
 def _plain_word(word: str) -> str:
     return _plain(word).lower()
+
+
 _NUMBER = re.compile(r"\b\d+\b")
 #: Shortest and longest word beginning that can be a term by itself.
 STEM = range(3, 9)
@@ -116,7 +118,7 @@ def _counts(found: DataFrame, least: int = 3) -> DataFrame:
             .where(F.greatest("toxic", "clean") >= least))
 
 
-def learn_lexicon(sample: DataFrame, evidence: float = 30.0, max_terms: int = 20_000) -> Lexicon:
+def learn_lexicon(sample: DataFrame, evidence: float = 30.0) -> Lexicon:
     """Learns terms, exception phrases and the probability scale from texts with a 0/1 ``label``.
 
     A term is a word or word beginning that toxic documents have far more
@@ -126,7 +128,8 @@ def learn_lexicon(sample: DataFrame, evidence: float = 30.0, max_terms: int = 20
     neighbours that it first appears with. Of terms that begin alike, the one
     with most evidence stays. An exception is
     a term with the word before or after it that clean documents have as often.
-    Without labelled texts the lexicon is empty.
+    Without labelled texts the lexicon is empty. The sample is bounded by its
+    caller, and with it the lexicon.
     """
     sizes = sample.groupBy("label").count().toPandas().set_index("label")["count"]
     toxic, clean = int(sizes.get(1, 0)), int(sizes.get(0, 0))
@@ -142,7 +145,7 @@ def learn_lexicon(sample: DataFrame, evidence: float = 30.0, max_terms: int = 20
 
     def telling(counts: DataFrame) -> pd.DataFrame:
         return (counts.withColumn("proof", proof).where((n_toxic * clean > 4 * n_clean * toxic) & (F.col("proof") >= evidence))
-                .orderBy(F.desc("proof"), F.desc(F.length("feature")), "feature").limit(max_terms).toPandas())
+                .orderBy(F.desc("proof"), F.desc(F.length("feature")), "feature").toPandas())
 
     def first_places(folded: str) -> list[str]:
         seen = {}
@@ -172,8 +175,8 @@ def learn_lexicon(sample: DataFrame, evidence: float = 30.0, max_terms: int = 20
         return [p for p in out if len(p.split()) == 2]
 
     match = lexicon.matcher()
-    spared = _counts(_found(sample, phrases)).where(n_clean * toxic >= n_toxic * clean).orderBy(F.desc("clean"), "feature")
-    lexicon = replace(lexicon, exceptions=frozenset(spared.limit(max_terms).toPandas()["feature"]))
+    spared = _counts(_found(sample, phrases)).where(n_clean * toxic >= n_toxic * clean)
+    lexicon = replace(lexicon, exceptions=frozenset(spared.toPandas()["feature"]))
     scored = sample.select("label", _score(F.col("text"), lexicon, lambda density: density).alias("density")).toPandas()
     slope, intercept = fit_logistic(scored["density"].to_numpy(), scored["label"].to_numpy())
     return replace(lexicon, slope=slope, intercept=intercept)

@@ -13,7 +13,7 @@ from markovwatch.llm.components import connected_components
 from markovwatch.llm.decontamination import benchmark_overlap, drop_contaminated
 from markovwatch.llm.secret_scan import RandomStringModel, learn_random_strings, redact_secrets, secret_spans
 from markovwatch.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_groups, text_fingerprint
-from markovwatch.llm.top_k_search import exact_top_k, integer_vectors
+from markovwatch.llm.top_k_search import exact_top_k, integer_vectors, promising
 
 
 def test_pigeonring_filter_loses_no_pair(spark):
@@ -100,6 +100,27 @@ def test_top_k_equals_brute_force(spark):
     assert exact_top_k(integer_vectors(table.limit(0), "embedding"), F.lit(True), k=10).count() == 0
 
 
+def test_an_empty_vector_scores_zero(spark):
+    table = spark.createDataFrame([(0, []), (1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, None)], "vec_id long, embedding array<double>")
+    found = exact_top_k(integer_vectors(table, "embedding"), F.lit(True), k=5).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [
+        (0, 1, 0), (0, 2, 0), (1, 0, 0), (1, 2, -1024 ** 2), (2, 0, 0), (2, 1, -1024 ** 2)]
+
+
+def test_cutoffs_save_local_scores_and_lose_no_entry():
+    rng = np.random.default_rng(5)
+    strength = np.repeat([8.0, 4.0, 2.0, 1.0], 4)
+    vectors = np.floor(1024 * rng.normal(0, 1, (3000, 16)) * strength)
+    queries = vectors[:30]
+    scores = queries @ vectors.T
+    cutoffs = np.sort(scores, axis=1)[:, -10]
+    cutoffs[3] = -np.inf
+    segments = [np.arange(i, i + 4) for i in range(0, 16, 4)]
+    query, row, work = promising([queries[:, s] for s in segments], [vectors[:, s] for s in segments], cutoffs)
+    assert {*zip(query.tolist(), row.tolist())} == {*zip(*(x.tolist() for x in np.nonzero(scores >= cutoffs[:, None])))}
+    assert work < 0.5 * scores.size * len(segments)
+
+
 def test_secrets(spark):
     rng = random.Random(6)
     # Credentials made up for the test.
