@@ -60,25 +60,35 @@ def _outcome(detected: Column) -> Column:
     return (F.col("truth") + F.lit(2) * detected.cast("int")).cast("int")
 
 
-def detect(rows: DataFrame) -> DataFrame:
-    """Adds alert_ids (recent ids of the card's latest alert), detected, carried and outcome.
-
-    ``rows`` must carry rn, alert, last_fraud, window_start, recent_ids and truth.
-    """
+def alert_history(rows: DataFrame) -> DataFrame:
+    """Adds caught (latest last_fraud at an alert up to the row) and alert_ids (recent ids of the card's latest alert)."""
     alert = F.col("alert")
-    scanned = prefix_scan(
+    return prefix_scan(
         rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
         [
             ScanAgg("caught", F.when(alert, F.col("last_fraud")), "max"),
             ScanAgg("alert_ids", F.when(alert, F.col("recent_ids")), "last"),
         ],
     )
+
+
+def with_outcomes(rows: DataFrame) -> DataFrame:
+    """Adds detected, carried and outcome to rows of ``alert_history``."""
+    alert = F.col("alert")
     detected = _detected(alert, F.col("caught"))
-    return scanned.withColumns({
+    return rows.withColumns({
         "detected": detected.cast("int"), "carried": (detected & ~alert).cast("int"), "outcome": _outcome(detected),
     })
 
 
+def detect(rows: DataFrame) -> DataFrame:
+    """Adds alert_ids (recent ids of the card's latest alert), detected, carried and outcome.
+
+    ``rows`` must carry rn, alert, last_fraud, window_start, recent_ids and truth.
+    """
+    return with_outcomes(alert_history(rows))
+
+
 def caught_ids(evaluated: DataFrame) -> Column:
     """Ids in the current window that are labelled fraud and were in the last alerted window."""
     alert_ids = F.coalesce(F.col("alert_ids"), F.array().cast("array<string>"))

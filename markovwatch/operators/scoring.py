@@ -12,6 +12,8 @@ an alert at the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +25,30 @@ from .ordering import ScanAgg, latest, sliced_scan
 LIVE_ORDER = ["offset", "partition"]
 
 
-def live_sequence(live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN) -> DataFrame:
+def live_sequence(
+    live: DataFrame, cfg: ModelConfig = DEFAULT_MODEL, scan: ScanConfig = DEFAULT_SCAN, order: Sequence[str] = LIVE_ORDER
+) -> DataFrame:
     """Each card's live rows in offset order, with what scoring and evaluation need of the rows before.
 
     Adds ``rn`` (1-based position), ``recent`` (the last rows up to this one, one
     more than a window, oldest first), ``last_fraud`` (place of the latest row
-    labelled fraud) and ``prior_live_max`` (newest time of the rows before).
+    labelled fraud) and ``prior_live_max`` (newest time of the rows before). ``order`` may put
+    columns that are the same for all of ``live`` in front, to compare places with those of other rows.
     """
     is_fraud = F.coalesce(F.col("is_fraud"), F.lit(0))
-    place = F.struct(*LIVE_ORDER)
+    place = F.struct(*order)
     item = F.struct(
         place.alias("place"), "trans_num", is_fraud.alias("is_fraud"), "unix_time", "trans_time", "category", "amt"
     )
     return sliced_scan(
-        live.filter(F.col("cc_num").isNotNull()), ["cc_num"], LIVE_ORDER,
+        live.filter(F.col("cc_num").isNotNull()), ["cc_num"], order,
         [
             ScanAgg("rn", F.lit(1).cast("bigint"), "sum"),
             ScanAgg("recent", item, "tail", size=cfg.window + 1),
             ScanAgg("last_fraud", F.when(is_fraud == 1, place), "max"),
             ScanAgg("prior_live_max", F.col("unix_time"), "max", before=True),
         ],
-        scan=scan,
+        F.col("offset"), scan,
     )
 
 

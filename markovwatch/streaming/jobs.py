@@ -3,10 +3,10 @@
 Every query writes to a file sink (or an idempotent ``foreachBatch``) with its
 own checkpoint, so a stop and restart neither loses nor repeats a message.
 
-* ``start_scoring``: live messages -> typed rows -> join of the card's bands and
-  seeds -> per-card sequence -> join of the transition probabilities -> scores
-  and alerts -> per-card detection. All of it is one query, so the source's own
-  limit bounds every step. Rejected messages go to their own sink.
+* ``start_scoring``: live messages -> typed rows -> per-card sequence, continued from
+  the stored card states -> join of the card's bands and seeds -> join of the
+  transition probabilities -> scores and alerts -> per-card detection. All of it is
+  one query, so the source's own limit bounds every step. Rejected messages go to their own sink.
 * ``start_publishing``: alerted rows of the scored sink -> alert records keyed
   by card number (a file sink here, or Kafka).
 * ``start_metrics``: scored sink -> running totals and rates, the whole table
@@ -20,31 +20,29 @@ own checkpoint, so a stop and restart neither loses nor repeats a message.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from ..config import DEFAULT_MODEL, ModelConfig
-from ..functions.letters import amount_letter, hour_letter
 from ..functions.text import alert_header, alert_line_from_message, alert_log_line
 from ..operators import evaluation
 from ..operators.model import LEVEL_PROFILE, MarkovModel
-from ..operators.scoring import enrich_live, score_windows
+from ..operators.scoring import enrich_live, live_sequence, score_windows, state_windows
 from ..plans import card_state
+from ..runtime import materialize, scratch_path
 from ..sources import alerts as alert_src
 from ..sources import lines
 from . import state
 
-# The state functions travel with the job by value, so executors need only
-# pandas, not an install of this package.
-cloudpickle.register_pickle_by_value(state)
+#: What scoring, evaluation and alerts read of a live message.
+SCORED_FIELDS = [
+    "partition", "offset", "arrival_ts", "cc_num", "profile", "trans_num", "unix_time", "trans_time", "category", "amt",
+    "is_fraud", "value",
+]
 
 
 @dataclass(frozen=True)
@@ -83,61 +81,63 @@ def start_transactions(messages: DataFrame, layout: StreamLayout, available_now:
     ]
 
 
-def sequenced_stream(messages: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
-    """Live messages carried through the per-card sequence state (not started).
-
-    Letters that need no history and the card's bands and seeds are attached
-    by Spark first; the state function adds gap, state, window and ids.
-    """
-    typed = typed_messages(messages)
-    enriched = enrich_live(typed, model)
-    prepared = enriched.select(
-        "partition", "offset", "arrival_ts", "cc_num", "profile", "trans_num", "unix_time", "is_fraud", "value",
-        F.concat(
-            amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high")), hour_letter(F.col("trans_time"), cfg)
-        ).alias("am_hr"),
-        "vel_low", "vel_high", "last_unix_time", "seed_states",
-    )
-    sequenced = prepared.groupBy("cc_num").applyInPandasWithState(
-        state.card_sequence, state.CARD_OUTPUT_SCHEMA, state.CARD_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
+def evaluate_batch(rows: DataFrame, cards: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Scores and evaluates the typed rows of one micro-batch, going on from the state of their ``cards``."""
+    sequenced = state.continue_sequence(live_sequence(rows, cfg, order=state.STREAM_ORDER), cards, cfg)
+    previous = F.get("recent", F.size("recent") - F.lit(2))["unix_time"]
+    enriched = enrich_live(sequenced, model).withColumns({
+        "gap": F.col("unix_time") - F.coalesce(previous, F.col("last_unix_time")),
+        "is_late": F.coalesce(F.col("unix_time") < F.greatest("prior_live_max", "last_unix_time"), F.lit(False)),
+        "recent_rows": F.col("recent"),
+    })
+    scored = evaluation.recent_windows(score_windows(state_windows(enriched, cfg), model, cfg), cfg).drop(
+        "trans_time", "category", "amt", "amt_low", "amt_high", "vel_low", "vel_high", "last_unix_time", "seed_states"
     )
-    # Computing a column here also turns the Python rows into ones that Spark can shuffle for the next join.
-    late = F.coalesce(F.col("unix_time") < F.col("newest_before"), F.lit(False))
-    return sequenced.withColumn("is_late", late).drop("newest_before")
+    listed = evaluation.with_fraud_ids(materialize(scored, "scored_batch"), cfg)
+    return evaluation.with_outcomes(state.continue_detection(evaluation.alert_history(listed), cfg))
 
 
-def scored_stream(messages: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
-    """Live messages with their scores, alerts and detection outcome (not started).
-
-    Two steps keep state per card, the sequence before the scores and the
-    detection after them; start the query within ``chained_state``.
-    """
-    scored = score_windows(sequenced_stream(messages, model, cfg), model, cfg)
-    added = StructType.fromDDL(state.DETECTION_FIELDS)
-    return scored.groupBy("cc_num").transformWithStateInPandas(
-        state.CardDetection(), StructType([*scored.schema.fields, *added.fields]), "Append", "None"
-    )
+def _cards_at(layout: StreamLayout, batch: int) -> str:
+    """Where the cards' states after a micro-batch are; only the last two are kept."""
+    return f"{layout.sink('scored_cards')}/turn={batch % 2}"
 
 
-@contextmanager
-def chained_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB, which queries with several state steps need."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def _add_once(rows: DataFrame, path: str) -> None:
+    """Writes ``rows`` unless an attempt before has done so, as others may have read them already."""
     try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+        if rows.sparkSession.read.schema(rows.schema).parquet(path).count() == rows.count():
+            return
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("overwrite").parquet(path)
 
 
 def start_scoring(messages: DataFrame, model: MarkovModel, layout: StreamLayout, cfg: ModelConfig = DEFAULT_MODEL,
                   available_now: bool = True) -> list[StreamingQuery]:
-    """Scored and evaluated rows to sink 'scored'; malformed messages to 'rejected_messages'."""
-    with chained_state(messages.sparkSession):
-        scoring = _start(scored_stream(messages, model, cfg), layout, "scored", available_now)
-    return [scoring, _start(lines.reject_messages(messages), layout, "rejected_messages", available_now)]
+    """Scored and evaluated rows to sink 'scored'; malformed messages to 'rejected_messages'.
+
+    Each micro-batch is scored as one table by joins and scans, so its cost follows its
+    rows and not its number of cards, and a busy card is cut into slices. The states of all
+    cards are written again after it, so micro-batches should be large.
+    """
+    spark = messages.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = scratch_path(spark, "arrived")
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.parquet(arrived)
+        rows = spark.read.parquet(arrived)
+        stored = spark.read.schema(state.CARDS_SCHEMA)
+        cards = stored.parquet(_cards_at(layout, batch_id - 1)) if batch_id else spark.createDataFrame([], state.CARDS_SCHEMA)
+        evaluated = materialize(evaluate_batch(rows, cards, model, cfg), "evaluated_batch")
+        _add_once(evaluated.drop("batch", "recent_rows", "caught", "window_start", "prior_live_max"),
+                  f"{layout.sink('scored')}/batch={batch_id}")
+        state.cards_after(cards, evaluated).write.mode("overwrite").parquet(_cards_at(layout, batch_id))
+
+    typed = typed_messages(messages).select(*SCORED_FIELDS)
+    writer = typed.writeStream.foreachBatch(write).option("checkpointLocation", layout.checkpoint("scored")).queryName("scored")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return [writer.start(), _start(lines.reject_messages(messages), layout, "rejected_messages", available_now)]
 
 
 def sink_stream(spark: SparkSession, layout: StreamLayout, name: str, files_per_trigger: int = 1000) -> DataFrame:

@@ -1,132 +1,63 @@
 """What a stream keeps per card from one micro-batch to the next.
 
-A card's rows of one micro-batch may arrive in several pandas frames and in
-any order, so they are first put in order. Everything that does not depend on
-earlier rows (amount and hour letters, bands, seeds, scores) is computed by
-Spark; only the sequence is carried forward here. State per card is bounded (a
-few short lists and counters).
+A micro-batch is scored as a table, with the same scans and joins as a whole
+topic; this module adds what came before it. State per card is one row of
+bounded size: a few short lists, a counter and some places. A row's place is its
+micro-batch, then its offset and partition, so a message that comes late follows
+those already scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-import numpy as np
-import pandas as pd
-from pyspark.sql.streaming import StatefulProcessor
+from ..config import DEFAULT_MODEL, ModelConfig
+from ..operators.ordering import latest
+from ..operators.scoring import LIVE_ORDER
 
-WINDOW = 5
+#: Order of a card's live rows in a stream.
+STREAM_ORDER = ["batch", *LIVE_ORDER]
 
-# Columns the card state function emits, in order.
-CARD_OUTPUT_SCHEMA = (
-    "partition int, offset bigint, arrival_ts timestamp, cc_num string, profile string, trans_num string, "
-    "unix_time bigint, is_fraud int, value string, rn bigint, gap bigint, state_code string, "
-    "window array<string>, recent_ids array<string>, newest_before bigint, truth int, last_fraud bigint, "
-    "fraud_ids array<string>"
+_PLACE = "struct<batch: bigint, offset: bigint, partition: int>"
+CARDS_SCHEMA = (
+    "cc_num string, batch bigint, rn bigint, newest bigint, "
+    f"recent array<struct<place: {_PLACE}, trans_num: string, is_fraud: int, unix_time: bigint, trans_time: string, "
+    f"category: string, amt: double>>, last_fraud {_PLACE}, fraud_ids array<string>, caught {_PLACE}, alert_ids array<string>"
 )
-CARD_STATE_SCHEMA = (
-    "last_time bigint, max_seen bigint, states string, ids string, flags string, live_rows bigint, "
-    "last_fraud bigint, fraud_ids string"
-)
-
-
-#: Separates values in a state field; message fields cannot hold it, as it separates them in a line.
-_SEPARATOR = "|"
-
-
-def _split(s: str | None) -> list[str]:
-    return [x for x in s.split(_SEPARATOR) if x] if s else []
-
-
-def _join(values) -> str:
-    return _SEPARATOR.join(str(v) for v in values)
-
-
-def _velocity(gap, low, high) -> str:
-    if gap is None or low is None or high is None or pd.isna(low) or pd.isna(high):
-        return "N"
-    if gap < low:
-        return "H"
-    if gap > high:
-        return "L"
-    return "N"
 
 
-def _opt_int(v):
-    return None if v is None or pd.isna(v) else int(v)
+def continue_sequence(sequenced: DataFrame, cards: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Rows of ``live_sequence`` over one micro-batch, counted on from the state of their ``cards``.
 
-
-def card_sequence(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Carries a card's last time, latest states and ids, and fraud progress.
-
-    Input rows carry am_hr (amount and hour letters), vel_low, vel_high,
-    last_unix_time (training) and seed_states. For each row in offset order:
-    gap from the previous live row (or the last training time), the state,
-    its five-state window (seeds then live states), the last five live ids,
-    the newest time before it, and the fraud progress used by evaluation.
+    ``before`` keeps what ``continue_detection`` needs of that state.
     """
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["offset", "partition"], kind="stable")
-    if state.exists:
-        last_time, max_seen, states, ids, flags, live_rows, last_fraud, fraud_ids = state.get
-        states, ids, flags, fraud_ids = _split(states), _split(ids), [int(x) for x in _split(flags)], _split(fraud_ids)
-    else:
-        first = pdf.iloc[0]
-        last_time = _opt_int(first["last_unix_time"])
-        max_seen = last_time
-        seeds = first["seed_states"]
-        states = list(seeds) if seeds is not None else []
-        ids, flags, live_rows, last_fraud, fraud_ids = [], [], 0, None, []
-    out = []
-    for r in pdf.itertuples(index=False):
-        t = int(r.unix_time)
-        gap = None if last_time is None else t - last_time
-        code = r.am_hr + _velocity(gap, r.vel_low, r.vel_high)
-        live_rows += 1
-        states = (states + [code])[-WINDOW:]
-        ids = (ids + [r.trans_num])[-WINDOW:]
-        fraud = int(r.is_fraud) if r.is_fraud is not None and not pd.isna(r.is_fraud) else 0
-        flags = (flags + [fraud])[-WINDOW:]
-        if fraud == 1:
-            last_fraud = live_rows
-            fraud_ids = (fraud_ids + [r.trans_num])[-WINDOW:]
-        out.append((
-            r.partition, r.offset, r.arrival_ts, r.cc_num, r.profile, r.trans_num, t, fraud, r.value,
-            live_rows, gap, code, list(states), list(ids), max_seen, max(flags), last_fraud, list(fraud_ids),
-        ))
-        last_time = t
-        max_seen = t if max_seen is None else max(max_seen, t)
-    state.update((
-        last_time, max_seen, _join(states), _join(ids), _join(flags), live_rows, last_fraud, _join(fraud_ids),
-    ))
-    cols = [c.split(" ")[0] for c in CARD_OUTPUT_SCHEMA.split(", ")]
-    yield pd.DataFrame(out, columns=cols)
-
-
-#: What ``CardDetection`` adds to the scored rows.
-DETECTION_FIELDS = "detected int, carried int, outcome int, alert_ids array<string>"
-
-
-class CardDetection(StatefulProcessor):
-    """Carries the fraud position caught by a card's latest alerts and the latest alert's window."""
-
-    def init(self, handle) -> None:
-        self.latest = handle.getValueState("latest", "caught bigint, alert_ids string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("rn", kind="stable", ignore_index=True)
-        caught, ids = self.latest.get() if self.latest.exists() else (None, "")
-        alert = pdf["alert"].to_numpy(bool)
-        frauds = pdf["last_fraud"].astype("float64").where(alert)
-        reached = np.fmax.accumulate(np.concatenate([[np.nan if caught is None else caught], frauds]))[1:]
-        detected = alert | (reached >= pdf["rn"] - (WINDOW - 1))
-        alerts = [_split(ids) or None, *pdf["recent_ids"]]
-        latest = np.maximum.accumulate(np.where(alert, np.arange(1, len(pdf) + 1), 0))
-        if alert.any():
-            self.latest.update((_opt_int(reached[-1]), _join(alerts[latest[-1]])))
-        yield pdf.assign(
-            detected=detected.astype("int32"), carried=(detected & ~alert).astype("int32"),
-            outcome=(pdf["truth"] + 2 * detected).astype("int32"), alert_ids=[alerts[i] for i in latest],
-        )
-
-    def close(self) -> None:
-        """Nothing to release."""
+    kept = cards.select(
+        "cc_num", F.struct("rn", "newest", "recent", "last_fraud").alias("_card"),
+        F.struct("fraud_ids", "caught", "alert_ids").alias("before"),
+    )
+    return sequenced.join(kept, "cc_num", "left").withColumns({
+        "rn": F.col("rn") + F.coalesce("_card.rn", F.lit(0)),
+        "recent": latest(F.when(F.col("_card").isNull(), F.col("recent")).otherwise(F.concat("_card.recent", "recent")), cfg.window + 1),
+        "last_fraud": F.coalesce("last_fraud", "_card.last_fraud"),
+        "prior_live_max": F.greatest("prior_live_max", "_card.newest"),
+    }).drop("_card")
+
+
+def continue_detection(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Adds to the fraud and alert history within a micro-batch what its cards had before."""
+    none = F.array().cast("array<string>")
+    return rows.withColumns({
+        "fraud_ids": latest(F.concat(F.coalesce("before.fraud_ids", none), F.coalesce("fraud_ids", none)), cfg.window),
+        "caught": F.greatest("caught", "before.caught"),
+        "alert_ids": F.coalesce("alert_ids", "before.alert_ids"),
+    }).drop("before")
+
+
+def cards_after(cards: DataFrame, evaluated: DataFrame) -> DataFrame:
+    """The state of all cards after a micro-batch; cards without rows in it keep theirs."""
+    newest = F.greatest("prior_live_max", "unix_time").alias("newest")
+    last = evaluated.groupBy("cc_num").agg(F.max_by(F.struct(
+        "batch", "rn", newest, F.col("recent_rows").alias("recent"), "last_fraud", "fraud_ids", "caught", "alert_ids"
+    ), "rn").alias("_last")).select("cc_num", "_last.*")
+    return cards.join(last, "cc_num", "left_anti").unionByName(last)
