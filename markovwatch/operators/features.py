@@ -122,12 +122,14 @@ def velocity_bounds_approx(gaps: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) ->
 
 def apply_letters(ordered: DataFrame, amt_b: DataFrame, vel_b: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Joins the bands to ordered training rows and adds the three letters and the state."""
-    joined = ordered.join(
-        amt_b.select("cc_num", "category", F.col("low").alias("amt_low"), F.col("high").alias("amt_high")),
-        ["cc_num", "category"], "left",
-    ).join(
-        vel_b.select("cc_num", F.col("low").alias("vel_low"), F.col("high").alias("vel_high")),
-        "cc_num", "left",
+    # All bands of a card in one row, so that the history is shuffled for a single join.
+    bands = amt_b.groupBy("cc_num").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", F.struct("low", "high")))).alias("_bands")
+    )
+    cards = vel_b.select("cc_num", F.col("low").alias("vel_low"), F.col("high").alias("vel_high")).join(bands, "cc_num", "full")
+    band = F.when(F.col("category").isNotNull(), F.try_element_at("_bands", "category"))
+    joined = ordered.join(cards, "cc_num", "left").withColumn("_band", band).select(
+        *ordered.columns, F.col("_band.low").alias("amt_low"), F.col("_band.high").alias("amt_high"), "vel_low", "vel_high"
     )
     amt = amount_letter(F.col("amt"), F.col("amt_low"), F.col("amt_high"))
     hour = hour_letter(F.col("trans_time"), cfg)

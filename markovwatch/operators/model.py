@@ -36,23 +36,21 @@ def level_sequences(states: DataFrame, scan: ScanConfig = DEFAULT_SCAN) -> DataF
     without a segment belong to none. Copies of a repeated row keep the
     order that they have in the card.
     """
-    def level(name: str, entity: str) -> DataFrame:
-        return states.filter(F.col(entity).isNotNull()).select(
-            F.lit(name).alias("level"), F.col(entity).alias("entity"), "cc_num", "unix_time", "trans_num",
-            F.col("seq").alias("card_seq"), "state_code",
+    def level(name: str, entity: str, order: list[str]) -> DataFrame:
+        rows = states.filter(F.col(entity).isNotNull()).select(
+            F.col(entity).alias("entity"), "cc_num", *order[:-1], F.col("seq").alias("card_seq"), "state_code"
         )
-
-    scanned = sliced_scan(
-        level(LEVEL_CARD, "cc_num").unionByName(level(LEVEL_PROFILE, "profile")),
-        ["level", "entity"], ["unix_time", "trans_num", "card_seq"],
-        [
+        scanned = sliced_scan(rows, ["entity"], order, [
             ScanAgg("seq", F.lit(1).cast("bigint"), "sum", total=True),
             ScanAgg("prev_state", F.col("state_code"), "last", before=True),
-        ],
-        scan=scan,
-    )
-    return scanned.select(
-        "level", "entity", "seq", F.col("seq_total").alias("n_states"), "cc_num", "state_code", "prev_state"
+        ], scan=scan)
+        return scanned.select(
+            F.lit(name).alias("level"), "entity", "seq", F.col("seq_total").alias("n_states"), "cc_num", "state_code", "prev_state"
+        )
+
+    # A card's rows have their order already, so times and transaction numbers need not be shuffled for it.
+    return level(LEVEL_CARD, "cc_num", ["card_seq"]).unionByName(
+        level(LEVEL_PROFILE, "profile", ["unix_time", "trans_num", "card_seq"])
     )
 
 
