@@ -22,6 +22,8 @@ from .stages import remove_stage, write_stage
 
 #: Bytes of one language's text that are encoded together.
 BLOCK = 1 << 23
+#: Counted pairs that are handed to Spark at once; those of a whole block would fill much memory outside the heap.
+ROWS = 1 << 16
 #: Ids on each side of a tile.
 TILE = 2048
 #: Only ids of the first tiles are frequent enough to fill one.
@@ -130,8 +132,9 @@ def _counted(batches: Iterator[pa.RecordBatch], count) -> Iterator[pa.RecordBatc
     for batch in batches:
         for lang, ids in zip(batch["lang"].to_pylist(), batch["ids"]):
             columns = count(np.frombuffer(ids.as_py(), "<i4").astype("i8"))
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(columns[-1])), *[pa.array(c, pa.int64()) for c in columns]],
-                                             ["lang", *"abcd"[:len(columns)]])
+            for at in range(0, len(columns[-1]), ROWS):
+                some = [pa.array(c[at:at + ROWS], pa.int64()) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(some[-1])), *some], ["lang", *"abcd"[:len(some)]])
 
 
 def _neighbours(ids: np.ndarray) -> tuple[np.ndarray, ...]:

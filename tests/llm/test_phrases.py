@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from markovwatch.llm import phrases
 
@@ -59,3 +60,10 @@ def test_pair_counts_are_the_same_in_full_and_thin_tiles(monkeypatch):
         monkeypatch.setattr(phrases, "TILE", tile)
         a, b, n = phrases.count_pairs(left.astype("i8"), right.astype("i8"))
         assert dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == want
+
+
+def test_counted_pairs_leave_a_block_in_small_batches():
+    ids = np.arange(1, 3 * phrases.ROWS, dtype="<i4")  # every pair of neighbours is a new one
+    block = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([ids.tobytes()], pa.binary())], ["lang", "ids"])
+    batches = list(phrases._counted(iter([block]), phrases._neighbours))
+    assert max(map(len, batches)) <= phrases.ROWS and sum(map(len, batches)) == len(ids) - 1
