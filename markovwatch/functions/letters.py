@@ -75,11 +75,16 @@ def step_prob(probs: Column, from_state: Column, to_state: Column) -> Column:
 
 
 def window_miss(window: Column, probs: Column, n_transitions: int) -> Column:
-    """Mean of 1 - P(from, to) over the transitions of a full state window."""
-    total = F.lit(0.0)
-    for i in range(n_transitions):
-        total = total + (F.lit(1.0) - step_prob(probs, F.get(window, F.lit(i)), F.get(window, F.lit(i + 1))))
-    return total / F.lit(float(n_transitions))
+    """Mean of 1 - P(from, to) over the transitions of a full state window.
+
+    The step is one lambda for all transitions: written out for each of them, it would make
+    generated methods of over 8,000 bytes, which Java only interprets.
+    """
+    steps = F.zip_with(
+        F.slice(window, 1, n_transitions), F.slice(window, 2, n_transitions),
+        lambda before, after: F.lit(1.0) - step_prob(probs, before, after),
+    )
+    return F.aggregate(steps, F.lit(0.0), lambda total, miss: total + miss) / F.lit(float(n_transitions))
 
 
 def blend(card_miss: Column, profile_miss: Column, cfg: ModelConfig = DEFAULT_MODEL) -> Column:

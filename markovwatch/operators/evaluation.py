@@ -34,20 +34,28 @@ def recent_windows(sequenced: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> Da
     }).drop("recent")
 
 
-def with_fraud_ids(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
-    """Adds ``fraud_ids``: ids of the card's last five fraud-labelled rows up to each row.
-
-    The lists are made over fraud rows alone and then carried to the rows after them.
-    """
+def _with_listed(rows: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Adds ``_listed`` to fraud-labelled rows: ids of the card's last five of them."""
     is_fraud = F.coalesce(F.col("is_fraud"), F.lit(0)) == 1
-    block = position_bucket(F.col("rn"))
     frauds = prefix_scan(
-        rows.filter(is_fraud), ["cc_num"], ["rn"], block,
+        rows.filter(is_fraud), ["cc_num"], ["rn"], position_bucket(F.col("rn")),
         [ScanAgg("_listed", F.struct("trans_num"), "tail", size=cfg.window)],
     ).withColumn("_listed", F.col("_listed.trans_num"))
     others = rows.filter(~is_fraud).withColumn("_listed", F.lit(None).cast("array<string>"))
+    return frauds.unionByName(others)
+
+
+def _carried_ids() -> ScanAgg:
+    return ScanAgg("fraud_ids", F.col("_listed"), "last")
+
+
+def with_fraud_ids(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """Adds ``fraud_ids``: ids of the card's last five fraud-labelled rows up to each row.
+
+    The lists are made over fraud rows alone and then carried to the rows after them.
+    """
     return prefix_scan(
-        frauds.unionByName(others), ["cc_num"], ["rn"], block, [ScanAgg("fraud_ids", F.col("_listed"), "last")]
+        _with_listed(rows, cfg), ["cc_num"], ["rn"], position_bucket(F.col("rn")), [_carried_ids()]
     ).drop("_listed")
 
 
@@ -60,16 +68,24 @@ def _outcome(detected: Column) -> Column:
     return (F.col("truth") + F.lit(2) * detected.cast("int")).cast("int")
 
 
+def _alert_aggs() -> list[ScanAgg]:
+    alert = F.col("alert")
+    return [
+        ScanAgg("caught", F.when(alert, F.col("last_fraud")), "max"),
+        ScanAgg("alert_ids", F.when(alert, F.col("recent_ids")), "last"),
+    ]
+
+
 def alert_history(rows: DataFrame) -> DataFrame:
     """Adds caught (latest last_fraud at an alert up to the row) and alert_ids (recent ids of the card's latest alert)."""
-    alert = F.col("alert")
+    return prefix_scan(rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")), _alert_aggs())
+
+
+def card_history(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """What ``with_fraud_ids`` and ``alert_history`` add, by a single scan of all rows."""
     return prefix_scan(
-        rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
-        [
-            ScanAgg("caught", F.when(alert, F.col("last_fraud")), "max"),
-            ScanAgg("alert_ids", F.when(alert, F.col("recent_ids")), "last"),
-        ],
-    )
+        _with_listed(rows, cfg), ["cc_num"], ["rn"], position_bucket(F.col("rn")), [_carried_ids(), *_alert_aggs()]
+    ).drop("_listed")
 
 
 def with_outcomes(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, N_STATES, ScanConfig
 from ..functions.letters import state_codes_array, state_index
+from ..runtime import materialize
 from .ordering import ScanAgg, position_bucket, prefix_scan, sliced_scan
 
 LEVEL_CARD = "card"
@@ -211,6 +212,41 @@ class MarkovModel:
             .join(amt, "cc_num", "full")
         )
 
+    def _probs(self, level: str, key: str) -> DataFrame:
+        probs = step_probs(self.transition_counts.filter(F.col("level") == level))
+        return probs.select(F.col("entity").alias(key), F.col("probs").alias(f"{level}_probs"))
+
+    def card_probs(self) -> DataFrame:
+        """cc_num and card_probs, the card's ``step_probs``."""
+        return self._probs(LEVEL_CARD, "cc_num")
+
+    def profile_probs(self) -> DataFrame:
+        """profile and profile_probs, the segment's ``step_probs``.
+
+        Stored first: Spark then knows that this table is small and sends it to every task, where
+        it would otherwise shuffle all rows to be scored by their segment.
+        """
+        return materialize(self._probs(LEVEL_PROFILE, "profile"), "profile_probs")
+
+
+class ServedModel(MarkovModel):
+    """A model whose tables are joined and stored once for scoring, not again for every micro-batch."""
+
+    def __init__(self, model: MarkovModel):
+        super().__init__(**model.tables())
+        self._features = materialize(model.card_features(), "card_features")
+        self._cards = materialize(model.card_probs(), "card_probs")
+        self._profiles = model.profile_probs()
+
+    def card_features(self) -> DataFrame:
+        return self._features
+
+    def card_probs(self) -> DataFrame:
+        return self._cards
+
+    def profile_probs(self) -> DataFrame:
+        return self._profiles
+
 
 def model_key_values(model: MarkovModel) -> DataFrame:
     """The card aggregates flattened to key-value pairs.

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
 from ..functions.letters import amount_letter, blend, hour_letter, state_code, step_prob, velocity_letter, window_miss
-from .model import LEVEL_CARD, LEVEL_PROFILE, MarkovModel, step_probs
+from .model import MarkovModel
 from .ordering import ScanAgg, latest, sliced_scan
 
 LIVE_ORDER = ["offset", "partition"]
@@ -72,21 +72,20 @@ def state_windows(enriched: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> Data
 
     The states of the row and of the live rows before it are encoded from
     ``recent``. A gap is measured from the card's previous live row, or for its
-    first one from the last training time.
+    first one from the last training time. All rows share one lambda, as in ``window_miss``.
     """
-    size = F.size("recent")
-    codes = []
-    for back in reversed(range(cfg.window)):
-        row = F.get(F.col("recent"), size - F.lit(1 + back))
-        before = F.get(F.col("recent"), size - F.lit(2 + back))
+    def code(back: Column) -> Column:
+        row = F.get(F.col("recent"), F.size("recent") - F.lit(1) - back)
+        before = F.get(F.col("recent"), F.size("recent") - F.lit(2) - back)
         band = F.when(row["category"].isNotNull(), F.try_element_at(F.col("amount_bands"), row["category"]))
         gap = row["unix_time"] - F.coalesce(before["unix_time"], F.col("last_unix_time"))
-        codes.append(state_code(
+        return state_code(
             amount_letter(row["amt"], band["low"], band["high"]),
             hour_letter(row["trans_time"], cfg),
             velocity_letter(gap, F.col("vel_low"), F.col("vel_high")),
-        ))
-    coded = enriched.withColumn("_codes", F.array(*codes))
+        )
+
+    coded = enriched.withColumn("_codes", F.transform(F.array(*map(F.lit, reversed(range(cfg.window)))), code))
     live_states = latest(F.col("_codes"), F.least(F.col("rn"), F.lit(cfg.window)).cast("int"))
     return coded.withColumns({
         "state_code": F.get("_codes", F.lit(cfg.window - 1)),
@@ -100,14 +99,7 @@ def score_windows(rows: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAUL
     ``p_card`` and ``p_profile`` are the probabilities of the latest transition. The
     joined maps hold only counted transitions and are dropped again here.
     """
-    probs = step_probs(model.transition_counts)
-    cards = probs.filter(F.col("level") == LEVEL_CARD).select(
-        F.col("entity").alias("cc_num"), F.col("probs").alias("card_probs")
-    )
-    profiles = probs.filter(F.col("level") == LEVEL_PROFILE).select(
-        F.col("entity").alias("profile"), F.col("probs").alias("profile_probs")
-    )
-    joined = rows.join(cards, "cc_num", "left").join(profiles, "profile", "left")
+    joined = rows.join(model.card_probs(), "cc_num", "left").join(model.profile_probs(), "profile", "left")
     n = cfg.window
     window = F.col("window")
     complete = F.coalesce(F.size(window) == F.lit(n), F.lit(False))

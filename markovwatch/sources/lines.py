@@ -139,6 +139,8 @@ def classify_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     """Adds ``_header`` and ``_reason``: null for valid data lines, else the first
     broken rule. Valid and rejected lines are exact complements."""
     line = F.col(line_col)
+    # In a lambda, as the rules written out make a generated method too long for Java to compile.
+    reason = F.get(F.transform(F.array("_parts"), reject_reason), F.lit(0))
     return df.select(*keep, F.col(line_col), split_once(line).alias("_parts")).select(
         *keep,
         F.col(line_col),
@@ -149,7 +151,7 @@ def classify_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
         "_reason",
         F.when(
             ~F.col("_header") & ~F.col("_valid"),
-            F.coalesce(reject_reason(F.col("_parts")), F.lit("unparsable line")),
+            F.coalesce(reason, F.lit("unparsable line")),
         ),
     )
 

@@ -93,8 +93,8 @@ def evaluate_batch(rows: DataFrame, cards: DataFrame, model: MarkovModel, cfg: M
     scored = evaluation.recent_windows(score_windows(state_windows(enriched, cfg), model, cfg), cfg).drop(
         "trans_time", "category", "amt", "amt_low", "amt_high", "vel_low", "vel_high", "last_unix_time", "seed_states"
     )
-    listed = evaluation.with_fraud_ids(materialize(scored, "scored_batch"), cfg)
-    return evaluation.with_outcomes(state.continue_detection(evaluation.alert_history(listed), cfg))
+    history = evaluation.card_history(materialize(scored, "scored_batch"), cfg)
+    return evaluation.with_outcomes(state.continue_detection(history, cfg))
 
 
 def _cards_at(layout: StreamLayout, batch: int) -> str:
@@ -119,7 +119,8 @@ def start_scoring(messages: DataFrame, model: MarkovModel, layout: StreamLayout,
 
     Each micro-batch is scored as one table by joins and scans, so its cost follows its
     rows and not its number of cards, and a busy card is cut into slices. The states of all
-    cards are written again after it, so micro-batches should be large.
+    cards are written again after it, so micro-batches should be large. A ``ServedModel`` saves
+    joining the model's tables again in each.
     """
     spark = messages.sparkSession
 
