@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ..operators.ordering import ordered_positions
 from .stages import remove_stage, write_stage
 
-#: Bytes of one language's text that are encoded together.
-BLOCK = 1 << 23
+#: Bytes of one language's text that are encoded together; encoding and counting them takes about twenty times as much memory.
+BLOCK = 1 << 22
 #: Counted pairs that are handed to Spark at once; those of a whole block would fill much memory outside the heap.
 ROWS = 1 << 16
 #: Ids on each side of a tile.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -67,3 +68,14 @@ def test_counted_pairs_leave_a_block_in_small_batches():
     block = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([ids.tobytes()], pa.binary())], ["lang", "ids"])
     batches = list(phrases._counted(iter([block]), phrases._neighbours))
     assert max(map(len, batches)) <= phrases.ROWS and sum(map(len, batches)) == len(ids) - 1
+
+
+def test_a_full_block_takes_little_memory():
+    draws = np.random.default_rng(0).integers(0, 20_000, phrases.BLOCK // 5)
+    text = " ".join(map("w{}".format, draws.tolist()))[:phrases.BLOCK]
+    tracemalloc.start()
+    codes, _, _ = phrases.encode_words(pa.array([text]))
+    phrases._neighbours((codes + 1).astype("i8"))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 100e6
