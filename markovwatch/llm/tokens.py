@@ -60,7 +60,7 @@ class TextEncoder:
     one is full, it becomes the older one, so pieces in use outlast the change.
     """
 
-    def __init__(self, tokenizer_file: str, cache_size: int = 500_000) -> None:
+    def __init__(self, tokenizer_file: str, cache_size: int = 200_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -42,6 +42,13 @@ def test_a_full_cache_starts_anew():
         assert list(encoder.encode([text])) == encoder.whole([text]) and len(encoder._cache) <= 5 + 4
 
 
+def test_rare_pieces_do_not_fill_a_worker():
+    encoder = TextEncoder(tokenizer(FILES[0]))
+    for start in (0, 110_000, 220_000):
+        list(encoder.encode([" ".join(map("w{}".format, range(start, start + 110_000)))]))
+    assert len(encoder._cache) < 250_000
+
+
 @given(ids=st.lists(st.integers(0, 70_000), max_size=1200))
 @settings(max_examples=40, deadline=None)
 def test_wavelet_matrix_answers_like_the_list(ids):
