@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODEL, DEFAULT_SCAN, ModelConfig, ScanConfig
-from .ordering import ScanAgg, latest, position_bucket, prefix_scan, sliced_scan
+from .ordering import SLICE, ScanAgg, latest, position_bucket, prefix_scan, sliced_scan, with_slices
 
 #: Outcomes by number: true negative, false negative, false positive, true positive.
 OUTCOMES = ("tn", "fn", "fp", "tp")
@@ -78,14 +78,15 @@ def _alert_aggs() -> list[ScanAgg]:
 
 def alert_history(rows: DataFrame) -> DataFrame:
     """Adds caught (latest last_fraud at an alert up to the row) and alert_ids (recent ids of the card's latest alert)."""
-    return prefix_scan(rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")), _alert_aggs())
+    return sliced_scan(rows, ["cc_num"], ["rn"], _alert_aggs())
 
 
 def card_history(rows: DataFrame, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """What ``with_fraud_ids`` and ``alert_history`` add, by a single scan of all rows."""
+    sliced = with_slices(rows, ["cc_num"], F.col("rn"))
     return prefix_scan(
-        _with_listed(rows, cfg), ["cc_num"], ["rn"], position_bucket(F.col("rn")), [_carried_ids(), *_alert_aggs()]
-    ).drop("_listed")
+        _with_listed(sliced, cfg), ["cc_num"], ["rn"], F.col(SLICE), [_carried_ids(), *_alert_aggs()]
+    ).drop("_listed", SLICE)
 
 
 def with_outcomes(rows: DataFrame) -> DataFrame:
@@ -191,8 +192,8 @@ def detection_scores(rows: DataFrame, scores: Sequence[str], cfg: ModelConfig =
     few rows thus answers every threshold at once. ``rows`` must carry rn and is_fraud.
     """
     is_fraud = F.coalesce(F.col("is_fraud"), F.lit(0)) == 1
-    scanned = prefix_scan(
-        rows, ["cc_num"], ["rn"], position_bucket(F.col("rn")),
+    scanned = sliced_scan(
+        rows, ["cc_num"], ["rn"],
         [ScanAgg("_recent", F.struct(is_fraud.alias("fraud"), *scores), "tail", size=cfg.window)],
     )
     return scanned.withColumn("_covering", covering_rows(F.col("_recent"), cfg.window)).withColumns({

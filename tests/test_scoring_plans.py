@@ -76,3 +76,20 @@ def test_one_scan_gives_the_fraud_and_alert_history(model, sequenced):
     columns = ["offset", "fraud_ids", "caught", "alert_ids"]
     expected = rows_of(evaluation.alert_history(evaluation.with_fraud_ids(rows)).select(*columns))
     assert rows_of(evaluation.card_history(rows).select(*columns)) == expected
+
+
+def _rows_shuffled(plan):
+    written = plan.metrics().get("shuffleRecordsWritten")
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(_rows_shuffled(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("history", [evaluation.alert_history, evaluation.card_history])
+def test_rows_of_quiet_cards_are_shuffled_once(spark, static_plans, history):
+    rows = spark.range(1000).selectExpr(
+        "string(id % 2) AS cc_num", "id div 2 + 1 AS rn", "id % 7 = 0 AS alert", "id AS last_fraud", "array(string(id)) AS recent_ids",
+        "string(id) AS trans_num", "0 AS is_fraud",
+    )
+    found = history(rows)
+    assert len(found.collect()) == 1000
+    assert _rows_shuffled(found._jdf.queryExecution().executedPlan()) < 1100
