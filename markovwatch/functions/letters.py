@@ -62,16 +62,12 @@ def state_index(code: Column) -> Column:
 
 
 def step_prob(probs: Column, from_state: Column, to_state: Column) -> Column:
-    """Probability of one transition, from a map of counted pairs and from-states.
+    """Probability of one transition, from the rows of a matrix in index order.
 
-    A pair that was never counted takes its from-state's entry; a from-state
-    without transitions, or no map at all, is uniform.
+    A from-state without a row, or no matrix at all, is uniform.
     """
-    return F.coalesce(
-        F.try_element_at(probs, F.concat(from_state, to_state)),
-        F.try_element_at(probs, from_state),
-        F.lit(1.0 / N_STATES),
-    )
+    row = F.get(probs, state_index(from_state))
+    return F.coalesce(F.get(row, state_index(to_state)), F.lit(1.0 / N_STATES))
 
 
 def window_miss(window: Column, probs: Column, n_transitions: int) -> Column:

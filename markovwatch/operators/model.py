@@ -122,45 +122,32 @@ def transition_matrix(counts: DataFrame, level: str) -> DataFrame:
     ).select("entity", "from_state", F.col("_z.to_state").alias("to_state"), F.col("_z.probs").alias("prob"))
 
 
-def packed_matrices(counts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every entity's full matrix as 324 doubles, position 18*from + to.
+def step_probs(counts: DataFrame) -> DataFrame:
+    """Every entity's smoothed probabilities: level, entity, probs.
 
-    Entities with states but no transitions are uniform. Each group collected
-    holds at most 18 rows (one per from-state).
+    ``probs`` has one place for each from-state, in index order: its 18 probabilities, or
+    null if it has no transitions and is uniform. Each group collected holds at most
+    18 rows. A step is found by its place, however many were counted.
     """
-    rp = _row_probs(counts).groupBy("level", "entity").agg(
+    rows = _row_probs(counts).groupBy("level", "entity").agg(
         F.map_from_entries(F.collect_list(F.struct("from_state", "probs"))).alias("_rows")
     )
-    uniform_row = F.array_repeat(F.lit(1.0 / N_STATES), N_STATES)
-    packed = F.flatten(
-        F.transform(state_codes_array(), lambda s: F.coalesce(F.try_element_at(F.col("_rows"), s), uniform_row))
-    )
-    entities = seeds.select("level", "entity")
-    return entities.join(rp, ["level", "entity"], "left").select(
-        "level", "entity",
-        F.coalesce(packed, F.array_repeat(F.lit(1.0 / N_STATES), N_STATES * N_STATES)).alias("probs"),
+    return rows.select(
+        "level", "entity", F.transform(state_codes_array(), lambda s: F.try_element_at(F.col("_rows"), s)).alias("probs")
     )
 
 
-def step_probs(counts: DataFrame) -> DataFrame:
-    """Every entity's smoothed probabilities as one small map: level, entity, probs.
+def packed_matrices(counts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every entity's full matrix as 324 doubles, position 18*from + to.
 
-    The map holds only what was counted: a pair of states (both codes joined)
-    maps to its probability, and a from-state alone to that of its unseen pairs.
-    States that are missing are uniform.
+    Entities with states but no transitions are uniform.
     """
-    rows = counts.groupBy("level", "entity", "from_state").agg(
-        F.collect_list(F.struct("to_state", "n")).alias("_c"), F.sum("n").alias("_m"), F.count(F.lit(1)).alias("_k")
-    )
-    d = F.lit(float(N_STATES)) * F.col("_m") + F.lit(float(N_STATES)) - F.col("_k")
-    unseen = F.array(F.struct(F.col("from_state").alias("key"), (F.lit(1.0) / F.col("_d")).alias("value")))
-    seen = F.transform("_c", lambda x: F.struct(
-        F.concat(F.col("from_state"), x["to_state"]).alias("key"),
-        (F.lit(float(N_STATES)) * x["n"] / F.col("_d")).alias("value"),
-    ))
-    entries = rows.withColumn("_d", d).select("level", "entity", F.concat(unseen, seen).alias("_entries"))
-    return entries.groupBy("level", "entity").agg(
-        F.map_from_entries(F.flatten(F.collect_list("_entries"))).alias("probs")
+    uniform_row = F.array_repeat(F.lit(1.0 / N_STATES), N_STATES)
+    packed = F.flatten(F.transform("probs", lambda row: F.coalesce(row, uniform_row)))
+    entities = seeds.select("level", "entity")
+    return entities.join(step_probs(counts), ["level", "entity"], "left").select(
+        "level", "entity",
+        F.coalesce(packed, F.array_repeat(F.lit(1.0 / N_STATES), N_STATES * N_STATES)).alias("probs"),
     )
 
 

@@ -97,7 +97,7 @@ def score_windows(rows: DataFrame, model: MarkovModel, cfg: ModelConfig = DEFAUL
     """Adds window_complete, card_miss, profile_miss, p_card, p_profile, score and alert.
 
     ``p_card`` and ``p_profile`` are the probabilities of the latest transition. The
-    joined maps hold only counted transitions and are dropped again here.
+    joined matrices are dropped again here.
     """
     joined = rows.join(model.card_probs(), "cc_num", "left").join(model.profile_probs(), "profile", "left")
     n = cfg.window

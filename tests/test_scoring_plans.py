@@ -71,6 +71,12 @@ def test_a_served_model_scores_alike(model, sequenced):
     assert rows_of(score_live(sequenced, ServedModel(model)).select(*columns)) == expected
 
 
+def test_probabilities_are_found_by_place(model):
+    """A map would be searched entry by entry for each transition."""
+    assert dict(model.card_probs().dtypes)["card_probs"] == "array<array<double>>"
+    assert dict(model.profile_probs().dtypes)["profile_probs"] == "array<array<double>>"
+
+
 def test_one_scan_gives_the_fraud_and_alert_history(model, sequenced):
     rows = evaluation.recent_windows(score_live(sequenced, model)).withColumn("alert", F.col("rn") % 2 == 0)
     columns = ["offset", "fraud_ids", "caught", "alert_ids"]
