@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from helpers import rows_of
 from markovwatch.operators import features, model
 
 
@@ -44,3 +45,16 @@ def test_card_sequences_leave_transaction_numbers_behind(spark):
     cards = model.level_sequences(states).filter("level = 'card'")
     assert "trans_num" not in re.sub(r"Scan ExistingRDD\[.*", "", _plan(cards))
     assert sorted((r.seq, r.n_states, r.prev_state) for r in cards.collect()) == [(1, 3, None), (2, 3, "NNN"), (3, 3, "NNN")]
+
+
+def test_sequences_are_counted_before_they_are_stored(spark):
+    codes = ["NNN", "HNN", "NNN", "LNN"]
+    rows = [("c1", "p", i, f"t{i}", i, codes[i % 4]) for i in range(1, 201)]
+    states = spark.createDataFrame(rows, "cc_num string, profile string, unix_time bigint, trans_num string, seq bigint, state_code string")
+    sequences = model.level_sequences(states)
+    steps = model.step_counts(sequences)
+    assert sequences.count() == 400 and steps.count() < 30
+    assert rows_of(model.last_states(steps)) == rows_of(model.last_states(sequences))
+    counted = model.transition_counts(model.state_transitions(steps))
+    assert rows_of(counted) == rows_of(model.transition_counts(model.state_transitions(sequences)))
+    assert {r.n for r in counted.collect()} == {49, 50}
